@@ -69,23 +69,34 @@ def flagged_keys(listing: DataFrame, key: str, flag: str) -> DataFrame:
     return listing.where(F.col(flag) == F.lit(True)).select(key).distinct()
 
 
+# Largest listing that is broadcast to every task; larger ones are shuffle-joined.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _flagged_side(listing: DataFrame, list_key: str, flag: str, broadcast_listing: bool | None) -> DataFrame:
+    blocked = flagged_keys(listing, list_key, flag).withColumnRenamed(list_key, "_blocked_key")
+    if broadcast_listing is None:
+        # Checked size: count the distinct flagged keys (a small aggregate over the listing).
+        broadcast_listing = blocked.count() <= MAX_BROADCAST_KEYS
+    return F.broadcast(blocked) if broadcast_listing else blocked
+
+
 def drop_flagged(
     df: DataFrame,
     listing: DataFrame,
     df_key: str | Column,
     list_key: str,
     flag: str,
-    broadcast_listing: bool = True,
+    broadcast_listing: bool | None = None,
 ) -> DataFrame:
     """Drop rows of ``df`` whose key is flagged true in ``listing`` (a blocklist).
 
     The listing is reduced to distinct flagged keys first, so a key listed twice never
-    duplicates a row, and a key listed only with false or NULL passes. The listing side is
-    broadcast when ``broadcast_listing`` is set: callers set it for lists of bounded size.
+    duplicates a row, and a key listed only with false or NULL passes. The listing side
+    is broadcast when its distinct flagged keys number at most ``MAX_BROADCAST_KEYS``
+    (counted when ``broadcast_listing`` is None), else shuffle-joined.
     """
-    blocked = flagged_keys(listing, list_key, flag).withColumnRenamed(list_key, "_blocked_key")
-    if broadcast_listing:
-        blocked = F.broadcast(blocked)
+    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     return df.join(blocked, key_col == F.col("_blocked_key"), "left_anti")
 
@@ -96,11 +107,9 @@ def keep_flagged(
     df_key: str | Column,
     list_key: str,
     flag: str,
-    broadcast_listing: bool = True,
+    broadcast_listing: bool | None = None,
 ) -> DataFrame:
     """Keep only rows of ``df`` whose key is flagged true in ``listing``."""
-    blocked = flagged_keys(listing, list_key, flag).withColumnRenamed(list_key, "_blocked_key")
-    if broadcast_listing:
-        blocked = F.broadcast(blocked)
+    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     return df.join(blocked, key_col == F.col("_blocked_key"), "left_semi")
