@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.aggregates import expand_counts, value_counts
+
 
 def cogroup(
     left: DataFrame,
@@ -24,33 +26,35 @@ def cogroup(
 ) -> DataFrame:
     """For every key of either side, the list of its left values and of its right values.
 
-    One shuffle: both sides are stacked with their values wrapped in structs (so NULL
-    values survive ``collect_list``), grouped by key, and unwrapped. A key missing on one
-    side gets an empty list there, never NULL. A NULL key forms its own group.
-    Each list holds every value of its key, so one key's values must fit in a task's memory.
+    Each side is first reduced to ``(key, value) -> count`` (combined map-side), the two
+    are stacked and grouped by key in one shuffle, and the lists are expanded from the
+    counts, sorted ascending with NULLs first. A hot key thus ships one row per distinct
+    value, not one per occurrence. A key missing on one side gets an empty list there,
+    never NULL; NULL values are kept as elements; a NULL key forms its own group.
     """
     left_name = left_name or left_value
     right_name = right_name or right_value
     left_type = left.schema[left_value].dataType.simpleString()
     right_type = right.schema[right_value].dataType.simpleString()
-    tagged_left = left.select(
+    left_counts = value_counts(left, [key], left_value)
+    right_counts = value_counts(right, [key], right_value)
+    tagged_left = left_counts.select(
         F.col(key).alias("_key"),
-        F.struct(F.col(left_value).alias("v")).alias("_l"),
-        F.lit(None).cast(f"struct<v:{right_type}>").alias("_r"),
+        F.struct(F.col(left_value).alias("v"), F.col("_n")).alias("_l"),
+        F.lit(None).cast(f"struct<v:{right_type},_n:bigint>").alias("_r"),
     )
-    tagged_right = right.select(
+    tagged_right = right_counts.select(
         F.col(key).alias("_key"),
-        F.lit(None).cast(f"struct<v:{left_type}>").alias("_l"),
-        F.struct(F.col(right_value).alias("v")).alias("_r"),
+        F.lit(None).cast(f"struct<v:{left_type},_n:bigint>").alias("_l"),
+        F.struct(F.col(right_value).alias("v"), F.col("_n")).alias("_r"),
     )
-    stacked = tagged_left.unionByName(tagged_right)
-    grouped = stacked.groupBy("_key").agg(
+    grouped = tagged_left.unionByName(tagged_right).groupBy("_key").agg(
         F.collect_list("_l").alias("_ls"), F.collect_list("_r").alias("_rs")
     )
     return grouped.select(
         F.col("_key").alias(key),
-        F.transform("_ls", lambda s: s["v"]).alias(left_name),
-        F.transform("_rs", lambda s: s["v"]).alias(right_name),
+        expand_counts(F.col("_ls")).alias(left_name),
+        expand_counts(F.col("_rs")).alias(right_name),
     )
 
 
