@@ -19,7 +19,7 @@ from tallyflow.functions.strings import register_str_len
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.operators.filters import allow_list_filter
 from tallyflow.operators.ranking import top_k, top_n_per_group
-from tallyflow.session import durable, path_exists
+from tallyflow.session import durable, path_exists, work_dir
 from tallyflow.sources.logs import invalid, parse_search_lines, search_word, valid
 from tallyflow.sources.tables import read_table
 
@@ -313,3 +313,21 @@ def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame
         .parquet(target)
     )
     return spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
+
+
+def search_log_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the search log into a fresh (or given) table folder, then rerun the load.
+
+    The rerun over the same input must leave the table unchanged: one row per delivery.
+    Bad lines go to ``<target>_quarantine``.
+    """
+    target = target or work_dir(spark, "search_table")
+    lines = _log(spark, tables_dir)
+    load_search_log(lines, target, target + "_quarantine")
+    return load_search_log(lines, target, target + "_quarantine")
+
+
+SEARCH_LOG_LOAD_SQL = f"""
+SELECT DISTINCT line_id, arrived_at, CAST(date AS DATE) AS event_date, user_name, word, city, platform, version
+FROM ({VALID_SEARCHES_SQL})
+"""
