@@ -331,3 +331,58 @@ SEARCH_LOG_LOAD_SQL = f"""
 SELECT DISTINCT line_id, arrived_at, CAST(date AS DATE) AS event_date, user_name, word, city, platform, version
 FROM ({VALID_SEARCHES_SQL})
 """
+
+
+# ---------------------------------------------------------------- standalone jobs
+
+
+def _raw_lines(spark: SparkSession, inputs: str) -> DataFrame:
+    """Raw search lines from Parquet (``line_id``, ``arrived_at``, ``line``) or from text files.
+
+    Text files carry no delivery ids; their lines are numbered by file and position.
+    """
+    if inputs.endswith(".parquet"):
+        return spark.read.parquet(inputs)
+    text = spark.read.option("recursiveFileLookup", "true").text(inputs)
+    return text.select(
+        F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id()).alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def run_daily_search_uv(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    allow: Mapping[str, Iterable[str] | None] = DEFAULT_ALLOW,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Job: daily unique searchers to ``output/result``, invalid lines to ``output/quarantine``."""
+    parsed = parse_search_lines(_raw_lines(spark, inputs))
+    mode = "overwrite" if overwrite else "errorifexists"
+    invalid(parsed).select("line_id", "line", "reason").write.mode(mode).parquet(f"{output}/quarantine")
+    result = search_uv(valid(parsed), allow)
+    result.write.mode(mode).parquet(f"{output}/result")
+    return spark.read.parquet(f"{output}/result")
+
+
+def run_daily_top_searches(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    allow: Mapping[str, Iterable[str] | None] = DEFAULT_ALLOW,
+    n: int = 3,
+    view_name: str = "daily_search_uv",
+    overwrite: bool = False,
+) -> DataFrame:
+    """Job: each day's top ``n`` terms to ``output/result``; the daily table is written to
+    ``output/daily`` and registered as SQL view ``view_name``; invalid lines to ``output/quarantine``."""
+    parsed = parse_search_lines(_raw_lines(spark, inputs))
+    mode = "overwrite" if overwrite else "errorifexists"
+    invalid(parsed).select("line_id", "line", "reason").write.mode(mode).parquet(f"{output}/quarantine")
+    search_uv(valid(parsed), allow).write.mode(mode).parquet(f"{output}/daily")
+    daily = spark.read.parquet(f"{output}/daily")
+    daily.createOrReplaceTempView(view_name)
+    top_searches(daily, n).write.mode(mode).parquet(f"{output}/result")
+    return spark.read.parquet(f"{output}/result")
