@@ -55,12 +55,14 @@ def gathered_values(
     largest ones when ``descending``); NULL values are then dropped first.
     """
     counted = value_counts(df, keys, value)
-    if limit is not None:
-        counted = counted.where(F.col(value).isNotNull())
     grouped = counted.groupBy(*keys).agg(
         F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n"))).alias("_pairs")
     )
-    values = expand_counts(F.col("_pairs"), descending=descending)
+    pairs = F.col("_pairs")
+    if limit is not None:
+        # Keys whose values are all NULL keep an empty list.
+        pairs = F.filter(pairs, lambda p: p["v"].isNotNull())
+    values = expand_counts(pairs, descending=descending)
     if limit is not None:
         values = F.slice(values, 1, limit)
     return grouped.select(*keys, values.alias(name))

@@ -19,7 +19,7 @@ from tallyflow.functions.strings import register_str_len
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.operators.filters import allow_list_filter
 from tallyflow.operators.ranking import top_k, top_n_per_group
-from tallyflow.session import durable, path_exists, work_dir
+from tallyflow.session import path_exists, work_dir
 from tallyflow.sources.logs import invalid, parse_search_lines, search_word, valid
 from tallyflow.sources.tables import read_table
 
@@ -280,35 +280,36 @@ LOADED_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "c
 def clean_searches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into one clean row per delivery id and the quarantined bad lines."""
     parsed = parse_search_lines(lines)
-    good = valid(parsed).dropDuplicates(["line_id"]).select(*LOADED_COLUMNS)
+    # Copies of a delivery share its date, so de-duplicating on (date, id) is the same as on
+    # the id alone, and leaves the rows hash-partitioned the way the merge join needs them.
+    good = valid(parsed).dropDuplicates(["event_date", "line_id"]).select(*LOADED_COLUMNS)
     bad = invalid(parsed).select("line_id", "arrived_at", "line", "reason")
     return good, bad
 
 
 def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Merge raw lines into a Parquet table partitioned by ``event_date``.
-
-    Dates touched by the new input are rewritten as the union of their stored rows and the
-    new rows, one row per ``line_id``; other dates are left alone (dynamic partition
-    overwrite). Rerunning with the same or a larger input never duplicates a line id.
-    Bad lines are appended to ``quarantine`` with their reason. Returns the table.
+    """Merge raw lines into a Parquet table partitioned by ``event_date``, one row per ``line_id``.
+
+    Only deliveries not yet stored are added: the new rows are anti-joined on
+    ``(event_date, line_id)`` with the stored rows of the dates they touch (dynamic
+    partition pruning keeps other dates unread) and appended to their date folders.
+    Rerunning with the same or a larger input never duplicates a line id, and a failed
+    run can simply be repeated. Bad lines are appended to ``quarantine`` with their reason.
+    Returns the table.
     """
     spark = lines.sparkSession
     good, bad = clean_searches(lines)
     bad.write.mode("append").parquet(quarantine)
     if path_exists(spark, target):
-        stored = spark.read.schema(LOADED_SCHEMA).parquet(target)
-        touched = good.select("event_date").distinct()
-        # One row per calendar day touched: bounded by the length of the calendar.
-        previous = stored.join(F.broadcast(touched), "event_date", "left_semi").select(*LOADED_COLUMNS)
-        merged = durable(previous.unionByName(good).dropDuplicates(["line_id"]))
-    else:
-        merged = good
+        stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select("event_date", "line_id")
+        # One row per calendar day touched, a bounded broadcast that prunes stored dates.
+        touched = F.broadcast(good.select("event_date").distinct())
+        stored = stored.join(touched, "event_date", "left_semi")
+        good = good.join(stored, ["event_date", "line_id"], "left_anti")
     # Range partitioning by (date, id) keeps each writer on few dates and splits a busy day.
     (
-        merged.repartitionByRange("event_date", "line_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        good.repartitionByRange("event_date", "line_id")
+        .write.mode("append")
         .partitionBy("event_date")
         .parquet(target)
     )
