@@ -88,6 +88,19 @@ FROM ({PEOPLE_JSON_SQL}) WHERE parsed
 """
 
 
+def read_people_files(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """People from JSON-lines files stored under ``root/gender=<g>/country=<c>/``.
+
+    ``path`` may be ``root`` or any folder below it; partition columns are discovered from
+    the directory names below ``root`` and kept as text (``076`` stays ``076``). Lines are
+    parsed as in ``people_with_partitions``: empty and incomplete lines are skipped.
+    """
+    schema = "value string, " + ", ".join(f"{n} string" for n in PARTITIONS)
+    lines = spark.read.schema(schema).option("basePath", root).text(path or root)
+    p = parsed_people(lines, "value").where(F.col("_obj").isNotNull())
+    return p.select(*people_columns(F.col("_obj")), *PARTITIONS)
+
+
 def people_all_fields(lines: DataFrame) -> DataFrame:
     """``(id, name, age, tags, address)``: every complete-JSON line under the union of fields."""
     p = parsed_people(lines).where(F.col("_obj").isNotNull())

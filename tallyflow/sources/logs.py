@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyflow.functions.parsing import field, try_double, try_int32, try_int64, try_iso_date
+from tallyflow.functions.parsing import field, parse_fields, try_int32, try_iso_date
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 
 SEARCH_FIELDS = ("date", "user_name", "word", "city", "platform", "version")
@@ -75,19 +76,26 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_parts")
 
 
+# Declared schema of a price-log line: ``date id price``.
+PRICE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("id", T.IntegerType()),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
+
+
 def parse_price_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``date id price`` lines: one trailing CR dropped, split on single spaces.
+    """``date id price`` lines parsed with ``PRICE_LOG_SCHEMA``: one trailing CR dropped,
+    split on single spaces, extra fields ignored.
 
-    Declared schema: ``date string, id int, price double``. Adds those columns and
+    Adds the schema's columns (NULL where a field is missing or does not parse) and
     ``reason`` (NULL when there are three fields, a 32-bit id and a decimal price).
     """
     parts = split_fields(drop_trailing_cr(F.col(line_col)), " ")
     parsed = lines.withColumn("_parts", parts).select(
-        "*",
-        field(F.col("_parts"), 0).alias("date"),
-        try_int32(field(F.col("_parts"), 1)).alias("id"),
-        try_double(field(F.col("_parts"), 2)).alias("price"),
-        F.size("_parts").alias("n_fields"),
+        "*", *parse_fields(F.col("_parts"), PRICE_LOG_SCHEMA, strict=False), F.size("_parts").alias("n_fields")
     )
     reason = (
         F.when(F.col("n_fields") < 3, F.lit("fewer than 3 fields"))

@@ -63,3 +63,17 @@ def test_sales_job_over_delimited_table(spark, scratch):
     ranked = sales.run_top_sales(spark, src, os.path.join(scratch, "sales_table"), table="sales_test")
     got = sorted(tuple(r) for r in ranked.collect())
     assert got == [("Phones", 1, "p5", 5), ("phones", 1, "p2", 30), ("phones", 2, "p4", 30), ("phones", 3, "p1", 10)]
+
+
+def test_people_files_keep_partition_text(spark, scratch):
+    root = os.path.join(scratch, "people_json_files")
+    os.makedirs(os.path.join(root, "gender=male", "country=076"), exist_ok=True)
+    os.makedirs(os.path.join(root, "gender=female", "country=US"), exist_ok=True)
+    with open(os.path.join(root, "gender=male", "country=076", "a.json"), "w") as f:
+        f.write('{"id":1,"name":"a","age":"23"}\n\n{"id":2,"na\n')
+    with open(os.path.join(root, "gender=female", "country=US", "b.json"), "w") as f:
+        f.write('{"id":3,"age":5}\n')
+    got = sorted((tuple(r) for r in people.read_people_files(spark, root).collect()), key=repr)
+    assert got == sorted([(1, "a", 23, "male", "076"), (3, None, 5, "female", "US")], key=repr)
+    leaf = people.read_people_files(spark, root, os.path.join(root, "gender=male", "country=076"))
+    assert [tuple(r) for r in leaf.collect()] == [(1, "a", 23, "male", "076")]
