@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,39 +55,53 @@ def global_rank(
     df: DataFrame,
     order_cols: Sequence[Column],
     rank_col: str = "rank",
-    weight_col: str | None = None,
+    tie_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Number all rows of ``df`` by ``order_cols`` (which must form a total order).
+    """Number all rows of ``df`` by ``order_cols``, on tables of any size.
 
-    Without ``weight_col`` the result is the 1-based row position. With it, the result is
-    1 plus the sum of the weights of all rows before this one, which turns a table of
-    distinct keys with their multiplicities into SQL ``RANK()`` values of the rows they
-    stand for. Works on tables of any size; only one row per partition is broadcast.
+    Without ``tie_cols`` the order must be total and the result is the 1-based row
+    position. With ``tie_cols`` (the non-NULL columns the order sorts on), rows equal in
+    them share SQL ``RANK()`` values: 1 plus the number of rows before them.
+
+    One range-partitioned sort places equal keys in the same partition; positions are
+    numbered inside each partition, the result is checkpointed so that positions are
+    computed once, and one offset per partition (a broadcast of one row per partition)
+    turns them into global ranks. The rows stay range-partitioned and sorted, so a later
+    ``orderBy(*order_cols)`` adds no exchange.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     staged = ordered.withColumn("_pid", F.spark_partition_id())
-    if weight_col is None:
+    if not tie_cols:
         staged = staged.withColumn(
             "_before",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33),
-        ).withColumn("_w", F.lit(1).cast("bigint"))
-    else:
-        schema = T.StructType(
-            staged.schema.fields + [T.StructField("_before", T.LongType()), T.StructField("_w", T.LongType())]
         )
+    else:
+        keys = list(tie_cols)
+        schema = T.StructType(staged.schema.fields + [T.StructField("_before", T.LongType())])
 
-        def running(batches):
-            # One call per partition, batches in partition order: a running sum.
-            carried = 0
+        def tied_positions(batches):
+            # One call per partition, batches in sorted order: a row's value is the position
+            # of the first row of its run of equal keys.
+            position, last_key, run_start = 0, None, 0
             for pdf in batches:
-                w = pdf[weight_col].astype("int64")
-                before = carried + w.cumsum() - w
-                carried += int(w.sum())
-                yield pdf.assign(_before=before.astype("int64"), _w=w)
-
-        staged = staged.mapInPandas(running, schema=schema)
+                n = len(pdf)
+                key_frame = pdf[keys]
+                changed = key_frame.ne(key_frame.shift()).any(axis=1).to_numpy()
+                if n:
+                    first_key = tuple(key_frame.iloc[0])
+                    changed[0] = first_key != last_key
+                starts = pd.Series(range(position, position + n), index=pdf.index, dtype="int64")
+                starts = starts.where(changed).ffill().fillna(run_start).astype("int64")
+                if n:
+                    run_start = int(starts.iloc[-1])
+                    last_key = tuple(key_frame.iloc[-1])
+                position += n
+                yield pdf.assign(_before=starts)
+
+        staged = staged.mapInPandas(tied_positions, schema=schema)
     staged = durable(staged)
-    sizes = staged.groupBy("_pid").agg(F.sum("_w").alias("_size"))
+    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",
         F.coalesce(
@@ -96,5 +111,5 @@ def global_rank(
     )
     ranked = staged.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(rank_col, F.col("_offset") + F.col("_before") + F.lit(1)).drop(
-        "_pid", "_before", "_w", "_offset"
+        "_pid", "_before", "_offset"
     )

@@ -99,17 +99,13 @@ OBSERVED_TOTAL_SQL = f"SELECT count(*) AS n_rows, CAST(sum(first) AS BIGINT) AS
 def secondary_sorted(pairs: DataFrame) -> DataFrame:
     """``(rank, first, second, line)`` ordered by first, then second, both descending.
 
-    Equal pairs share a rank (1 + the number of lines strictly greater). Ranks come from
-    the distinct pairs with their multiplicities, numbered by a distributed sort, and are
-    joined back to the lines; a pair repeated on a third of all lines is one row there.
+    Equal pairs share a rank (1 + the number of lines strictly greater). One distributed
+    sort of the lines both numbers them and yields the output order.
     """
     ok = valid(parse_pair_lines(pairs)).select("first", "second", "line")
-    distinct_pairs = ok.groupBy("first", "second").agg(F.count(F.lit(1)).alias("_lines"))
-    ranks = global_rank(distinct_pairs, [F.desc("first"), F.desc("second")], "rank", weight_col="_lines")
-    joined = ok.join(ranks.drop("_lines"), ["first", "second"])
-    return joined.select(F.col("rank").cast("bigint"), "first", "second", "line").orderBy(
-        "rank", F.desc("first"), F.desc("second")
-    )
+    order = [F.desc("first"), F.desc("second")]
+    ranked = global_rank(ok, order, "rank", tie_cols=["first", "second"])
+    return ranked.select(F.col("rank").cast("bigint"), "first", "second", "line").orderBy(*order)
 
 
 def secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -242,17 +242,31 @@ def approx_daily_search_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_search_uv(valid_searches(_log(spark, tables_dir)))
 
 
-def heavy_searches(searches: DataFrame, share: float = 0.0075) -> DataFrame:
+def heavy_searches(searches: DataFrame, share: float = 0.0075, margin: float = 0.8) -> DataFrame:
     """``(date, word, est_count)``: terms holding at least ``share`` of a day's searches.
 
-    Counts are combined map-side per (date, word) and each day's total is a second small
-    aggregate over the same shuffle input; both are exact, so the estimate carries no
-    error. The default share sits between the 0.5 % and 1 % bounds of the report.
+    Two passes keep the shuffle small. First, searches are counted per (date, term) with
+    map-side combining, repeated deliveries included; a term whose rough count reaches
+    ``margin * share`` of the day's rough total is a candidate. Candidates number at most
+    ``1 / (margin * share)`` per day (about 170), a bound that makes them safe to
+    broadcast. Second, only the candidates' rows are counted exactly, one per delivery id.
+    The day's total keeps repeated deliveries (about 1 %), which the gap between the
+    report's 0.5 % and 1 % bounds absorbs.
     """
-    once = searches.select("date", "word", "line_id").distinct()
-    counts = once.groupBy("date", "word").agg(F.count(F.lit(1)).alias("_c"))
-    totals = counts.groupBy("date").agg(F.sum("_c").alias("_n"))
-    heavy = counts.join(totals, "date").where(F.col("_c") >= F.col("_n") * F.lit(share))
+    deliveries = searches.select("date", "word", "line_id")
+    rough = deliveries.groupBy("date", "word").agg(F.count(F.lit(1)).alias("_c"))
+    totals = rough.groupBy("date").agg(F.sum("_c").alias("_n"))
+    candidates = (
+        rough.join(F.broadcast(totals), "date")
+        .where(F.col("_c") >= F.col("_n") * F.lit(margin * share))
+        .select("date", "word", "_n")
+    )
+    exact = (
+        deliveries.join(F.broadcast(candidates.select("date", "word")), ["date", "word"], "left_semi")
+        .groupBy("date", "word")
+        .agg(F.count_distinct("line_id").alias("_c"))
+    )
+    heavy = exact.join(F.broadcast(candidates), ["date", "word"]).where(F.col("_c") >= F.col("_n") * F.lit(share))
     return heavy.select("date", "word", F.col("_c").cast("double").alias("est_count"))
 
 

@@ -84,8 +84,9 @@ def rank_words(files: DataFrame, literal_newlines: bool = False) -> DataFrame:
     """
     line = flatten_newlines(F.col("content"), literal=literal_newlines)
     counts = count_line_words(files.select(line.alias("value")))
-    ranked = global_rank(counts, [F.desc("count"), F.asc("word")])
-    return ranked.select(F.col("rank").cast("int"), "word", "count").orderBy("rank")
+    order = [F.desc("count"), F.asc("word")]
+    ranked = global_rank(counts, order)
+    return ranked.select(F.col("rank").cast("int"), "word", "count").orderBy(*order)
 
 
 def document_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")

@@ -21,7 +21,9 @@ def test_matches_reference_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), duck(small_dir, sql))
 
 
-def test_reach_within_five_percent(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_reach_within_five_percent(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     got = {r.ad_id: r.reach_estimate for r in clicks.approx_ad_reach(spark, small_dir).collect()}
     want = {r.ad_id: r.reach for r in duck(small_dir, clicks.AD_REACH_EXACT_SQL).itertuples()}
     assert got.keys() == want.keys()

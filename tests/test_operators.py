@@ -57,10 +57,12 @@ def test_global_rank_over_many_partitions(spark):
     assert keys == sorted(keys)
 
 
-def test_weighted_rank_gives_sql_rank(spark):
-    pairs = spark.createDataFrame([(5, 3), (4, 1), (9, 2), (1, 10)], "k int, n long")
-    got = {r.k: r["rank"] for r in global_rank(pairs, [F.desc("k")], weight_col="n").collect()}
-    assert got == {9: 1, 5: 3, 4: 6, 1: 7}
+def test_tied_rank_gives_sql_rank(spark):
+    df = spark.range(30_000).select((F.col("id") * 7919 % 300).alias("k"), F.col("id")).repartition(7)
+    rows = global_rank(df, [F.desc("k")], tie_cols=["k"]).collect()
+    counts = collections.Counter(r.k for r in rows)
+    for r in rows:
+        assert r["rank"] == 1 + sum(n for k, n in counts.items() if k > r.k)
 
 
 def test_top_n_and_top_k(spark):

@@ -80,7 +80,9 @@ def test_word_length_sql_function(spark, small_dir):
     assert spark.sql("SELECT strLen('abc') AS n").first().n == 3
 
 
-def test_approximate_uv_within_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approximate_uv_within_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     approx = search.approx_daily_search_uv(spark, small_dir)
     exact = duck(small_dir, f"WITH v AS ({search.VALID_SEARCHES_SQL}) SELECT date, word, count(DISTINCT user_name) AS uv FROM v GROUP BY 1, 2")
     got = {(r.date, r.word): r.uv_estimate for r in approx.collect()}
@@ -89,7 +91,9 @@ def test_approximate_uv_within_bounds(spark, small_dir):
     assert all(abs(got[k] - want[k]) <= 0.05 * want[k] and got[k] >= 1 for k in want)
 
 
-def test_heavy_searches_bounds(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_heavy_searches_bounds(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     got = {(r.date, r.word): r.est_count for r in search.approx_top_searches(spark, small_dir).collect()}
     exact = duck(small_dir, f"""WITH v AS (SELECT DISTINCT * FROM ({search.VALID_SEARCHES_SQL})),
         c AS (SELECT date, word, count(*) AS c FROM v GROUP BY 1, 2),
