@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.keys import composite_key, key_part
 from tallyflow.functions.strings import register_str_len
 from tallyflow.functions.text import drop_trailing_cr, split_fields
+from tallyflow.functions.udfs import normalize_term, register_udf
 from tallyflow.operators.filters import allow_list_filter
 from tallyflow.operators.ranking import top_k, top_n_per_group
 from tallyflow.session import path_exists, work_dir
@@ -401,3 +402,24 @@ def run_daily_top_searches(
     daily.createOrReplaceTempView(view_name)
     top_searches(daily, n).write.mode(mode).parquet(f"{output}/result")
     return spark.read.parquet(f"{output}/result")
+
+
+# ---------------------------------------------------------------- a user's function from SQL
+
+
+def normalized_terms(lines: DataFrame, function_name: str = "normTerm", view_name: str = "search_terms") -> DataFrame:
+    """``(word, normalized)`` for every distinct search term, normalised by a registered function.
+
+    The user's Python function (``functions.udfs.normalize_term``: NFKC, full case folding,
+    spaces collapsed) is registered under ``function_name`` and called from SQL; it runs
+    once per distinct term, in Arrow batches.
+    """
+    spark = lines.sparkSession
+    register_udf(spark, function_name, normalize_term, "string")
+    terms = lines.select(search_word("line").alias("word")).where(F.col("word").isNotNull()).distinct()
+    terms.createOrReplaceTempView(view_name)
+    return spark.sql(f"SELECT word, {function_name}(word) AS normalized FROM {view_name}")
+
+
+def registered_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalized_terms(_log(spark, tables_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,3 +107,25 @@ def write_parquet(
 def pair_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     """Render (key, value) rows as ``(key,value)`` text lines."""
     return df.select(F.format_string("(%s,%s)", F.col(key), F.col(value)).alias("value"))
+
+
+def foreach_rows(df: DataFrame, callback, open_partition=None, close_partition=None) -> None:
+    """Hand every row of ``df`` to ``callback(row, context)`` on the executors, for side effects.
+
+    ``open_partition(partition_id)`` (optional) returns a per-task context, for example an
+    open connection or file, and ``close_partition(context)`` releases it; rows stream
+    through one task at a time, never through the driver.
+    """
+
+    def per_partition(rows):
+        ctx = TaskContext.get()
+        pid = ctx.partitionId() if ctx else 0
+        context = open_partition(pid) if open_partition else None
+        try:
+            for row in rows:
+                callback(row, context)
+        finally:
+            if close_partition:
+                close_partition(context)
+
+    df.foreachPartition(per_partition)

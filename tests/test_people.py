@@ -77,3 +77,19 @@ def test_people_files_keep_partition_text(spark, scratch):
     assert got == sorted([(1, "a", 23, "male", "076"), (3, None, 5, "female", "US")], key=repr)
     leaf = people.read_people_files(spark, root, os.path.join(root, "gender=male", "country=076"))
     assert [tuple(r) for r in leaf.collect()] == [(1, "a", 23, "male", "076")]
+
+
+def test_json_readers_merge_and_discover(spark, scratch):
+    from tallyflow.sources.files import read_json
+
+    root = os.path.join(scratch, "json_merge")
+    os.makedirs(os.path.join(root, "gender=male", "country=01"), exist_ok=True)
+    with open(os.path.join(root, "gender=male", "country=01", "idandage.json"), "w") as f:
+        f.write('{"id":1,"age":34}\n{"id":2,"age":21}\n')
+    with open(os.path.join(root, "gender=male", "country=01", "idandname.json"), "w") as f:
+        f.write('{"id":1,"name":"zhangshan"}\n{"id":2,"name":"lisi"}\n')
+    merged = read_json(spark, root)
+    assert {"id", "name", "age"} <= set(merged.columns) and merged.count() == 4
+    assert merged.where("name IS NULL").count() == 2 and merged.where("age IS NULL").count() == 2
+    typed = read_json(spark, os.path.join(root, "gender=male"), schema="id long, name string, age long, gender string, country string", base_path=root)
+    assert {r.country for r in typed.collect()} == {"01"}

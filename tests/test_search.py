@@ -120,3 +120,11 @@ def test_load_is_idempotent(spark, small_dir, scratch):
     assert table.count() == len(expected)
     assert table.select("line_id").distinct().count() == len(expected)
     assert spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
+
+
+def test_registered_function_from_sql(spark):
+    # Made-up search terms with case, width and spacing variants.
+    df = _lines(spark, ["d\tu\tStraße  Café", "d\tu\t ＡＢＣ ", "d\tu\tabc", "d\tu"])
+    got = {r.word: r.normalized for r in search.normalized_terms(df).collect()}
+    assert got == {"Straße  Café": "strasse café", " ＡＢＣ ": "abc", "abc": "abc"}
+    assert spark.sql("SELECT normTerm('  X  Y ') AS n").first().n == "x y"
