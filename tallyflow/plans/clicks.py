@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_fields
-from tallyflow.operators.joins import drop_flagged, keep_flagged
+from tallyflow.operators.joins import MAX_BROADCAST_KEYS, drop_flagged, keep_flagged
 from tallyflow.sources.logs import parse_click_lines, valid
 from tallyflow.sources.tables import read_table
 
@@ -51,6 +51,38 @@ GROUP BY date, ad_id
 """
 
 
+def blocklist_split(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """``(date, ad_id, kept, blocked)``: countable clicks per day and ad, split by the blocklist.
+
+    Each click id counts once. The blocklist is reduced to its flagged names, checked for
+    size and broadcast; one aggregate then counts both sides.
+    """
+    counted = valid(parse_click_lines(clicks))
+    flagged = blocklist.where(F.col("blocked") == F.lit(True)).select(F.col("user_name").alias("_blocked")).distinct()
+    if flagged.count() <= MAX_BROADCAST_KEYS:
+        flagged = F.broadcast(flagged)
+    marked = counted.join(flagged, F.col("user_name") == F.col("_blocked"), "left").select(
+        "date", "ad_id", "click_id", F.col("_blocked").isNotNull().alias("_is_blocked")
+    )
+    once = marked.dropDuplicates(["date", "ad_id", "click_id"])
+    return once.groupBy("date", "ad_id").agg(
+        F.count(F.when(~F.col("_is_blocked"), True)).alias("kept"),
+        F.count(F.when(F.col("_is_blocked"), True)).alias("blocked"),
+    )
+
+
+def blocklist_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blocklist_split(_clicks(spark, tables_dir), _blocklist(spark, tables_dir))
+
+
+BLOCKLIST_EFFECT_SQL = f"""
+WITH c AS (SELECT DISTINCT date, ad_id, click_id, user_name IN ({BLOCKED_USERS_SQL}) AS is_blocked
+           FROM ({CLICKS_SQL}) WHERE n >= 3 AND user_name <> '' AND regexp_full_match(ad_id, 'ad[0-9]+'))
+SELECT date, ad_id, count(*) FILTER (WHERE NOT is_blocked) AS kept, count(*) FILTER (WHERE is_blocked) AS blocked
+FROM c GROUP BY 1, 2
+"""
+
+
 def blocked_user_clicks(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     """``(date, user_name, clicks)`` for blocked users, each click id once."""
     parts = split_fields(F.col("line"), " ")

@@ -160,6 +160,30 @@ SELECT date, NULL AS platform, count(DISTINCT user_name) AS uv FROM v GROUP BY d
 """
 
 
+def platform_top_searches(searches: DataFrame, n: int = 3) -> DataFrame:
+    """``(date, platform, rank, word, uv)``: each day's top ``n`` terms by unique searchers on each platform.
+
+    Platforms are taken as written; no allow-list applies. Ties on uv go to the term first
+    in code-point order.
+    """
+    daily = searches.groupBy("date", "platform", "word").agg(F.count_distinct("user_name").alias("uv"))
+    ranked = top_n_per_group(daily, ["date", "platform"], [F.desc("uv"), F.asc("word")], n)
+    return ranked.select("date", "platform", F.col("rank").cast("int"), "word", "uv")
+
+
+def daily_top_searches_by_platform(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    return platform_top_searches(valid_searches(_log(spark, tables_dir)), n)
+
+
+DAILY_TOP_SEARCHES_BY_PLATFORM_SQL = f"""
+WITH v AS ({VALID_SEARCHES_SQL}),
+d AS (SELECT date, platform, word, count(DISTINCT user_name) AS uv FROM v GROUP BY 1, 2, 3)
+SELECT date, platform, CAST(rank AS INTEGER) AS rank, word, uv FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, platform ORDER BY uv DESC, word) AS rank FROM d)
+WHERE rank <= 3
+"""
+
+
 # ---------------------------------------------------------------- keys and lengths
 
 

@@ -11,6 +11,7 @@ from tallyflow.plans import clicks
 from .oracle import assert_same_rows, duck
 
 ORACLE_CASES = [
+    (clicks.blocklist_effect, clicks.BLOCKLIST_EFFECT_SQL),
     (clicks.ad_daily_clicks, clicks.AD_DAILY_CLICKS_SQL),
     (clicks.blocked_click_report, clicks.BLOCKED_CLICK_REPORT_SQL),
 ]

@@ -13,6 +13,7 @@ from tallyflow.sources.logs import parse_search_lines
 from .oracle import assert_same_rows, duck
 
 ORACLE_CASES = [
+    (search.daily_top_searches_by_platform, search.DAILY_TOP_SEARCHES_BY_PLATFORM_SQL),
     (search.daily_search_uv, search.DAILY_SEARCH_UV_SQL),
     (search.daily_top_searches, search.DAILY_TOP_SEARCHES_SQL),
     (search.daily_search_pv_uv, search.DAILY_SEARCH_PV_UV_SQL),
