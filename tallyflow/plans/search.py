@@ -120,7 +120,9 @@ def search_pv_uv(searches: DataFrame) -> DataFrame:
 
     Copies of a delivery are identical rows, so distinct (date, word, user, line_id)
     removes them; the next aggregate counts lines per (date, word, user) and the last
-    one sums those per (date, word). Each shuffle is combined map-side.
+    one sums those per (date, word). Each shuffle is combined map-side. The first shuffle
+    is hashed on the delivery id too, so even one user repeating one term all day (a
+    bot) is spread over all tasks before being collapsed to one row per map task.
     """
     deliveries = searches.select("date", "word", "user_name", "line_id").distinct()
     per_user = deliveries.groupBy("date", "word", "user_name").agg(F.count(F.lit(1)).alias("_pv"))
