@@ -51,6 +51,68 @@ def top_k(df: DataFrame, order_cols: Sequence[Column], k: int, rank_col: str = "
     return limited.withColumn(rank_col, F.row_number().over(window))
 
 
+def _partition_offsets(staged: DataFrame) -> DataFrame:
+    """``(_pid, _offset)``: rows in all earlier partitions; one row per partition."""
+    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+
+
+def _tied_positions(keys: list[str]):
+    def positions(batches):
+        # One call per partition, batches in sorted order. _pos is the row's position in
+        # the partition, _before the position of the first row of its run of equal keys.
+        position, last_key, run_start = 0, None, 0
+        for pdf in batches:
+            n = len(pdf)
+            key_frame = pdf[keys]
+            changed = key_frame.ne(key_frame.shift()).any(axis=1).to_numpy()
+            if n:
+                changed[0] = tuple(key_frame.iloc[0]) != last_key
+            pos = pd.Series(range(position, position + n), index=pdf.index, dtype="int64")
+            starts = pos.where(changed).ffill().fillna(run_start).astype("int64")
+            if n:
+                run_start = int(starts.iloc[-1])
+                last_key = tuple(key_frame.iloc[-1])
+            position += n
+            yield pdf.assign(_pos=pos, _before=starts)
+
+    return positions
+
+
+def _run_starts(staged: DataFrame, keys: list[str]) -> DataFrame:
+    """``(_pid, _offset, _lead)`` per partition, where ``_lead`` is the global position at
+    which the run of equal keys that opens the partition started (possibly in an earlier
+    partition). Computed from one summary row per partition, a bounded scan on the driver.
+    """
+    key = F.struct(*[F.col(k) for k in keys])
+    summary = (
+        staged.groupBy("_pid")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.min_by(key, F.col("_pos")).alias("first"),
+            F.max_by(key, F.col("_pos")).alias("last"),
+            F.max_by(F.col("_before"), F.col("_pos")).alias("last_run"),
+        )
+        .orderBy("_pid")
+        .collect()
+    )
+    rows, offset, prev_last, prev_run_start = [], 0, None, 0
+    for r in summary:
+        first, last = tuple(r["first"]), tuple(r["last"])
+        lead = prev_run_start if prev_last is not None and prev_last == first else offset
+        prev_run_start = lead if first == last else offset + r["last_run"]
+        rows.append((r["_pid"], offset, lead))
+        prev_last = last
+        offset += r["size"]
+    return staged.sparkSession.createDataFrame(rows, "_pid int, _offset bigint, _lead bigint")
+
+
 def global_rank(
     df: DataFrame,
     order_cols: Sequence[Column],
@@ -63,53 +125,38 @@ def global_rank(
     position. With ``tie_cols`` (the non-NULL columns the order sorts on), rows equal in
     them share SQL ``RANK()`` values: 1 plus the number of rows before them.
 
-    One range-partitioned sort places equal keys in the same partition; positions are
-    numbered inside each partition, the result is checkpointed so that positions are
-    computed once, and one offset per partition (a broadcast of one row per partition)
-    turns them into global ranks. The rows stay range-partitioned and sorted, so a later
-    ``orderBy(*order_cols)`` adds no exchange.
+    One range-partitioned sort orders the rows; positions are numbered inside each
+    partition, the result is checkpointed so that positions are computed once, and one
+    offset per partition (a broadcast of one row per partition) turns them into global
+    ranks. With ties, a seeded random tiebreak in the range key spreads a key repeated on
+    a large share of the rows over many partitions, and runs of equal keys that cross
+    partition boundaries take the start of the run from a per-partition summary.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    staged = ordered.withColumn("_pid", F.spark_partition_id())
     if not tie_cols:
-        staged = staged.withColumn(
+        ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+        staged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
             "_before",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33),
         )
-    else:
-        keys = list(tie_cols)
-        schema = T.StructType(staged.schema.fields + [T.StructField("_before", T.LongType())])
-
-        def tied_positions(batches):
-            # One call per partition, batches in sorted order: a row's value is the position
-            # of the first row of its run of equal keys.
-            position, last_key, run_start = 0, None, 0
-            for pdf in batches:
-                n = len(pdf)
-                key_frame = pdf[keys]
-                changed = key_frame.ne(key_frame.shift()).any(axis=1).to_numpy()
-                if n:
-                    first_key = tuple(key_frame.iloc[0])
-                    changed[0] = first_key != last_key
-                starts = pd.Series(range(position, position + n), index=pdf.index, dtype="int64")
-                starts = starts.where(changed).ffill().fillna(run_start).astype("int64")
-                if n:
-                    run_start = int(starts.iloc[-1])
-                    last_key = tuple(key_frame.iloc[-1])
-                position += n
-                yield pdf.assign(_before=starts)
-
-        staged = staged.mapInPandas(tied_positions, schema=schema)
-    staged = durable(staged)
-    sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        staged = durable(staged)
+        ranked = staged.join(F.broadcast(_partition_offsets(staged)), "_pid")
+        rank = F.col("_offset") + F.col("_before") + F.lit(1)
+        return ranked.withColumn(rank_col, rank).drop("_pid", "_before", "_offset")
+
+    keys = list(tie_cols)
+    spread = [*order_cols, F.col("_tiebreak")]
+    ordered = (
+        df.withColumn("_tiebreak", F.rand(seed=7919))
+        .repartitionByRange(*spread)
+        .sortWithinPartitions(*spread)
+        .drop("_tiebreak")
+        .withColumn("_pid", F.spark_partition_id())
     )
-    ranked = staged.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, F.col("_offset") + F.col("_before") + F.lit(1)).drop(
-        "_pid", "_before", "_offset"
+    schema = T.StructType(
+        ordered.schema.fields + [T.StructField("_pos", T.LongType()), T.StructField("_before", T.LongType())]
     )
+    staged = durable(ordered.mapInPandas(_tied_positions(keys), schema=schema))
+    starts = _run_starts(staged, keys)
+    ranked = staged.join(F.broadcast(starts), "_pid")
+    rank = F.when(F.col("_before") == 0, F.col("_lead")).otherwise(F.col("_offset") + F.col("_before")) + F.lit(1)
+    return ranked.withColumn(rank_col, rank).drop("_pid", "_pos", "_before", "_offset", "_lead")

@@ -88,3 +88,26 @@ def test_observation_fills_after_action(spark):
     df, obs = observed_totals(spark.range(10), "t", n=F.count(F.lit(1)), s=F.sum("id"))
     df.write.format("noop").mode("overwrite").save()
     assert obs.get == {"n": 10, "s": 45}
+
+
+def test_tied_rank_with_hot_key_spread_over_partitions(spark):
+    # A third of the rows share one key; ties must still share one rank.
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") * 7919 % 1000).alias("k"), F.col("id")
+    ).repartition(9)
+    # Keep the eight range partitions apart (small test data would be coalesced into one).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df, [F.desc("k")], tie_cols=["k"])
+        rows = ranked.collect()
+        hot_parts = ranked.where("k = 500").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_parts > 1
+    counts = collections.Counter(r.k for r in rows)
+    greater = {}
+    running = 0
+    for k in sorted(counts, reverse=True):
+        greater[k] = running
+        running += counts[k]
+    assert all(r["rank"] == 1 + greater[r.k] for r in rows)
