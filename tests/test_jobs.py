@@ -32,6 +32,7 @@ def test_daily_search_jobs(spark, small_dir, scratch):
 def test_log_count_job_from_text(spark, scratch):
     src = os.path.join(scratch, "price_in")
     os.makedirs(src, exist_ok=True)
+    # Made-up log lines for the test: a CRLF line, a repeat, an 'n/a' price, an empty line.
     with open(os.path.join(src, "log.txt"), "w", newline="") as f:
         f.write("2016-11-10 1234 56.26\r\n2016-11-10 1234 56.26\n2016-11-11 12 n/a\n\n2016-11-11 7 1.5 extra\n")
     out, bad = os.path.join(scratch, "price_out"), os.path.join(scratch, "price_bad")

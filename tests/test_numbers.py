@@ -1,4 +1,4 @@
-"""Numeric-line queries against DuckDB reference SQL and the secondary-sort order."""
+"""Numeric-line queries against DuckDB SQL and the secondary-sort order."""
 
 from __future__ import annotations
 
@@ -21,11 +21,12 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, small_dir, query, sql):
+def test_matches_duckdb_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), duck(small_dir, sql))
 
 
 def test_secondary_sort_numeric_order_and_ties(spark):
+    # Made-up lines for the test, with out-of-range, non-numeric and short ones.
     lines = spark.createDataFrame(
         [("9 1",), ("10 1",), ("-2147483648 1",), ("1 2",), ("1 2 x",), ("2147483648 1",), ("x12 3",), ("5",)],
         "line string",

@@ -1,4 +1,4 @@
-"""JSON people and sales queries against DuckDB reference SQL, plus file round trips."""
+"""JSON people and sales queries against DuckDB SQL, plus file round trips."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, small_dir, query, sql):
+def test_matches_duckdb_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), duck(small_dir, sql))
 
 
@@ -38,6 +38,7 @@ def test_partition_values_stay_text_reading_a_leaf(spark, scratch):
 def test_json_files_job_counts_rejected(spark, scratch):
     src = os.path.join(scratch, "json_in")
     os.makedirs(src, exist_ok=True)
+    # Made-up people for the test, with an empty and a deliberately truncated line.
     with open(os.path.join(src, "p.json"), "w") as f:
         f.write('{"id":1,"name":"zhangshan","age":23}\n\n{"id":2,"name":"li\n{"id":3,"age":"36"}\n')
     out = os.path.join(scratch, "json_out")
@@ -69,6 +70,7 @@ def test_people_files_keep_partition_text(spark, scratch):
     root = os.path.join(scratch, "people_json_files")
     os.makedirs(os.path.join(root, "gender=male", "country=076"), exist_ok=True)
     os.makedirs(os.path.join(root, "gender=female", "country=US"), exist_ok=True)
+    # Made-up people for the test; the third line is deliberately truncated.
     with open(os.path.join(root, "gender=male", "country=076", "a.json"), "w") as f:
         f.write('{"id":1,"name":"a","age":"23"}\n\n{"id":2,"na\n')
     with open(os.path.join(root, "gender=female", "country=US", "b.json"), "w") as f:

@@ -1,4 +1,4 @@
-"""Search-log queries against DuckDB reference SQL at sf0.01, plus edge cases."""
+"""Search-log queries against DuckDB SQL at sf0.01, plus edge cases."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, small_dir, query, sql):
+def test_matches_duckdb_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), duck(small_dir, sql))
 
 
@@ -34,6 +34,8 @@ def _lines(spark, lines):
 
 
 def test_parse_rejects_short_lines_and_unreal_dates(spark):
+    # Made-up dirty lines for the test: a trailing CR, impossible and US-style dates,
+    # a short line, an empty line and an extra field.
     df = _lines(spark, [
         "2026-03-01\tu\tw\tbeijing\tandroid\t1.0\r",
         "2026-02-30\tu\tw\tbeijing\tandroid\t1.0",

@@ -143,6 +143,7 @@ def test_click_stream_filter_and_fold(spark, scratch):
 
 def test_ingest_never_duplicates_a_delivery(spark, scratch):
     land = Landing(spark, scratch, SEARCH_SCHEMA)
+    # Made-up searches for the test: a malformed line and a repeated delivery.
     land.land([_search(1, 1, "a"), _search(2, 2, "b"), (3, T0, "bad line")])
     land.land([_search(2, 2, "b"), _search(4, 4, "c")])
     target = os.path.join(scratch, "ingest-" + uuid.uuid4().hex[:6])

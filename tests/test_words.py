@@ -1,4 +1,4 @@
-"""Word-count queries against DuckDB reference SQL, the split rule and the file jobs."""
+"""Word-count queries against DuckDB SQL, the split rule and the file jobs."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, small_dir, query, sql):
+def test_matches_duckdb_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), duck(small_dir, sql))
 
 
