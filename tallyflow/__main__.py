@@ -30,6 +30,8 @@ def _search_parser(sub, name, help_text):
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__)
+    parser.add_argument("--master", help="Spark master URL when not started by spark-submit, e.g. local[*]")
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session has none")
     sub = parser.add_subparsers(dest="job", required=True)
 
     p = sub.add_parser("word_count", help="count words of all files under the inputs, write (word,count) lines")
@@ -138,7 +140,12 @@ def run(args, spark: SparkSession):
 
 def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tallyflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tallyflow-{args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = builder.getOrCreate()
     result = run(args, spark)
     if isinstance(result, dict):
         print(json.dumps(result))

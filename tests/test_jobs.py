@@ -89,3 +89,26 @@ def test_secondary_sort_job(spark, scratch):
         f.write("1 2\n1 3\n2 1\n3 1\n2 4\n4 1\n1 5\nx 1\n")
     got = numbers.run_secondary_sort(spark, src, os.path.join(scratch, "pairs_out"), os.path.join(scratch, "pairs_bad"))
     assert [r.line for r in got.collect()] == ["4 1", "3 1", "2 4", "2 1", "1 5", "1 3", "1 2"]
+
+
+def test_command_line_word_count(scratch):
+    import subprocess
+    import sys
+
+    src = os.path.join(scratch, "cli_in")
+    os.makedirs(src, exist_ok=True)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("hello spark\nhello  yarn\n")
+    out = os.path.join(scratch, "cli_out")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "tallyflow", "--master", "local[2]", "word_count", "--input", src, "--output", out],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = []
+    for name in os.listdir(out):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name)) as f:
+                lines += f.read().splitlines()
+    assert sorted(lines) == sorted(["(hello,2)", "(spark,1)", "(,1)", "(yarn,1)"])
