@@ -127,10 +127,9 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def json_object(text: Column | str) -> Column:
     """The text parsed as a variant when it is one complete JSON object, else NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(text)
     parsed = F.try_parse_json(text)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object, parsed)
+    braces = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
+    return F.when(braces & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def json_field(obj: Column, path: str, type_name: str) -> Column:
