@@ -58,14 +58,20 @@ def cogroup(
     )
 
 
+def _distinct_keys(keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    # Combined map-side; the aggregate's exchange on the key also serves the join.
+    cols = [on] if isinstance(on, str) else list(on)
+    return keys_df.select(*cols).distinct()
+
+
 def semi_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys_df``; never multiplies rows."""
-    return df.join(keys_df, on, "left_semi")
+    return df.join(_distinct_keys(keys_df, on), on, "left_semi")
 
 
 def anti_join(df: DataFrame, keys_df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys_df`` (NULL keys never match)."""
-    return df.join(keys_df, on, "left_anti")
+    return df.join(_distinct_keys(keys_df, on), on, "left_anti")
 
 
 def flagged_keys(listing: DataFrame, key: str, flag: str) -> DataFrame:
