@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -318,14 +319,8 @@ LOADED_SCHEMA = T.StructType(
 LOADED_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "city", "platform", "version"]
 
 
-def clean_searches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into one clean row per delivery id and the quarantined bad lines."""
-    parsed = parse_search_lines(lines)
-    # Copies of a delivery share its date, so de-duplicating on (date, id) is the same as on
-    # the id alone, and leaves the rows hash-partitioned the way the merge join needs them.
-    good = valid(parsed).dropDuplicates(["event_date", "line_id"]).select(*LOADED_COLUMNS)
-    bad = invalid(parsed).select("line_id", "arrived_at", "line", "reason")
-    return good, bad
+# Writers per day: a busy day is spread over this many tasks when the table is written.
+WRITERS_PER_DAY = 8
 
 
 def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -336,24 +331,30 @@ def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame
     partition pruning keeps other dates unread) and appended to their date folders.
     Rerunning with the same or a larger input never duplicates a line id, and a failed
     run can simply be repeated. Bad lines are appended to ``quarantine`` with their reason.
-    Returns the table.
+    The parsed input is kept (memory, then disk) while it feeds both outputs, and rows
+    are hashed to writers by (date, id bucket), so each day is written by a few tasks
+    without a sampling pass. Returns the table.
     """
     spark = lines.sparkSession
-    good, bad = clean_searches(lines)
-    bad.write.mode("append").parquet(quarantine)
-    if path_exists(spark, target):
-        stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select("event_date", "line_id")
-        # One row per calendar day touched, a bounded broadcast that prunes stored dates.
-        touched = F.broadcast(good.select("event_date").distinct())
-        stored = stored.join(touched, "event_date", "left_semi")
-        good = good.join(stored, ["event_date", "line_id"], "left_anti")
-    # Range partitioning by (date, id) keeps each writer on few dates and splits a busy day.
-    (
-        good.repartitionByRange("event_date", "line_id")
-        .write.mode("append")
-        .partitionBy("event_date")
-        .parquet(target)
-    )
+    parsed = parse_search_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        invalid(parsed).select("line_id", "arrived_at", "line", "reason").write.mode("append").parquet(quarantine)
+        good = valid(parsed).dropDuplicates(["event_date", "line_id"]).select(*LOADED_COLUMNS)
+        if path_exists(spark, target):
+            stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select("event_date", "line_id")
+            # One row per calendar day touched, a bounded broadcast that prunes stored dates.
+            touched = F.broadcast(good.select("event_date").distinct())
+            stored = stored.join(touched, "event_date", "left_semi")
+            good = good.join(stored, ["event_date", "line_id"], "left_anti")
+        bucket = F.pmod(F.xxhash64("line_id"), F.lit(WRITERS_PER_DAY))
+        (
+            good.repartition("event_date", bucket)
+            .write.mode("append")
+            .partitionBy("event_date")
+            .parquet(target)
+        )
+    finally:
+        parsed.unpersist()
     return spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
 
 
