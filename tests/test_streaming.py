@@ -154,3 +154,30 @@ def test_ingest_never_duplicates_a_delivery(spark, scratch):
     ids = sorted(r.line_id for r in jobs.ingest_result(spark, target).collect())
     assert ids == [1, 2, 4]
     assert [r.line_id for r in spark.read.parquet(bad).collect()] == [3]
+
+
+def test_landed_text_files_stream_once_across_restart(spark, scratch):
+    from tallyflow.streaming.sources import file_stream
+
+    folder = os.path.join(scratch, "landed-" + uuid.uuid4().hex[:6])
+    os.makedirs(folder)
+    out = folder + "-out"
+    checkpoint = folder + "-checkpoint"
+    # Made-up notes for the test with mixed line endings and an empty line.
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("one two\r\n\r\nthree")
+    jobs.start_file_lines(file_stream(spark, folder), out, checkpoint).awaitTermination()
+    with open(os.path.join(folder, "b.txt"), "w", newline="") as f:
+        f.write("four\rfive\n")
+    jobs.start_file_lines(file_stream(spark, folder), out, checkpoint).awaitTermination()
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in jobs.file_lines_result(spark, out).collect())
+    assert got == [("a.txt", 1, "one two"), ("a.txt", 2, ""), ("a.txt", 3, "three"), ("b.txt", 1, "four"), ("b.txt", 2, "five")]
+
+
+def test_topic_subscription_options():
+    from tallyflow.streaming.sources import kafka_options
+
+    opts = kafka_options("b1:9092,b2:9092", ["search-words", "chat-lines"])
+    assert opts["subscribe"] == "search-words,chat-lines"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
