@@ -289,12 +289,14 @@ def heavy_searches(searches: DataFrame, share: float = 0.0075, margin: float = 0
         .where(F.col("_c") >= F.col("_n") * F.lit(margin * share))
         .select("date", "word", "_n")
     )
+    # Candidates are unique per (date, word): the join keeps each delivery once and carries
+    # the day's total along for the final filter.
     exact = (
-        deliveries.join(F.broadcast(candidates.select("date", "word")), ["date", "word"], "left_semi")
-        .groupBy("date", "word")
+        deliveries.join(F.broadcast(candidates), ["date", "word"])
+        .groupBy("date", "word", "_n")
         .agg(F.count_distinct("line_id").alias("_c"))
     )
-    heavy = exact.join(F.broadcast(candidates), ["date", "word"]).where(F.col("_c") >= F.col("_n") * F.lit(share))
+    heavy = exact.where(F.col("_c") >= F.col("_n") * F.lit(share))
     return heavy.select("date", "word", F.col("_c").cast("double").alias("est_count"))
 
 
