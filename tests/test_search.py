@@ -131,3 +131,12 @@ def test_registered_function_from_sql(spark):
     got = {r.word: r.normalized for r in search.normalized_terms(df).collect()}
     assert got == {"Straße  Café": "strasse café", " ＡＢＣ ": "abc", "abc": "abc"}
     assert spark.sql("SELECT normTerm('  X  Y ') AS n").first().n == "x y"
+
+
+def test_str_len_rule(spark):
+    from tallyflow.functions.strings import str_len
+
+    # Made-up values: NULL, empty, blank, padded, an emoji, a no-break space, an em space.
+    df = spark.createDataFrame([(None,), ("",), (" \t",), (" a ",), ("\U0001F600",), (" ",), (" ",)], "s string")
+    got = [r.n for r in df.select(str_len("s").alias("n")).collect()]
+    assert got == [0, 0, 0, 3, 2, 1, 0]

@@ -181,3 +181,15 @@ def test_topic_subscription_options():
     assert opts["subscribe"] == "search-words,chat-lines"
     assert opts["startingOffsets"] == "earliest"
     assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
+
+
+def test_hourly_counts_with_bounded_dedup_state(spark, scratch):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    land.land([_search(1, 10, "a"), _search(2, 20, "a"), _search(3, 3700, "b")])
+    # A made-up repeated delivery of line 2 arriving in a later batch.
+    land.land([_search(2, 20, "a"), _search(4, 3800, "a")])
+    out = os.path.join(scratch, "hourly-" + uuid.uuid4().hex[:6])
+    jobs.start_hourly_counts(land.stream(), out, land.checkpoint, dedup_watermark="2 hours").awaitTermination()
+    got = {(int((r.window_start - T0).total_seconds() // 3600), r.word): r["count"]
+           for r in jobs.hourly_counts_result(spark, out).collect()}
+    assert got == {(0, "a"): 2, (1, "b"): 1, (1, "a"): 1}
