@@ -270,23 +270,27 @@ def approx_daily_search_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_search_uv(valid_searches(_log(spark, tables_dir)))
 
 
-def heavy_searches(searches: DataFrame, share: float = 0.0075, margin: float = 0.8) -> DataFrame:
+def heavy_searches(searches: DataFrame, share: float = 0.0075, lg_k: int = 14) -> DataFrame:
     """``(date, word, est_count)``: terms holding at least ``share`` of a day's searches.
 
-    Two passes keep the shuffle small. First, searches are counted per (date, term) with
-    map-side combining, repeated deliveries included; a term whose rough count reaches
-    ``margin * share`` of the day's rough total is a candidate. Candidates number at most
-    ``1 / (margin * share)`` per day (about 170), a bound that makes them safe to
-    broadcast. Second, only the candidates' rows are counted exactly, one per delivery id.
-    The day's total keeps repeated deliveries (about 1 %), which the gap between the
-    report's 0.5 % and 1 % bounds absorbs.
+    The day's searches N are its distinct delivery ids, estimated by a HyperLogLog sketch
+    (about 0.8 % error at ``lg_k = 14``, merged map-side, no row shuffle); the gap between
+    the report's 0.5 % and 1 % bounds absorbs that error. Terms are found in two passes.
+    First, searches are counted per (date, term) with map-side combining, repeated
+    deliveries included; such a rough count is never below the exact one, so every term
+    that can pass the final test is a candidate, and candidates number at most
+    ``1 / share`` per day (about 130), a bound that makes them safe to broadcast. Second,
+    only the candidates' rows are counted exactly, one per delivery id.
     """
     deliveries = searches.select("date", "word", "line_id")
+    totals = deliveries.groupBy("date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("line_id", lg_k)).cast("double").alias("_n")
+    )
     rough = deliveries.groupBy("date", "word").agg(F.count(F.lit(1)).alias("_c"))
-    totals = rough.groupBy("date").agg(F.sum("_c").alias("_n"))
+    # One row per calendar day.
     candidates = (
         rough.join(F.broadcast(totals), "date")
-        .where(F.col("_c") >= F.col("_n") * F.lit(margin * share))
+        .where(F.col("_c") >= F.col("_n") * F.lit(share))
         .select("date", "word", "_n")
     )
     # Candidates are unique per (date, word): the join keeps each delivery once and carries
