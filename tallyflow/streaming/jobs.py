@@ -58,11 +58,20 @@ def file_lines_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_file_word_counts(
-    files: DataFrame, output: str, checkpoint: str, interval: str = "2 seconds", trigger: str | None = "available_now"
+    files: DataFrame, output: str, checkpoint: str, interval: str = "2 seconds",
+    watermark: str | None = None, trigger: str | None = "available_now",
 ) -> StreamingQuery:
-    """Word counts per arrival interval of ``modified_at``, each interval counted alone."""
-    counts = ops.interval_counts(ops.document_words(files, "modified_at"), "modified_at", interval)
-    return start(counts, changelog(output), checkpoint, "update", trigger)
+    """Word counts per arrival interval of ``modified_at``, each interval counted alone.
+
+    With ``watermark`` (how late a file may land, e.g. ``"0 seconds"`` when files land in
+    time order) each interval is emitted once, when event time has passed it; files later
+    than that are ignored. Without it every change of an interval is emitted and no file is
+    ever too late. ``interval_counts_result`` reads either form.
+    """
+    counts = ops.interval_counts(
+        ops.document_words(files, "modified_at"), "modified_at", interval, watermark=watermark
+    )
+    return start(counts, changelog(output), checkpoint, "append" if watermark else "update", trigger)
 
 
 INTERVAL_COUNTS_SCHEMA = "interval_start timestamp, word string, count bigint"

@@ -193,3 +193,21 @@ def test_hourly_counts_with_bounded_dedup_state(spark, scratch):
     got = {(int((r.window_start - T0).total_seconds() // 3600), r.word): r["count"]
            for r in jobs.hourly_counts_result(spark, out).collect()}
     assert got == {(0, "a"): 2, (1, "b"): 1, (1, "a"): 1}
+
+
+def test_file_interval_counts_emitted_once_with_watermark(spark, scratch):
+    from tallyflow.streaming.sinks import read_changelog
+
+    land = Landing(spark, scratch, "file_path string, modified_at timestamp, content string")
+    # Made-up files for the test, landing in time order; the last two move event time on.
+    land.land([("/a", T0 + datetime.timedelta(seconds=1), "x y\nx")])
+    land.land([("/b", T0 + datetime.timedelta(seconds=1.5), "y"), ("/c", T0 + datetime.timedelta(seconds=3), "x")])
+    land.land([("/d", T0 + datetime.timedelta(seconds=100), "z")])
+    land.land([("/e", T0 + datetime.timedelta(seconds=200), "z")])
+    out = os.path.join(scratch, "intervals-" + uuid.uuid4().hex[:6])
+    jobs.start_file_word_counts(land.stream(), out, land.checkpoint, watermark="0 seconds").awaitTermination()
+    rows = read_changelog(spark, out, jobs.INTERVAL_COUNTS_SCHEMA).collect()
+    keys = [(r.interval_start, r.word) for r in rows]
+    assert len(keys) == len(set(keys))
+    got = {(int((r.interval_start - T0).total_seconds()), r.word): r["count"] for r in rows if r.word != "z"}
+    assert got == {(0, "x"): 2, (0, "y"): 2, (2, "x"): 1}
