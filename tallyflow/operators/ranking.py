@@ -7,7 +7,10 @@ before the shuffle, so a hot group never reaches a task whole.
 ``global_rank`` numbers every row of a large table in a total order without the
 single-partition window that ``row_number().over(Window.orderBy(...))`` implies: a range
 partitioned sort, a reliable checkpoint so that positions are computed once, per
-partition row counts (one row per partition, broadcast) and a running offset.
+partition row counts (one row per partition, broadcast) and a running offset. For SQL
+``RANK`` values a seeded random tiebreak spreads a key repeated on many rows over several
+partitions, and runs of equal keys crossing a partition boundary take their start from a
+one-row-per-partition summary.
 """
 
 from __future__ import annotations
