@@ -123,3 +123,23 @@ def keep_flagged(
     blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     return df.join(blocked, key_col == F.col("_blocked_key"), "left_semi")
+
+
+def mark_flagged(
+    df: DataFrame,
+    listing: DataFrame,
+    df_key: str | Column,
+    list_key: str,
+    flag: str,
+    name: str = "flagged",
+    broadcast_listing: bool | None = None,
+) -> DataFrame:
+    """``df`` with a boolean column ``name``: whether its key is flagged true in ``listing``.
+
+    A left join to the distinct flagged keys, so rows are never multiplied; works on a
+    stream joined to a static listing as well.
+    """
+    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
+    key_col = F.col(df_key) if isinstance(df_key, str) else df_key
+    joined = df.join(blocked, key_col == F.col("_blocked_key"), "left")
+    return joined.withColumn(name, F.col("_blocked_key").isNotNull()).drop("_blocked_key")

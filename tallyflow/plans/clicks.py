@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_fields
-from tallyflow.operators.joins import MAX_BROADCAST_KEYS, drop_flagged, keep_flagged
+from tallyflow.operators.joins import drop_flagged, keep_flagged, mark_flagged
 from tallyflow.sources.logs import parse_click_lines, valid
 from tallyflow.sources.tables import read_table
 
@@ -58,11 +58,8 @@ def blocklist_split(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     size and broadcast; one aggregate then counts both sides.
     """
     counted = valid(parse_click_lines(clicks))
-    flagged = blocklist.where(F.col("blocked") == F.lit(True)).select(F.col("user_name").alias("_blocked")).distinct()
-    if flagged.count() <= MAX_BROADCAST_KEYS:
-        flagged = F.broadcast(flagged)
-    marked = counted.join(flagged, F.col("user_name") == F.col("_blocked"), "left").select(
-        "date", "ad_id", "click_id", F.col("_blocked").isNotNull().alias("_is_blocked")
+    marked = mark_flagged(counted, blocklist, "user_name", "user_name", "blocked", "_is_blocked").select(
+        "date", "ad_id", "click_id", "_is_blocked"
     )
     once = marked.dropDuplicates(["date", "ad_id", "click_id"])
     return once.groupBy("date", "ad_id").agg(
