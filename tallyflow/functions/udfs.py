@@ -15,11 +15,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.session import ship_library
+
 _SPACES = re.compile(r"\s+")
 
 
 def register_udf(spark: SparkSession, name: str, fn: Callable, return_type: T.DataType | str) -> None:
     """Register ``fn`` (one value in, one value out) under ``name`` for SQL, Arrow-batched."""
+    ship_library(spark)
     spark.udf.register(name, F.udf(fn, return_type, useArrow=True))
 
 

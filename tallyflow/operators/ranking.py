@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.session import durable
+from tallyflow.session import durable, ship_library
 
 
 def top_n_per_group(
@@ -147,6 +147,7 @@ def global_rank(
         return ranked.withColumn(rank_col, rank).drop("_pid", "_before", "_offset")
 
     keys = list(tie_cols)
+    ship_library(df.sparkSession)
     spread = [*order_cols, F.col("_tiebreak")]
     ordered = (
         df.withColumn("_tiebreak", F.rand(seed=7919))

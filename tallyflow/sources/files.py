@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.session import ship_library
+
 
 def _paths(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -128,4 +130,5 @@ def foreach_rows(df: DataFrame, callback, open_partition=None, close_partition=N
             if close_partition:
                 close_partition(context)
 
+    ship_library(df.sparkSession)
     df.foreachPartition(per_partition)
