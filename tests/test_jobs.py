@@ -66,6 +66,8 @@ def test_high_scores_catalog_job(spark, scratch):
     assert rows == sorted([("lisi", 93, 25), ("wangwu", 86, 36), ("zhaoliu", 86, None), ("zhouqi", 86, None),
                            ("lingda", 93, None), ("lisi ", 99, None)], key=repr)
     assert spark.table("t1_high_scores").count() == 6
+    # Loading a table reads its source files and leaves them in place.
+    assert os.path.exists(os.path.join(src, "scores", "s.tsv")) and os.path.exists(os.path.join(src, "profiles", "p.tsv"))
 
 
 def test_high_scores_jdbc_job(spark, scratch):

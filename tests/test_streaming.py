@@ -211,3 +211,15 @@ def test_file_interval_counts_emitted_once_with_watermark(spark, scratch):
     assert len(keys) == len(set(keys))
     got = {(int((r.interval_start - T0).total_seconds()), r.word): r["count"] for r in rows if r.word != "z"}
     assert got == {(0, "x"): 2, (0, "y"): 2, (2, "x"): 1}
+
+
+def test_late_row_still_counts_without_watermark(spark, scratch):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    land.land([_search(1, 100, "a"), _search(2, 500, "b")])
+    # A made-up search that arrives in a later batch but belongs to an early window.
+    land.land([_search(3, 101, "a")])
+    out = os.path.join(scratch, "late-" + uuid.uuid4().hex[:6])
+    jobs.start_sliding_counts(land.stream(), out, land.checkpoint).awaitTermination()
+    got = {(int((r.window_start - T0).total_seconds()), r.word): r["count"] for r in jobs.sliding_counts_result(spark, out).collect()}
+    assert got[(90, "a")] == 2 and got[(100, "a")] == 2 and got[(50, "a")] == 2
+    assert sum(got.values()) == 6 * 3
