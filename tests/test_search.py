@@ -115,7 +115,8 @@ def test_load_is_idempotent(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, "search_log_lines")
     target = os.path.join(scratch, "search_table")
     quarantine = os.path.join(scratch, "search_quarantine")
-    first = search.load_search_log(lines.where(F.col("line_id") % 2 == 0), target, quarantine)
+    # First the lines that had arrived by mid-month, then the whole log (twice).
+    first = search.load_search_log(lines.where(F.col("arrived_at") < F.lit("2026-03-15").cast("timestamp")), target, quarantine)
     first.count()
     search.load_search_log(lines, target, quarantine)
     table = search.load_search_log(lines, target, quarantine)
