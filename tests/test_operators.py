@@ -50,7 +50,15 @@ def test_global_rank_over_many_partitions(spark):
     df = spark.range(40_000).select(
         (F.col("id") * 7919 % 1000).alias("score"), F.col("id").alias("tie")
     ).repartition(13)
-    ranked = global_rank(df, [F.desc("score"), F.asc("tie")]).collect()
+    # Keep the range partitions apart so that per-partition offsets are exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked_df = global_rank(df, [F.desc("score"), F.asc("tie")])
+        ranked = ranked_df.collect()
+        parts = ranked_df.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in by_rank] == list(range(1, 40_001))
     keys = [(-r.score, r.tie) for r in by_rank]
