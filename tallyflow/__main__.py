@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("word_count", help="count words of all files under the inputs, write (word,count) lines")
     p.add_argument("--input", nargs="+", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--min-partitions", type=int)
     p.add_argument("--overwrite", action="store_true")
 
     p = sub.add_parser("document_word_ranking", help="rank words over whole files, most frequent first")
@@ -103,7 +104,7 @@ def run(args, spark: SparkSession):
     from tallyflow.plans import numbers, people, sales, scores, search, words
 
     if args.job == "word_count":
-        return words.run_word_count(spark, args.input, args.output, args.overwrite)
+        return words.run_word_count(spark, args.input, args.output, args.overwrite, args.min_partitions)
     if args.job == "document_word_ranking":
         return words.run_document_word_ranking(spark, args.input, args.output, args.overwrite)
     if args.job == "daily_search_uv":

@@ -43,13 +43,18 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_word_count(
-    spark: SparkSession, inputs: str | Iterable[str], output: str, overwrite: bool = False
+    spark: SparkSession,
+    inputs: str | Iterable[str],
+    output: str,
+    overwrite: bool = False,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Job: count words of every file under ``inputs`` and write ``(word,count)`` text lines.
 
-    An existing ``output`` folder is an error unless ``overwrite`` is set.
+    An existing ``output`` folder is an error unless ``overwrite`` is set; ``min_partitions``
+    spreads few large input splits over more tasks.
     """
-    counts = count_line_words(read_lines(spark, inputs))
+    counts = count_line_words(read_lines(spark, inputs, min_partitions=min_partitions))
     write_text(pair_lines(counts, "word", "count"), output, overwrite=overwrite)
     return counts
 

@@ -21,16 +21,22 @@ def _paths(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool = True) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | Iterable[str], recursive: bool = True, min_partitions: int | None = None
+) -> DataFrame:
     """One row per line (``value``) of every file under ``paths``.
 
     Lines end at LF, CRLF or CR and a final break adds no empty line; large files are
-    split across tasks.
+    split across tasks by the session's split size. ``min_partitions`` spreads the lines
+    over at least that many tasks (a round-robin shuffle) when the files give fewer splits.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(_paths(paths))
+    df = reader.text(_paths(paths))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def read_whole_files(spark: SparkSession, paths: str | Iterable[str], recursive: bool = True) -> DataFrame:

@@ -60,7 +60,8 @@ def test_word_count_job_writes_pairs_and_refuses_overwrite(spark, scratch):
     assert lines == sorted(["(hello,3)", "(spark,2)", "(yarn,3)", "(hadoop,2)", "(java,2)", "(scala,2)"])
     with pytest.raises(Exception):
         words.run_word_count(spark, src, out)
-    words.run_word_count(spark, src, out, overwrite=True)
+    words.run_word_count(spark, src, out, overwrite=True, min_partitions=5)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == lines
     ranked = words.run_document_word_ranking(spark, src, os.path.join(scratch, "rank_out"))
     top = [(r.word, r["count"]) for r in ranked.collect()][:2]
     assert top == [("hello", 3), ("yarn", 3)]
