@@ -97,12 +97,76 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--table", default="sales")
     p.add_argument("--top", type=int, default=3)
     p.add_argument("--overwrite", action="store_true")
+    p = sub.add_parser("stream", help="run a streaming job until stopped, or once over what has landed")
+    p.add_argument("stream_job", choices=sorted(STREAM_JOBS))
+    p.add_argument(
+        "--landing", required=True,
+        help="folder the input lands in: text files for file_* and running_word_counts, "
+        "Parquet with (line_id, arrived_at, line) for search jobs and (click_id, arrived_at, line) for click jobs",
+    )
+    p.add_argument("--output", required=True, help="output folder (changelog by batch_id) or target table folder")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--quarantine", help="folder for invalid lines (search_ingest, click_filter)")
+    p.add_argument("--blocklist", help="Parquet blocklist (user_name, blocked) for click_filter")
+    p.add_argument("--trigger", default="5 seconds")
+    p.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return parser
 
 
+SEARCH_LANDING = "line_id bigint, arrived_at timestamp, line string"
+CLICK_LANDING = "click_id bigint, arrived_at timestamp, line string"
+STREAM_JOBS = {
+    "file_lines", "file_word_counts", "running_word_counts", "sliding_search_counts",
+    "window_top_searches", "hourly_search_counts", "search_ingest", "click_filter", "user_click_state",
+}
+
+
+def run_stream(args, spark: SparkSession):
+    from tallyflow.streaming import jobs, sources
+
+    trigger = "available_now" if args.once else args.trigger
+    name = args.stream_job
+
+    def landed(schema: str):
+        return spark.readStream.schema(schema).parquet(args.landing)
+
+    if name == "file_lines":
+        query = jobs.start_file_lines(sources.file_stream(spark, args.landing), args.output, args.checkpoint, trigger)
+    elif name == "file_word_counts":
+        query = jobs.start_file_word_counts(
+            sources.file_stream(spark, args.landing), args.output, args.checkpoint, trigger=trigger
+        )
+    elif name == "running_word_counts":
+        query = jobs.start_running_counts(sources.line_stream(spark, args.landing), args.output, args.checkpoint, trigger=trigger)
+    elif name == "sliding_search_counts":
+        query = jobs.start_sliding_counts(landed(SEARCH_LANDING), args.output, args.checkpoint, trigger=trigger)
+    elif name == "window_top_searches":
+        query = jobs.start_window_top(landed(SEARCH_LANDING), args.output, args.checkpoint, trigger=trigger)
+    elif name == "hourly_search_counts":
+        query = jobs.start_hourly_counts(landed(SEARCH_LANDING), args.output, args.checkpoint, trigger=trigger)
+    elif name == "search_ingest":
+        query = jobs.start_search_ingest(
+            landed(SEARCH_LANDING), args.output, args.quarantine or args.output + "_quarantine", args.checkpoint,
+            trigger=trigger,
+        )
+    elif name == "click_filter":
+        if not args.blocklist:
+            raise SystemExit("click_filter needs --blocklist")
+        query = jobs.start_click_filter(
+            landed(CLICK_LANDING), spark.read.parquet(args.blocklist), args.output,
+            args.quarantine or args.output + "_quarantine", args.checkpoint, trigger,
+        )
+    else:
+        query = jobs.start_user_click_state(landed(CLICK_LANDING), args.output, args.checkpoint, trigger)
+    query.awaitTermination()
+    return query
+
+
 def run(args, spark: SparkSession):
     from tallyflow.plans import numbers, people, sales, scores, search, words
 
+    if args.job == "stream":
+        return run_stream(args, spark)
     if args.job == "word_count":
         return words.run_word_count(spark, args.input, args.output, args.overwrite, args.min_partitions)
     if args.job == "document_word_ranking":

@@ -114,3 +114,22 @@ def test_command_line_word_count(scratch):
             with open(os.path.join(out, name)) as f:
                 lines += f.read().splitlines()
     assert sorted(lines) == sorted(["(hello,2)", "(spark,1)", "(,1)", "(yarn,1)"])
+
+
+def test_stream_command_processes_landed_files(spark, scratch):
+    from tallyflow.streaming import jobs
+
+    landing = os.path.join(scratch, "cli_landing")
+    os.makedirs(landing, exist_ok=True)
+    # Made-up notes for the test.
+    with open(os.path.join(landing, "n1.txt"), "w") as f:
+        f.write("a b\nc")
+    out = os.path.join(scratch, "cli_stream_out")
+    _run(spark, "stream", "file_lines", "--landing", landing, "--output", out,
+         "--checkpoint", out + "_checkpoint", "--once")
+    with open(os.path.join(landing, "n2.txt"), "w") as f:
+        f.write("d")
+    _run(spark, "stream", "file_lines", "--landing", landing, "--output", out,
+         "--checkpoint", out + "_checkpoint", "--once")
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in jobs.file_lines_result(spark, out).collect())
+    assert got == [("n1.txt", 1, "a b"), ("n1.txt", 2, "c"), ("n2.txt", 1, "d")]
