@@ -187,6 +187,36 @@ WHERE rank <= 3
 """
 
 
+def weekly_top(searches: DataFrame, n: int = 10) -> DataFrame:
+    """``(week_start, rank, word, uv, pv)``: each ISO week's ``n`` terms with most unique searchers.
+
+    ``week_start`` is the Monday of the week of the search's date; pv counts each delivery
+    once. Ties on uv go to more searches, then the term in code-point order. Distinct users
+    and deliveries are shuffled on (week, term, user) and (week, term, id) first, so a hot
+    term is spread over all tasks, and the ranking keeps ``n`` rows per week in each task.
+    """
+    weekly = searches.withColumn("week_start", F.date_trunc("week", F.col("event_date")).cast("date"))
+    counts = weekly.groupBy("week_start", "word").agg(
+        F.count_distinct("user_name").alias("uv"), F.count_distinct("line_id").alias("pv")
+    )
+    ranked = top_n_per_group(counts, ["week_start"], [F.desc("uv"), F.desc("pv"), F.asc("word")], n)
+    return ranked.select("week_start", F.col("rank").cast("int"), "word", "uv", "pv")
+
+
+def weekly_top_searches(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return weekly_top(valid_searches(_log(spark, tables_dir)), n)
+
+
+WEEKLY_TOP_SEARCHES_SQL = f"""
+WITH v AS ({VALID_SEARCHES_SQL}),
+w AS (SELECT CAST(date_trunc('week', CAST(date AS DATE)) AS DATE) AS week_start, word,
+             count(DISTINCT user_name) AS uv, count(DISTINCT line_id) AS pv FROM v GROUP BY 1, 2)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, word, uv, pv FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY uv DESC, pv DESC, word) AS rank FROM w)
+WHERE rank <= 10
+"""
+
+
 # ---------------------------------------------------------------- keys and lengths
 
 

@@ -14,6 +14,7 @@ from .oracle import assert_same_rows, duck
 
 ORACLE_CASES = [
     (search.daily_top_searches_by_platform, search.DAILY_TOP_SEARCHES_BY_PLATFORM_SQL),
+    (search.weekly_top_searches, search.WEEKLY_TOP_SEARCHES_SQL),
     (search.daily_search_uv, search.DAILY_SEARCH_UV_SQL),
     (search.daily_top_searches, search.DAILY_TOP_SEARCHES_SQL),
     (search.daily_search_pv_uv, search.DAILY_SEARCH_PV_UV_SQL),
