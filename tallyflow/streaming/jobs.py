@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.joins import mark_flagged
-from tallyflow.sources.logs import parse_search_lines, search_word
+from tallyflow.sources.logs import parse_click_lines, parse_search_lines, search_word
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.streaming import operators as ops
 from tallyflow.streaming.sources import decode_topic
@@ -307,6 +307,37 @@ def user_click_state_result(spark: SparkSession, output: str) -> DataFrame:
     return latest_rows(changes, ["user_name"], ["clicks", "first_at", "last_at"])
 
 
+def start_ad_hourly_reach(
+    clicks: DataFrame, output: str, checkpoint: str, lg_k: int = 12, watermark: str | None = None,
+    trigger: str | None = "available_now",
+) -> StreamingQuery:
+    """Distinct users per ad and UTC hour of arrival, for pacing, kept as sketches in state.
+
+    Countable clicks (three or more fields, a non-empty user, an ``ad`` + digits id) feed
+    one HyperLogLog sketch per (hour, ad): exact while small, fixed size (``2**lg_k``
+    registers, about 1.6 % error at 12) when large, merged across batches in the state
+    store. With ``watermark`` the state of hours older than that is dropped.
+    """
+    counted = parse_click_lines(clicks).where(F.col("reason").isNull())
+    if watermark:
+        counted = counted.withWatermark("arrived_at", watermark)
+    sketches = counted.groupBy(F.window("arrived_at", "1 hour"), "ad_id").agg(
+        F.hll_sketch_agg("user_name", lg_k).alias("_sketch")
+    )
+    reach = sketches.select(
+        F.col("window.start").alias("hour_start"), "ad_id",
+        F.hll_sketch_estimate("_sketch").cast("double").alias("reach_estimate"),
+    )
+    return start(reach, changelog(output), checkpoint, "update", trigger)
+
+
+AD_REACH_SCHEMA = "hour_start timestamp, ad_id string, reach_estimate double"
+
+
+def ad_hourly_reach_result(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(read_changelog(spark, output, AD_REACH_SCHEMA), ["hour_start", "ad_id"], ["reach_estimate"])
+
+
 # ---------------------------------------------------------------- generic per-batch steps
 
 

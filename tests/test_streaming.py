@@ -223,3 +223,17 @@ def test_late_row_still_counts_without_watermark(spark, scratch):
     got = {(int((r.window_start - T0).total_seconds()), r.word): r["count"] for r in jobs.sliding_counts_result(spark, out).collect()}
     assert got[(90, "a")] == 2 and got[(100, "a")] == 2 and got[(50, "a")] == 2
     assert sum(got.values()) == 6 * 3
+
+
+def test_ad_hourly_reach_counts_distinct_users(spark, scratch):
+    land = Landing(spark, scratch, CLICK_SCHEMA)
+    hour = datetime.timedelta(hours=1)
+    # Made-up clicks for the test: a repeat user, an upper-cased name, a second hour, bad lines.
+    land.land([(1, T0, "2026-03-01 tom ad1"), (2, T0, "2026-03-01 ann ad1"), (3, T0, "2026-03-01 tom ad1")])
+    land.land([(4, T0, "2026-03-01 TOM ad1"), (5, T0 + hour, "2026-03-01 tom ad1"), (6, T0, "2026-03-01  bo ad1"),
+               (7, T0, "2026-03-01 bo adx")])
+    out = os.path.join(scratch, "reach-" + uuid.uuid4().hex[:6])
+    jobs.start_ad_hourly_reach(land.stream(), out, land.checkpoint).awaitTermination()
+    got = {(int((r.hour_start - T0).total_seconds() // 3600), r.ad_id): r.reach_estimate
+           for r in jobs.ad_hourly_reach_result(spark, out).collect()}
+    assert got == {(0, "ad1"): 3.0, (1, "ad1"): 1.0}
