@@ -118,6 +118,7 @@ CLICK_LANDING = "click_id bigint, arrived_at timestamp, line string"
 STREAM_JOBS = {
     "file_lines", "file_word_counts", "running_word_counts", "sliding_search_counts",
     "window_top_searches", "hourly_search_counts", "search_ingest", "click_filter", "user_click_state",
+    "ad_hourly_reach",
 }
 
 
@@ -156,6 +157,8 @@ def run_stream(args, spark: SparkSession):
             landed(CLICK_LANDING), spark.read.parquet(args.blocklist), args.output,
             args.quarantine or args.output + "_quarantine", args.checkpoint, trigger,
         )
+    elif name == "ad_hourly_reach":
+        query = jobs.start_ad_hourly_reach(landed(CLICK_LANDING), args.output, args.checkpoint, trigger=trigger)
     else:
         query = jobs.start_user_click_state(landed(CLICK_LANDING), args.output, args.checkpoint, trigger)
     query.awaitTermination()
