@@ -1,0 +1 @@
+"""DataFrame operators: allow-list filters, joins and co-groups, aggregates, ranking."""

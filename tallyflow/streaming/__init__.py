@@ -1,0 +1 @@
+"""Structured Streaming sources, operators, replay-safe sinks and jobs."""
