@@ -23,7 +23,7 @@ from tallyflow.sources.tables import read_table
 
 BUCKETS = 1 << 15
 RANK = 8
-EPOCHS = 12
+EPOCHS = 6
 ACCEPTED = 0.3
 _ASCII = np.arange(256)
 _KINDS = {

@@ -26,6 +26,8 @@ STEM_BYTES = (4, 5)
 SPAN_PROBABILITY = 0.5
 TOXIC = 0.7
 BLOCK = 64
+ROUNDS = 12
+SAMPLE_CHARS = 6_000
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -160,7 +162,7 @@ def _summary(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(most)), most, np.log1p(likely[first[1:]] - likely[first[:-1]])], axis=1)
 
 
-def fit(texts: list[str], labels: list[int], rounds: int = 30) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], rounds: int = ROUNDS) -> ToxicityModel:
     """Fit the field on the words' labels, then the score on the documents'; without two labels, a constant."""
     label = np.array(labels, np.int64)
     mean = (label.sum() + 0.5) / (len(label) + 1)
@@ -184,7 +186,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 30) -> ToxicityModel:
         error = (truth - toxic) / scale
         slope = sum(np.bincount(column, error, minlength=BUCKETS) for column in found.features.T) - 1e-5 * model.weights
         squares += slope**2
-        model.weights += (0.8 * slope / np.sqrt(squares) * (np.abs(slope) > 1e-7)).astype(np.float32)
+        model.weights += (1.5 * slope / np.sqrt(squares) * (np.abs(slope) > 1e-7)).astype(np.float32)
         constant_square += error.sum() ** 2
         model.constant += 0.3 * error.sum() / np.sqrt(constant_square)
         slope = (seen_moves - expected) / scale
@@ -240,7 +242,7 @@ _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from a bounded sample of the labelled documents that are not held out (a third is)."""
-    return fit(*labelled_sample(docs, labels.where(~held_out("doc_id", 3, 1)), "toxic"))
+    return fit(*labelled_sample(docs, labels.where(~held_out("doc_id", 3, 1)), "toxic", chars=SAMPLE_CHARS))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
