@@ -177,6 +177,29 @@ def _bucket_links(keys: np.ndarray, tokens: np.ndarray, near: int, rng, depth: i
                 yield from _bucket_links(keys[group], tokens[group], near, rng, depth + 1)
 
 
+def _stars(links: np.ndarray) -> np.ndarray:
+    """The same components with one link for each key, to the member that comes first by hash.
+
+    Large groups meet in many buckets; by this order they are linked to the same few members in most.
+    """
+    nodes, place = np.unique(links, return_inverse=True)
+    order = np.argsort(mixed(nodes.view(np.uint64)))
+    rank = np.empty(len(nodes), np.int64)
+    rank[order] = np.arange(len(nodes))
+    a, b = rank[place.reshape(-1, 2)].T
+    label = np.arange(len(nodes))
+    while True:
+        least = label.copy()
+        np.minimum.at(least, a, label[b])
+        np.minimum.at(least, b, label[a])
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    stars = np.stack([nodes[order], nodes[order[label]]], axis=1)
+    return stars[stars[:, 0] != stars[:, 1]]
+
+
 def _groups(batches: Iterable[pa.RecordBatch], names: list[str], max_rows: int) -> Iterator[pa.Table]:
     """Sorted rows as tables that end where a group ends, of about ``max_rows`` rows or one group."""
     held, rows = [], 0
@@ -218,7 +241,7 @@ def _links(similarity: float):
             for start, size in zip(starts[sizes > 16].tolist(), sizes[sizes > 16].tolist()):
                 rng = np.random.default_rng(int(paths[start]) & (2**62 - 1))
                 found += _bucket_links(keys[start : start + size], tokens[start : start + size], near, rng)
-            links = np.unique(np.concatenate(found), axis=0)
+            links = _stars(np.concatenate(found))
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
     return run
