@@ -56,8 +56,8 @@ Piece = tuple[tuple[int, ...], bool, str]
 def pieces(page: str) -> Iterator[Piece]:
     """The text of a page outside of menus and the like: ``(elements around it, in an article, text)``.
 
-    An element is known by a hash of its path of tags and first classes from the root. A
-    space stands wherever a block begins or ends.
+    An element is known by a hash of its path of tags and first classes from the root; those
+    within a line of text count as text. A space stands wherever a block begins or ends.
     """
     stack: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (), False, False)]
     read = 0
@@ -104,7 +104,7 @@ def pieces(page: str) -> Iterator[Piece]:
             closing = re.compile(rf"</{re.escape(name)}", re.IGNORECASE).search(page, read)
             read = closing.start() if closing else len(page)
         if not token[3].endswith("/>") or name not in _RAW:
-            stack.append((name, (*path, element), apart, inside or name in _MAIN))
+            stack.append((name, path if name in _INLINE else (*path, element), apart, inside or name in _MAIN))
 
 
 def _text(found: Iterable[Piece]) -> str:

@@ -379,13 +379,13 @@ def similar_documents(
     sets = spark.read.parquet(folder)
 
     classes = sets.where("size > 0").groupBy("key").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "text_hash")).alias("one"),
+        F.count("*").alias("copies"), F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("one"),
         F.any_value("sketch").alias("sketch"),
     )
     clusters = durable(components(_candidate_links(classes, similarity, recall, task_bucket)))
     sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     chosen = (
-        classes.select("key", "copies", "one.*")
+        classes.select("key", "copies", "one.id", "one.text_hash")
         .join(clusters.select(F.col("node").alias("key"), "root"), "key")
         .join(sizes, "root")
         .select(F.col("root").alias("cluster"), "key", "copies", "blocks", "id", "text_hash")
