@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -355,42 +354,38 @@ LOADED_SCHEMA = T.StructType(
 LOADED_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "city", "platform", "version"]
 
 
-# Writers per day: a busy day is spread over this many tasks when the table is written.
-WRITERS_PER_DAY = 8
-
-
 def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Merge raw lines into a Parquet table partitioned by ``event_date``, one row per ``line_id``.
 
-    Only deliveries not yet stored are added: the new rows are anti-joined on
-    ``(event_date, line_id)`` with the stored rows of the dates they touch (dynamic
-    partition pruning keeps other dates unread) and appended to their date folders.
-    Rerunning with the same or a larger input never duplicates a line id, and a failed
-    run can simply be repeated. Bad lines are appended to ``quarantine`` with their reason.
-    The parsed input is kept (memory, then disk) while it feeds both outputs, and rows
-    are hashed to writers by (date, id bucket), so each day is written by a few tasks
-    without a sampling pass. Returns the table.
+    The dates that the lines touch are written anew: their stored rows and the new
+    deliveries together, each ``line_id`` once. Other dates are neither read nor changed.
+    Lines that do not parse go to ``quarantine`` with their reason, also once each. So a
+    rerun with the same or a larger input, or after a failed run, never repeats a line.
+    Spark sizes the writers by the amount of data of each date. Returns the table.
     """
     spark = lines.sparkSession
-    parsed = parse_search_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        invalid(parsed).select("line_id", "arrived_at", "line", "reason").write.mode("append").parquet(quarantine)
-        good = valid(parsed).dropDuplicates(["event_date", "line_id"]).select(*LOADED_COLUMNS)
-        if path_exists(spark, target):
-            stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select("event_date", "line_id")
-            # One row per calendar day touched, a bounded broadcast that prunes stored dates.
-            touched = F.broadcast(good.select("event_date").distinct())
-            stored = stored.join(touched, "event_date", "left_semi")
-            good = good.join(stored, ["event_date", "line_id"], "left_anti")
-        bucket = F.pmod(F.xxhash64("line_id"), F.lit(WRITERS_PER_DAY))
-        (
-            good.repartition("event_date", bucket)
-            .write.mode("append")
-            .partitionBy("event_date")
-            .parquet(target)
-        )
-    finally:
-        parsed.unpersist()
+    parsed = parse_search_lines(lines)
+    bad = invalid(parsed).select("line_id", "arrived_at", "line", "reason").dropDuplicates(["line_id", "line"])
+    if path_exists(spark, quarantine):
+        known = spark.read.schema(bad.schema).parquet(quarantine)
+        same = bad["line_id"].eqNullSafe(known["line_id"]) & bad["line"].eqNullSafe(known["line"])
+        bad = bad.join(known, same, "left_anti")
+    bad.write.mode("append").parquet(quarantine)
+
+    good = valid(parsed).select(*LOADED_COLUMNS)
+    if path_exists(spark, target):
+        # One row per calendar day touched: a bounded broadcast that prunes the stored dates.
+        touched = F.broadcast(valid(parsed).select("event_date").distinct())
+        stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
+        good = good.unionByName(stored.join(touched, "event_date", "left_semi"))
+    (
+        good.dropDuplicates(["event_date", "line_id"])
+        .hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(target)
+    )
     return spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
 
 

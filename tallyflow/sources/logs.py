@@ -125,11 +125,16 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def json_object(text: Column | str) -> Column:
-    """The text parsed as a variant when it is one complete JSON object, else NULL."""
+    """The text parsed as a variant when it is one complete JSON object, else NULL.
+
+    The parser ignores what follows a complete value, so the text is parsed as the first of
+    two list elements: the second is only found if nothing else follows the object.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     braces = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z")
-    return F.when(braces & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    alone = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(braces & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_field(obj: Column, path: str, type_name: str) -> Column:

@@ -161,43 +161,35 @@ def sliding_counts_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_window_top(
-    lines: DataFrame, output: str, checkpoint: str, n: int = 3, size: str = "60 seconds", slide: str = "10 seconds",
-    watermark: str = "0 seconds", trigger: str | None = "available_now",
+    lines: DataFrame, output: str, checkpoint: str, size: str = "60 seconds", slide: str = "10 seconds",
+    trigger: str | None = "available_now",
 ) -> StreamingQuery:
-    """The ``n`` most searched words of each sliding window, emitted once the window closes.
+    """Counts behind the most searched words of each sliding window; ``window_top_result`` ranks them.
 
-    Windows close when the watermark (latest arrival minus ``watermark``) passes their end;
-    rows older than that are dropped, so set the delay to the lateness to tolerate.
+    A search counts however late it arrives: it changes its windows' counts, and their
+    ranking with them.
     """
-    counts = ops.sliding_counts(search_words(lines, "arrived_at"), "arrived_at", size, slide, watermark=watermark)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ops.rank_windows(batch, n), batch_id, output)
+    return start_sliding_counts(lines, output, checkpoint, size, slide, trigger=trigger)
 
-    return start(counts, write, checkpoint, "append", trigger)
 
-
-WINDOW_TOP_SCHEMA = "window_start timestamp, window_end timestamp, rank int, word string, count bigint"
-
-
-def window_top_result(spark: SparkSession, output: str) -> DataFrame:
-    return read_changelog(spark, output, WINDOW_TOP_SCHEMA).drop("batch_id")
+def window_top_result(spark: SparkSession, output: str, n: int | None = 3) -> DataFrame:
+    """The ``n`` most searched words (None: all, ranked) of each window that a later search has closed."""
+    counts = sliding_counts_result(spark, output)
+    latest = F.broadcast(counts.agg(F.max("window_start").alias("_latest")))
+    closed = counts.join(latest).where(F.col("window_end") <= F.col("_latest")).drop("_latest")
+    return ops.rank_windows(closed, n)
 
 
 def start_hourly_counts(
-    lines: DataFrame, output: str, checkpoint: str, dedup_watermark: str | None = None,
-    trigger: str | None = "available_now",
+    lines: DataFrame, output: str, checkpoint: str, trigger: str | None = "available_now",
 ) -> StreamingQuery:
     """Searches per word per UTC hour of arrival, each ``line_id`` counted once.
 
-    Delivered ids are remembered in the state store (for ever, or for ``dedup_watermark``
-    past the latest arrival when given); no row is dropped as late for the counts.
+    Delivered ids are remembered in the state store, so no row is dropped as late. The
+    words are cut out first, so that whole lines are neither shuffled nor kept.
     """
-    if dedup_watermark:
-        once = lines.withWatermark("arrived_at", dedup_watermark).dropDuplicatesWithinWatermark(["line_id"])
-    else:
-        once = lines.dropDuplicates(["line_id"])
-    counts = ops.interval_counts(search_words(once, "arrived_at"), "arrived_at", "1 hour")
+    once = search_words(lines, "line_id", "arrived_at").dropDuplicates(["line_id"])
+    counts = ops.interval_counts(once, "arrived_at", "1 hour")
     counts = counts.withColumnRenamed("interval_start", "window_start")
     return start(counts, changelog(output), checkpoint, "update", trigger)
 
@@ -213,8 +205,7 @@ INGEST_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "c
 
 
 def start_search_ingest(
-    lines: DataFrame, target: str, quarantine: str, checkpoint: str, dedup_watermark: str | None = None,
-    trigger: str | None = "available_now",
+    lines: DataFrame, target: str, quarantine: str, checkpoint: str, trigger: str | None = "available_now",
 ) -> StreamingQuery:
     """Load the search stream into a table partitioned by ``event_date``, each delivery once.
 
@@ -222,11 +213,7 @@ def start_search_ingest(
     rows below ``event_date=<d>/batch_id=<b>`` (replaced on replay) and its invalid lines,
     with their reason, to ``quarantine``.
     """
-    if dedup_watermark:
-        once = lines.withWatermark("arrived_at", dedup_watermark).dropDuplicatesWithinWatermark(["line_id"])
-    else:
-        once = lines.dropDuplicates(["line_id"])
-    parsed = parse_search_lines(once)
+    parsed = parse_search_lines(lines.dropDuplicates(["line_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

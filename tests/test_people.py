@@ -95,3 +95,12 @@ def test_json_readers_merge_and_discover(spark, scratch):
     assert merged.where("name IS NULL").count() == 2 and merged.where("age IS NULL").count() == 2
     typed = read_json(spark, os.path.join(root, "gender=male"), schema="id long, name string, age long, gender string, country string", base_path=root)
     assert {r.country for r in typed.collect()} == {"01"}
+
+
+def test_a_line_must_be_one_complete_object(spark):
+    from tallyflow.sources.logs import json_object
+
+    # Made-up broken lines around a valid one.
+    texts = ['{"id":1}', ' {"id":1} ', '{"id":1}{"id":2}', '{"id":1} x}', '{"id":1}}', '{"id":1},{"id":2}', '[1]', '{"id":', '', None]
+    rows = spark.createDataFrame([(x,) for x in texts], "json string").select("json", json_object("json").isNotNull().alias("good"))
+    assert [r["json"] for r in rows.collect() if r["good"]] == texts[:2]

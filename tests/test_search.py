@@ -124,7 +124,9 @@ def test_load_is_idempotent(spark, small_dir, scratch):
     expected = duck(small_dir, f"SELECT DISTINCT line_id FROM ({search.VALID_SEARCHES_SQL})")
     assert table.count() == len(expected)
     assert table.select("line_id").distinct().count() == len(expected)
-    assert spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
+    bad = spark.read.parquet(quarantine)
+    assert bad.where("reason IS NULL").count() == 0
+    assert bad.count() == bad.select("line_id").distinct().count() > 0
 
 
 def test_registered_function_from_sql(spark):

@@ -183,16 +183,30 @@ def test_topic_subscription_options():
     assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
 
 
-def test_hourly_counts_with_bounded_dedup_state(spark, scratch):
+def test_hourly_counts_take_repeats_and_late_rows_in_later_batches(spark, scratch):
     land = Landing(spark, scratch, SEARCH_SCHEMA)
     land.land([_search(1, 10, "a"), _search(2, 20, "a"), _search(3, 3700, "b")])
     # A made-up repeated delivery of line 2 arriving in a later batch.
-    land.land([_search(2, 20, "a"), _search(4, 3800, "a")])
+    land.land([_search(2, 20, "a"), _search(4, 3800, "a"), _search(5, 90_000, "c")])
+    land.land([_search(6, 30, "b")])
     out = os.path.join(scratch, "hourly-" + uuid.uuid4().hex[:6])
-    jobs.start_hourly_counts(land.stream(), out, land.checkpoint, dedup_watermark="2 hours").awaitTermination()
+    jobs.start_hourly_counts(land.stream(), out, land.checkpoint).awaitTermination()
     got = {(int((r.window_start - T0).total_seconds() // 3600), r.word): r["count"]
            for r in jobs.hourly_counts_result(spark, out).collect()}
-    assert got == {(0, "a"): 2, (1, "b"): 1, (1, "a"): 1}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (1, "b"): 1, (1, "a"): 1, (25, "c"): 1}
+
+
+def test_window_top_counts_a_search_that_arrives_after_its_windows_ended(spark, scratch):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    land.land([_search(1, 5, "a"), _search(2, 6, "b"), _search(3, 7, "b")])
+    land.land([_search(4, 5000, "z")])
+    # Made-up late searches: their windows ended long before they arrive.
+    land.land([_search(5, 5, "a"), _search(6, 6, "a")])
+    out = os.path.join(scratch, "late-top-" + uuid.uuid4().hex[:6])
+    jobs.start_window_top(land.stream(), out, land.checkpoint).awaitTermination()
+    for n, ranks in ((1, [(1, "a", 3)]), (None, [(1, "a", 3), (2, "b", 2)])):
+        rows = jobs.window_top_result(spark, out, n).where(F.col("window_start") == T0).orderBy("rank").collect()
+        assert [(r["rank"], r["word"], r["count"]) for r in rows] == ranks
 
 
 def test_file_interval_counts_emitted_once_with_watermark(spark, scratch):
