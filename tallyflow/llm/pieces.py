@@ -55,8 +55,14 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         bytes_at = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_ids = bytes_at
-        self.text_of = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
-        self.text_of |= {i: bytes([b]) for b, i in enumerate(bytes_at)}
+        texts = [b""] * size
+        for piece, i in self.ids.items():
+            texts[i] = piece.replace(MARK, " ").encode()
+        for b, i in enumerate(bytes_at):
+            texts[i] = bytes([b])
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_size = np.array([len(x) for x in texts])
+        self.text_start = np.cumsum(self.text_size) - self.text_size
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.encoded: dict[str, bytes] = {}
 
@@ -129,10 +135,20 @@ class Pieces:
         self.learn(set().union(*cut))
         return [b"".join(map(self.encoded.__getitem__, words)) for words in cut]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of piece ids; broken byte sequences become replacement characters."""
-        text = b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of lists of piece ids, where list i is ``ids[bounds[i]:bounds[i + 1]]``.
+
+        Control pieces have no text; broken byte sequences become replacement characters.
+        """
+        start, size = self.text_start[ids], self.text_size[ids]
+        first = bounds[:-1][np.diff(bounds) > 0]
+        first = first[(size[first] > 0) & (self.text[np.minimum(start[first], len(self.text) - 1)] == 32)]
+        start[first] += 1
+        size[first] -= 1
+        end = np.concatenate([[0], np.cumsum(size)])
+        data = self.text[np.repeat(start - end[:-1], size) + np.arange(end[-1])].tobytes()
+        cuts = end[bounds].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
 
     def fitting(self, text: str, limit: int) -> int:
         """Code points of the longest prefix that takes at most ``limit`` pieces."""

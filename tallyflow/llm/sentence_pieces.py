@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -56,10 +57,12 @@ def decode(df: DataFrame, ids_col: str = "piece_ids", text_col: str = "decoded",
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pieces(model)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = [encoder.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in part.column(ids_col)]
-                yield _added(part, text_col, pa.array(texts, pa.string()))
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                lists = part.column(ids_col)
+                bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                yield _added(part, text_col, pa.array(encoder.decode(ids, bounds), pa.string()))
 
     return df.mapInArrow(run, StructType([*df.schema, StructField(text_col, StringType())]))
 
