@@ -154,7 +154,7 @@ def run_stream(args, spark: SparkSession):
         if not args.blocklist:
             raise SystemExit("click_filter needs --blocklist")
         query = jobs.start_click_filter(
-            landed(CLICK_LANDING), spark.read.parquet(args.blocklist), args.output,
+            landed(CLICK_LANDING), lambda: spark.read.parquet(args.blocklist), args.output,
             args.quarantine or args.output + "_quarantine", args.checkpoint, trigger,
         )
     elif name == "ad_hourly_reach":

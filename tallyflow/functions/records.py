@@ -70,11 +70,6 @@ def to_record(schema: T.StructType, sources: dict[str, Column | str] | None = No
     return F.struct(*parts)
 
 
-def format_record(template: str, *cols: Column | str) -> Column:
-    """Render columns into one line of text with a ``printf``-style template."""
-    return F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
 def join_fields(sep: str, *cols: Column | str, null_as: str = "") -> Column:
     """Join columns as text with ``sep``, writing NULL as ``null_as``."""
     return F.concat_ws(

@@ -1,4 +1,4 @@
-"""Grouped aggregates: sums, counts, gathered value lists and totals observed beside a job.
+"""Aggregates: filtered totals, gathered value lists and totals observed beside a job.
 
 Lists of values per key are built from pre-aggregated ``(key, value) -> count`` pairs and
 expanded with ``array_repeat`` at the end. The shuffle then carries at most one row per
@@ -13,16 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-
-def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, name: str = "total") -> DataFrame:
-    """One 64-bit total per key, combined map-side before the shuffle."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(name))
-
-
-def count_by_group(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
-    """Rows per group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+from tallyflow.operators.ranking import top_n_per_group
 
 
 def filtered_total(df: DataFrame, value: str, condition: Column, name: str = "total") -> DataFrame:
@@ -54,18 +45,26 @@ def gathered_values(
     With ``limit``, only the first ``limit`` elements of the sorted list are kept (the
     largest ones when ``descending``); NULL values are then dropped first.
     """
-    counted = value_counts(df, keys, value)
-    grouped = counted.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n"))).alias("_pairs")
-    )
-    pairs = F.col("_pairs")
+    return lists_of_counts(value_counts(df, keys, value), keys, value, name, descending, limit)
+
+
+def lists_of_counts(
+    counted: DataFrame, keys: Sequence[str], value: str, name: str, descending: bool = False, limit: int | None = None
+) -> DataFrame:
+    """The sorted list of each key from its ``(keys..., value, _n)`` rows (see ``gathered_values``).
+
+    With ``limit``, no key ships more than ``limit`` distinct values, nor a count above it.
+    NULL then sorts last and counts 0, so a key with only NULL values keeps an empty list.
+    """
     if limit is not None:
-        # Keys whose values are all NULL keep an empty list.
-        pairs = F.filter(pairs, lambda p: p["v"].isNotNull())
-    values = expand_counts(pairs, descending=descending)
+        order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+        counted = top_n_per_group(counted, keys, [order], limit, rank_col=None)
+        counted = counted.withColumn("_n", F.when(F.col(value).isNull(), 0).otherwise(F.least("_n", F.lit(limit))))
+    pairs = F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n")))
+    values = expand_counts(F.col("_pairs"), descending=descending)
     if limit is not None:
         values = F.slice(values, 1, limit)
-    return grouped.select(*keys, values.alias(name))
+    return counted.groupBy(*keys).agg(pairs.alias("_pairs")).select(*keys, values.alias(name))
 
 
 def observed_totals(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:

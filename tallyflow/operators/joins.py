@@ -79,16 +79,8 @@ def flagged_keys(listing: DataFrame, key: str, flag: str) -> DataFrame:
     return listing.where(F.col(flag) == F.lit(True)).select(key).distinct()
 
 
-# Largest listing that is broadcast to every task; larger ones are shuffle-joined.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def _flagged_side(listing: DataFrame, list_key: str, flag: str, broadcast_listing: bool | None) -> DataFrame:
-    blocked = flagged_keys(listing, list_key, flag).withColumnRenamed(list_key, "_blocked_key")
-    if broadcast_listing is None:
-        # Checked size: count the distinct flagged keys (a small aggregate over the listing).
-        broadcast_listing = blocked.count() <= MAX_BROADCAST_KEYS
-    return F.broadcast(blocked) if broadcast_listing else blocked
+def _flagged_side(listing: DataFrame, list_key: str, flag: str) -> DataFrame:
+    return flagged_keys(listing, list_key, flag).withColumnRenamed(list_key, "_blocked_key")
 
 
 def drop_flagged(
@@ -97,16 +89,14 @@ def drop_flagged(
     df_key: str | Column,
     list_key: str,
     flag: str,
-    broadcast_listing: bool | None = None,
 ) -> DataFrame:
     """Drop rows of ``df`` whose key is flagged true in ``listing`` (a blocklist).
 
     The listing is reduced to distinct flagged keys first, so a key listed twice never
-    duplicates a row, and a key listed only with false or NULL passes. The listing side
-    is broadcast when its distinct flagged keys number at most ``MAX_BROADCAST_KEYS``
-    (counted when ``broadcast_listing`` is None), else shuffle-joined.
+    duplicates a row, and a key listed only with false or NULL passes. Spark picks a
+    broadcast or a shuffle join by the size of the listing.
     """
-    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
+    blocked = _flagged_side(listing, list_key, flag)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     return df.join(blocked, key_col == F.col("_blocked_key"), "left_anti")
 
@@ -117,10 +107,9 @@ def keep_flagged(
     df_key: str | Column,
     list_key: str,
     flag: str,
-    broadcast_listing: bool | None = None,
 ) -> DataFrame:
     """Keep only rows of ``df`` whose key is flagged true in ``listing``."""
-    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
+    blocked = _flagged_side(listing, list_key, flag)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     return df.join(blocked, key_col == F.col("_blocked_key"), "left_semi")
 
@@ -132,14 +121,13 @@ def mark_flagged(
     list_key: str,
     flag: str,
     name: str = "flagged",
-    broadcast_listing: bool | None = None,
 ) -> DataFrame:
     """``df`` with a boolean column ``name``: whether its key is flagged true in ``listing``.
 
     A left join to the distinct flagged keys, so rows are never multiplied; works on a
     stream joined to a static listing as well.
     """
-    blocked = _flagged_side(listing, list_key, flag, broadcast_listing)
+    blocked = _flagged_side(listing, list_key, flag)
     key_col = F.col(df_key) if isinstance(df_key, str) else df_key
     joined = df.join(blocked, key_col == F.col("_blocked_key"), "left")
     return joined.withColumn(name, F.col("_blocked_key").isNotNull()).drop("_blocked_key")

@@ -134,6 +134,9 @@ def global_rank(
     ranks. With ties, a seeded random tiebreak in the range key spreads a key repeated on
     a large share of the rows over many partitions, and runs of equal keys that cross
     partition boundaries take the start of the run from a per-partition summary.
+
+    The rows come back in rank order: the checkpointed partitions are in order, and joining
+    the broadcast offsets leaves them so.
     """
     if not tie_cols:
         ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)

@@ -105,7 +105,7 @@ def secondary_sorted(pairs: DataFrame) -> DataFrame:
     ok = valid(parse_pair_lines(pairs)).select("first", "second", "line")
     order = [F.desc("first"), F.desc("second")]
     ranked = global_rank(ok, order, "rank", tie_cols=["first", "second"])
-    return ranked.select(F.col("rank").cast("bigint"), "first", "second", "line").orderBy(*order)
+    return ranked.select(F.col("rank").cast("bigint"), "first", "second", "line")
 
 
 def secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

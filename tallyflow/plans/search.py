@@ -8,6 +8,8 @@ reads ``search_log_lines`` from that folder; the transforms beside them take Dat
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,14 +192,14 @@ def weekly_top(searches: DataFrame, n: int = 10) -> DataFrame:
     """``(week_start, rank, word, uv, pv)``: each ISO week's ``n`` terms with most unique searchers.
 
     ``week_start`` is the Monday of the week of the search's date; pv counts each delivery
-    once. Ties on uv go to more searches, then the term in code-point order. Distinct users
-    and deliveries are shuffled on (week, term, user) and (week, term, id) first, so a hot
-    term is spread over all tasks, and the ranking keeps ``n`` rows per week in each task.
+    once. Ties on uv go to more searches, then the term in code-point order. Deliveries are
+    first told apart by id, then counted per user, then per term, so a hot term is spread
+    over all tasks, and the ranking keeps ``n`` rows per week in each task.
     """
     weekly = searches.withColumn("week_start", F.date_trunc("week", F.col("event_date")).cast("date"))
-    counts = weekly.groupBy("week_start", "word").agg(
-        F.count_distinct("user_name").alias("uv"), F.count_distinct("line_id").alias("pv")
-    )
+    deliveries = weekly.select("week_start", "word", "user_name", "line_id").distinct()
+    per_user = deliveries.groupBy("week_start", "word", "user_name").agg(F.count(F.lit(1)).alias("_pv"))
+    counts = per_user.groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("uv"), F.sum("_pv").alias("pv"))
     ranked = top_n_per_group(counts, ["week_start"], [F.desc("uv"), F.desc("pv"), F.asc("word")], n)
     return ranked.select("week_start", F.col("rank").cast("int"), "word", "uv", "pv")
 
@@ -299,28 +301,28 @@ def approx_daily_search_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_search_uv(valid_searches(_log(spark, tables_dir)))
 
 
+# Terms that the frequent-items sketch of a day tracks: its counts are off by about 0.02 % of the searches.
+TRACKED_TERMS = 10_000
+
+
 def heavy_searches(searches: DataFrame, share: float = 0.0075, lg_k: int = 14) -> DataFrame:
     """``(date, word, est_count)``: terms holding at least ``share`` of a day's searches.
 
     The day's searches N are its distinct delivery ids, estimated by a HyperLogLog sketch
-    (about 0.8 % error at ``lg_k = 14``, merged map-side, no row shuffle); the gap between
-    the report's 0.5 % and 1 % bounds absorbs that error. Terms are found in two passes.
-    First, searches are counted per (date, term) with map-side combining, repeated
-    deliveries included; such a rough count is never below the exact one, so every term
-    that can pass the final test is a candidate, and candidates number at most
-    ``1 / share`` per day (about 130), a bound that makes them safe to broadcast. Second,
-    only the candidates' rows are counted exactly, one per delivery id.
+    (about 0.8 % error at ``lg_k = 14``); the gap between the report's 0.5 % and 1 % bounds
+    absorbs that error. The same pass keeps a frequent-items sketch of each day's terms, which
+    tracks a fixed number of terms however many there are. At most ``1 / share`` terms can hold
+    the share; twice as many are taken as candidates, since the sketch also counts repeated
+    deliveries. A second pass counts only the candidates' rows, exactly, one per delivery id.
     """
     deliveries = searches.select("date", "word", "line_id")
-    totals = deliveries.groupBy("date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("line_id", lg_k)).cast("double").alias("_n")
-    )
-    rough = deliveries.groupBy("date", "word").agg(F.count(F.lit(1)).alias("_c"))
-    # One row per calendar day.
     candidates = (
-        rough.join(F.broadcast(totals), "date")
-        .where(F.col("_c") >= F.col("_n") * F.lit(share))
-        .select("date", "word", "_n")
+        deliveries.groupBy("date")
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("line_id", lg_k)).cast("double").alias("_n"),
+            F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {TRACKED_TERMS})").alias("_top"),
+        )
+        .select("date", "_n", F.explode("_top.item").alias("word"))
     )
     # Candidates are unique per (date, word): the join keeps each delivery once and carries
     # the day's total along for the final filter.

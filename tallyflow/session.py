@@ -2,8 +2,8 @@
 
 On a cluster every scratch folder must live on shared, durable storage, so jobs take it
 from ``spark.checkpoint.dir`` (or a checkpoint directory already set on the context).
-Only when neither is set, as in unit tests on one machine, a fresh local folder is
-created and registered as the checkpoint directory.
+When neither is set, a job on one machine (a ``local`` master) gets a fresh local folder,
+and a job on a cluster fails.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tallyflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

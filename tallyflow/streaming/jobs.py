@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.operators.joins import mark_flagged
+from tallyflow.operators.joins import drop_flagged
 from tallyflow.sources.logs import parse_click_lines, parse_search_lines, search_word
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.streaming import operators as ops
@@ -242,34 +242,26 @@ def ingest_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_click_filter(
-    clicks: DataFrame, blocklist: DataFrame, output: str, quarantine: str, checkpoint: str,
+    clicks: DataFrame, read_blocklist: Callable[[], DataFrame], output: str, quarantine: str, checkpoint: str,
     trigger: str | None = "available_now",
 ) -> StreamingQuery:
     """Pass the raw click lines of users not blocked; lines without a user field go to quarantine.
 
-    The stream is left-joined to the static blocklist, reduced to its flagged names and
-    broadcast after a size check; the static side is re-read for every micro-batch, so
-    blocklist changes apply from the next batch. Each row is kept or dropped, never
-    multiplied.
+    ``read_blocklist`` opens the blocklist and is called in every micro-batch, so rows added
+    to it, or a rewritten list, apply from the next batch. Each row is kept or dropped,
+    never multiplied.
     """
     parts = split_fields(F.col("line"), " ")
     keyed = clicks.select("click_id", "line", F.get(parts, 1).alias("user_name"), F.size(parts).alias("_n"))
-    # Stream-static join: the flagged names are a batch plan evaluated for every micro-batch.
-    marked = mark_flagged(keyed, blocklist, "user_name", "user_name", "blocked", "_blocked")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            passing = batch.where((F.col("_n") >= 2) & ~F.col("_blocked")).select("click_id", "line")
-            write_batch(passing, batch_id, output)
-            unkeyed = batch.where(F.col("_n") < 2).select(
-                "click_id", "line", F.lit("no user field").alias("reason")
-            )
-            write_batch(unkeyed, batch_id, quarantine)
-        finally:
-            batch.unpersist()
+        named = batch.where(F.col("_n") >= 2)
+        passing = drop_flagged(named, read_blocklist(), "user_name", "user_name", "blocked")
+        write_batch(passing.select("click_id", "line"), batch_id, output)
+        unkeyed = batch.where(F.col("_n") < 2).select("click_id", "line", F.lit("no user field").alias("reason"))
+        write_batch(unkeyed, batch_id, quarantine)
 
-    return start(marked, write, checkpoint, "append", trigger)
+    return start(keyed, write, checkpoint, "append", trigger)
 
 
 CLICK_FILTER_SCHEMA = "click_id bigint, line string"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.session import path_exists
-from tallyflow.sources.jdbc import DERBY_DRIVER
+from tallyflow.sources.jdbc import DERBY_DRIVER, quoted
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -103,6 +103,11 @@ def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: di
         conn.close()
 
 
+def delete_batch_statement(spark: SparkSession, url: str, table: str) -> str:
+    """SQL that removes the rows of one batch."""
+    return f"DELETE FROM {table} WHERE {quoted(spark, url, 'batch_id')} = ?"
+
+
 def jdbc_snapshots(url: str, table: str, properties: dict | None = None) -> BatchWriter:
     """A ``foreachBatch`` function appending ``(batch_id, ...)`` rows to a database table.
 
@@ -117,7 +122,7 @@ def jdbc_snapshots(url: str, table: str, properties: dict | None = None) -> Batc
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _jdbc_table_exists(spark, url, table, props):
-            _jdbc_execute(spark, url, f'DELETE FROM {table} WHERE "batch_id" = ?', [batch_id], props)
+            _jdbc_execute(spark, url, delete_batch_statement(spark, url, table), [batch_id], props)
         rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns)
         rows.write.jdbc(url, table, mode="append", properties=props)
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.operators.aggregates import gathered_values, observed_totals
+from tallyflow.operators.aggregates import gathered_values, lists_of_counts, observed_totals
 from tallyflow.operators.joins import cogroup, drop_flagged
 from tallyflow.operators.ranking import global_rank, top_k, top_n_per_group
 
@@ -82,14 +83,49 @@ def test_top_n_and_top_k(spark):
     assert [r["rank"] for r in k] == [1, 2, 3] and k[0].key == "hot"
 
 
-def test_blocklist_not_broadcast_above_bound(spark, monkeypatch):
-    from tallyflow.operators import joins
+def test_top_values_of_a_count_beyond_any_array(spark):
+    counted = spark.createDataFrame(
+        [("a", 7, 3_000_000_000), ("a", 5, 1), ("a", None, 9), ("b", None, 4), ("c", 2, 1), ("c", 9, 2), ("c", 1, 5)],
+        "key string, v int, _n bigint",
+    )
+    top = lists_of_counts(counted, ["key"], "v", "top", descending=True, limit=3)
+    assert {r.key: r.top for r in top.collect()} == {"a": [7, 7, 7], "b": [], "c": [9, 9, 2]}
+
+
+def test_columns_are_quoted_as_the_database_wants(spark):
+    from tallyflow.sources.jdbc import range_query
+    from tallyflow.streaming.sinks import delete_batch_statement
+
+    assert delete_batch_statement(spark, "jdbc:mysql://host/db", "counts") == "DELETE FROM counts WHERE `batch_id` = ?"
+    assert delete_batch_statement(spark, "jdbc:derby:/db", "counts") == 'DELETE FROM counts WHERE "batch_id" = ?'
+    assert range_query(spark, "jdbc:mysql://host/db", "t", "id") == "(SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM t) b"
+
 
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+def test_secondary_sort_comes_back_in_order(spark):
+    from tallyflow.plans.numbers import secondary_sorted
+
+    # A third of the lines hold one pair.
+    lines = ["5 5" if i % 3 == 0 else f"{i % 11} {i % 7}" for i in range(6000)]
+    rows = secondary_sorted(spark.createDataFrame([(line,) for line in lines], "line string").repartition(6)).collect()
+    pairs = sorted((tuple(map(int, line.split())) for line in lines), reverse=True)
+    assert [(r.first, r.second) for r in rows] == pairs
+    first = {}
+    for position, pair in enumerate(pairs, 1):
+        first.setdefault(pair, position)
+    assert all(r["rank"] == first[r.first, r.second] for r in rows)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_blocklist_joins_alike_broadcast_or_not(spark, threshold):
     clicks = spark.createDataFrame([("a",), ("b",), ("c",)], "user_name string")
     listing = spark.createDataFrame([("a", True), ("b", True), ("c", False)], "user_name string, blocked boolean")
-    kept = drop_flagged(clicks, listing, "user_name", "user_name", "blocked")
-    assert [r.user_name for r in kept.collect()] == ["c"]
+    default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        kept = drop_flagged(clicks, listing, "user_name", "user_name", "blocked")
+        assert [r.user_name for r in kept.collect()] == ["c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", default)
 
 
 def test_observation_fills_after_action(spark):

@@ -130,7 +130,7 @@ def test_click_stream_filter_and_fold(spark, scratch):
     )
     out = os.path.join(scratch, "clicks-" + uuid.uuid4().hex[:6])
     bad = os.path.join(scratch, "clicks-bad-" + uuid.uuid4().hex[:6])
-    jobs.start_click_filter(land.stream(), blocklist, out, bad, land.checkpoint + "f").awaitTermination()
+    jobs.start_click_filter(land.stream(), lambda: blocklist, out, bad, land.checkpoint + "f").awaitTermination()
     assert sorted(r.click_id for r in jobs.click_filter_result(spark, out).collect()) == [2, 4, 4]
     assert [r.click_id for r in spark.read.parquet(bad).collect()] == [3]
     state_out = os.path.join(scratch, "state-" + uuid.uuid4().hex[:6])
@@ -141,6 +141,35 @@ def test_click_stream_filter_and_fold(spark, scratch):
     assert "" not in state and len(state) == 3
 
 
+def test_click_filter_obeys_a_rewritten_blocklist(spark, scratch):
+    land = Landing(spark, scratch, CLICK_SCHEMA)
+    folder = os.path.join(scratch, "blocklist-" + uuid.uuid4().hex[:6])
+    out = os.path.join(scratch, "clicks-" + uuid.uuid4().hex[:6])
+
+    def block(name):
+        listing = spark.createDataFrame([(name, True)], "user_name string, blocked boolean")
+        listing.write.mode("overwrite").parquet(folder)
+
+    def count():
+        return spark.read.parquet(out).count() if os.path.exists(out) else 0
+
+    block("tom")
+    # Made-up clicks for the test.
+    land.land([(1, T0, "2026-03-01 tom ad1"), (2, T0, "2026-03-01 ann ad1")])
+    query = jobs.start_click_filter(
+        land.stream(), lambda: spark.read.parquet(folder), out, out + "-bad", land.checkpoint, trigger="0 seconds"
+    )
+    try:
+        query.processAllAvailable()
+        assert count() == 1
+        block("ann")
+        land.land([(3, T0, "2026-03-01 tom ad1"), (4, T0, "2026-03-01 ann ad1")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.click_id for r in jobs.click_filter_result(spark, out).collect()) == [2, 3]
+
+
 def test_ingest_never_duplicates_a_delivery(spark, scratch):
     land = Landing(spark, scratch, SEARCH_SCHEMA)
     # Made-up searches for the test: a malformed line and a repeated delivery.
