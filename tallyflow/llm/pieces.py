@@ -17,7 +17,7 @@ import numpy as np
 import sentencepiece
 
 MARK = "▁"
-KEPT_WORDS = 800_000
+KEPT_WORDS = 200_000
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -65,6 +65,7 @@ class Pieces:
         self.text_start = np.cumsum(self.text_size) - self.text_size
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.encoded: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merges of a short text, best piece first and leftmost among equals."""
@@ -115,11 +116,13 @@ class Pieces:
             yield word, last, count
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet."""
+        """Encode the words that are not known yet; words that were not used for long are forgotten."""
         if len(self.encoded) > KEPT_WORDS:
-            self.encoded.clear()
-        new = sorted(words.difference(self.encoded))
-        for word, last, _ in self.tables(new):
+            self.older, self.encoded = self.encoded, {}
+        new = words.difference(self.encoded)
+        known = new.intersection(self.older)
+        self.encoded.update((word, self.older[word]) for word in known)
+        for word, last, _ in self.tables(sorted(new - known)):
             ids: list[int] = []
             end = len(word)
             while end:

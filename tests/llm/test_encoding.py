@@ -24,11 +24,13 @@ def _texts() -> list:
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
     rows = [(i, text, "x") for i, text in enumerate(_texts())]
-    encoded = sentence_pieces.encode(spark.createDataFrame(rows, "doc_id long, text string, piece_ids string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, piece_ids string")
+    encoded = sentence_pieces.encode(docs, restored_col="restored")
     for row in sentence_pieces.decode(encoded).collect():
         text = row["text"] or ""
         assert row["piece_ids"] == library.encode(text)
         assert row["decoded"] == text.replace("▁", " ")
+        assert row["restored"]
 
 
 def test_counts_equal_the_library_and_prefixes_fit(spark, library):
