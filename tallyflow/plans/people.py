@@ -126,6 +126,35 @@ FROM ({PEOPLE_JSON_SQL}) WHERE parsed
 """
 
 
+# ---------------------------------------------------------------- one record per person
+
+
+def merged_people(lines: DataFrame) -> DataFrame:
+    """``(id, names, ages, lines)``: every name and age that the files give for an id, sorted, and its number of lines.
+
+    More than one entry shows that the files disagree. Each task keeps distinct values only.
+    """
+    return people(lines).where("id IS NOT NULL").groupBy("id").agg(
+        F.array_sort(F.collect_set("name")).alias("names"), F.array_sort(F.collect_set("age")).alias("ages"),
+        F.count("*").alias("lines"),
+    )
+
+
+def people_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merged_people(_lines(spark, tables_dir))
+
+
+PEOPLE_BY_ID_SQL = f"""
+WITH p AS (
+  SELECT TRY_CAST(json_extract_string(json, '$.id') AS BIGINT) AS id, json_extract_string(json, '$.name') AS name,
+         TRY_CAST(json_extract_string(json, '$.age') AS BIGINT) AS age
+  FROM ({PEOPLE_JSON_SQL}) WHERE parsed)
+SELECT id, coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names,
+       coalesce(list_sort(list(DISTINCT age) FILTER (WHERE age IS NOT NULL)), []) AS ages, count(*) AS lines
+FROM p WHERE id IS NOT NULL GROUP BY id
+"""
+
+
 # ---------------------------------------------------------------- JSON lines to Parquet
 
 

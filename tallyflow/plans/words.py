@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import flatten_newlines, java_split, split_lines, words_of_document
 from tallyflow.operators.ranking import global_rank, top_n_per_group
+from tallyflow.session import work_dir
 from tallyflow.sources.files import pair_lines, read_lines, read_whole_files, write_parquet, write_text
 from tallyflow.sources.tables import read_table
 
@@ -142,3 +143,35 @@ SELECT file_path, CAST(rank AS INTEGER) AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY count DESC, word) AS rank FROM c)
 WHERE rank <= 3
 """
+
+
+# ---------------------------------------------------------------- word index
+
+
+def word_index(files: DataFrame) -> DataFrame:
+    """``(word, file_path, count, line_nos)``: how often each file has a word, and in which lines, from 1."""
+    lines = files.select("file_path", F.posexplode(split_lines("content")).alias("at", "line"))
+    words = lines.select("file_path", (F.col("at") + 1).alias("line_no"), F.explode(java_split("line", " ")).alias("word"))
+    return words.where("word <> ''").groupBy("word", "file_path").agg(
+        F.count("*").alias("count"), F.array_sort(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
+def write_word_index(files: DataFrame, path: str) -> DataFrame:
+    """Write the index in order of words, so that a lookup by word reads only the part that holds it."""
+    index = word_index(files).repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path")
+    index.write.parquet(path)
+    return files.sparkSession.read.parquet(path)
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_word_index(_files(spark, tables_dir), f"{work_dir(spark, 'word_index')}/index")
+
+
+TEXT_SEARCH_INDEX_SQL = r"""
+WITH f AS (SELECT file_path, string_split_regex(content, '\r\n|\r|\n') AS lines FROM text_files),
+l AS (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM f),
+w AS (SELECT file_path, line_no, unnest(string_split(line, ' ')) AS word FROM l)
+SELECT word, file_path, count(*) AS count, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM w WHERE word <> '' GROUP BY word, file_path
+"""

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "search_log_lines", "ad_click_lines", "user_blocklist", "text_files", "topic_messages",
+    "search_log_lines", "ad_click_lines", "ad_impressions", "user_blocklist", "text_files", "topic_messages",
     "student_profiles", "exam_scores", "person_json", "product_prices", "price_log_lines",
     "pair_lines",
 ]

@@ -13,6 +13,7 @@ from .oracle import assert_same_rows, duck
 ORACLE_CASES = [
     (people.json_strings_to_table, people.JSON_STRINGS_TO_TABLE_SQL),
     (people.people_partition_load, people.PEOPLE_PARTITION_LOAD_SQL),
+    (people.people_by_id, people.PEOPLE_BY_ID_SQL),
     (people.people_schema_merge, people.PEOPLE_SCHEMA_MERGE_SQL),
     (people.json_to_parquet, people.JSON_TO_PARQUET_SQL),
     (people.parquet_partition_discovery, people.PEOPLE_PARTITION_LOAD_SQL),

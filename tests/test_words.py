@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
     (words.document_word_ranking, words.DOCUMENT_WORD_RANKING_SQL),
     (words.file_top_words, words.FILE_TOP_WORDS_SQL),
+    (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
 ]
 
 
