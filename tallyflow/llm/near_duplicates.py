@@ -4,9 +4,10 @@ Each text is a set of five-word shingles. Texts with equal sets form a class and
 once. The classes are then split into buckets on sampled shared tokens of their sketches
 (here a token is one minimum hash); two sets of similarity ``t`` meet in a bucket with a
 known chance, and the split is repeated in as many independent runs as the wanted recall
-takes. A bucket that is still large is split again on further tokens; small ones are compared
-pair by pair. What meets and looks alike forms a candidate cluster, and within clusters all
-pairs are counted exactly from the full sets, in blocks that any number of tasks can share.
+takes. A bucket that is still large is linked through a few members that all its parts hold,
+and split again on further tokens; small ones are compared pair by pair. What meets and looks
+alike forms a candidate cluster, and within clusters all pairs are counted exactly from the
+full sets, in blocks that any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -247,26 +248,34 @@ def _links(similarity: float):
     return run
 
 
+def _dealt(rows: DataFrame, sizes: DataFrame, task_bucket: int) -> DataFrame:
+    """Large buckets dealt over shards that all hold the same few members, through which near copies are linked."""
+    shards = F.ceil(F.col("count") / task_bucket)
+    dealt = F.pmod(F.xxhash64("key"), shards)
+    shared = F.pmod(F.xxhash64("key", F.lit(1)), shards * task_bucket) < 256
+    held = F.when(shared, F.sequence(F.lit(0).cast("long"), shards - 1)).otherwise(F.array(dealt))
+    rows = rows.join(sizes, "path").select("path", "key", "sketch", F.explode(held).alias("shard"))
+    return rows.select(F.xxhash64("path", "shard").alias("path"), "key", "sketch")
+
+
 def _candidate_links(classes: DataFrame, similarity: float, recall: float, task_bucket: int) -> DataFrame:
     """Links between classes that look alike, from buckets none of which is larger than a task can take."""
     schema = "path long, key long, sketch binary"
     rows = classes.select("key", "sketch").mapInArrow(_paths(runs_for(recall, similarity), similarity), schema)
     parts = []
-    for level in range(1, 9):
+    for level in range(1, 10):
         rows = durable(rows)
         large = rows.groupBy("path").count().where(F.col("count") > task_bucket)
         if large.isEmpty():
             break
         parts.append(rows.join(large, "path", "left_anti"))
-        rows = rows.join(large, "path", "left_semi").mapInArrow(_split(level, similarity), schema)
+        # A row may share no token with the others in the next split, so near copies are linked before it.
+        rows = rows.join(large, "path", "left_semi")
+        parts.append(_dealt(rows, large, task_bucket))
+        if level < 9:
+            rows = rows.mapInArrow(_split(level, similarity), schema)
     else:
-        # Only masses of near copies are left. They are dealt over shards that all hold the same few of them.
-        sizes = rows.groupBy("path").agg(F.ceil(F.count("*") / task_bucket).alias("shards"))
-        dealt = F.pmod(F.xxhash64("key"), F.col("shards"))
-        shared = F.pmod(F.xxhash64("key", F.lit(1)), F.col("shards") * task_bucket) < 256
-        shards = F.when(shared, F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(F.array(dealt))
-        rows = rows.join(sizes, "path").select("path", "key", "sketch", F.explode(shards).alias("shard"))
-        rows = rows.select(F.xxhash64("path", "shard").alias("path"), "key", "sketch")
+        rows = parts.pop()
     for part in parts:
         rows = rows.unionByName(part)
     return (

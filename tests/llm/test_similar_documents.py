@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyflow.llm import benchmark_overlap, near_duplicates
+from tallyflow.llm.components import components
 
 SCHEMA = "doc_id long, text string, links string"
 
@@ -60,6 +62,19 @@ def test_buckets_beyond_a_task_are_split_without_losing_links(spark):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 299)}
 
 
+def test_no_member_of_a_large_group_of_near_copies_is_left_without_a_link(spark):
+    rng, rows = np.random.default_rng(5), []
+    for group in range(20):
+        sketches = np.tile(rng.integers(0, 2**32, near_duplicates.TOKENS, dtype=np.uint32), (600, 1))
+        changed = rng.random(sketches.shape) < 0.1
+        sketches[changed] = rng.integers(0, 2**32, int(changed.sum()), dtype=np.uint32)
+        rows += [(group * 600 + i, sketch.tobytes()) for i, sketch in enumerate(sketches)]
+    classes = spark.createDataFrame(rows, "key long, sketch binary")
+    links = near_duplicates._candidate_links(classes, 0.8, 0.99, task_bucket=50)
+    roots = {r["node"]: r["root"] for r in components(links).collect()}
+    assert [len({roots.get(group * 600 + i, -i) for i in range(600)}) for group in range(20)] == [1] * 20
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = _corpus()
     kept = near_duplicates.one_of_each(spark.createDataFrame(rows, SCHEMA))
