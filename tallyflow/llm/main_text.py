@@ -44,29 +44,57 @@ _MAIN = frozenset(["article", "main"])
 _APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|menus?|nav\w*|sidebars?|footers?|masthead|breadcrumbs?"
     r"|cookies?|consent|gdpr|notices?|alerts?|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
-    r"|comments?|commentlist|disqus|repl(?:y|ies)|respond|popup|modal|widgets?|pagination|pager|copyright|toolbar"
+    r"|popup|modal|widgets?|pagination|pager|copyright|toolbar"
     r"|search|navigation|complementary|contentinfo)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+_REPLY_NAMES = re.compile(
+    r"(?:^|\s)(?!(?:category|tag)-)(?:[^\s_-]*[_-])*(?:comments?|commentlist|disqus|repl(?:y|ies)|respond)(?=$|[\s_-])", re.IGNORECASE
+)
+#: Classes that tell how a page is laid out, such as has-sidebar and nav-open, not what the element is.
+_LAYOUT = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S+[_-](?:open|opened|closed|enabled|disabled))(?!\S)", re.IGNORECASE
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])headers?(?=$|[\s_-])|(?:^|\s)banner(?=$|\s)", re.IGNORECASE)
 
 Piece = tuple[tuple[int, ...], bool, str]
 
 
-def pieces(page: str) -> Iterator[Piece]:
+def pieces(page: str) -> list[Piece]:
     """The text of a page outside of menus and the like: ``(elements around it, in an article, text)``.
 
     An element is known by a hash of its path of tags and first classes from the root; those
     within a line of text count as text. A space stands wherever a block begins or ends.
+
+    A class such as ``right-sidebar`` may name a sidebar or the page around one. Text inside
+    elements so named is left out, unless the page's article or all its text is there.
     """
-    stack: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (), False, False)]
+    found = list(_named_pieces(page))
+    sizes: dict[tuple[bool, int], int] = {}
+    for _, inside, named, text in found:
+        if text != " " and not text.isspace():
+            sizes[inside, named] = sizes.get((inside, named), 0) + len(text)
+    level = 0
+    if (True, 0) not in sizes:
+        article = min((named for inside, named in sizes if inside), default=0)
+        if article and sizes[True, article] > sizes.get((False, 0), 0):
+            level = article
+        elif (False, 0) not in sizes:
+            level = min((named for _, named in sizes), default=0)
+    return [(path, inside, text) for path, inside, named, text in found if named <= level]
+
+
+def _named_pieces(page: str) -> Iterator[tuple[tuple[int, ...], bool, int, str]]:
+    """All text that may be main text, with the number of elements around it whose names say that it is none."""
+    stack: list[tuple[str, tuple[int, ...], bool, int, bool]] = [("", (), False, 0, False)]
     read = 0
     while True:
         token = _TOKEN.search(page, read)
         end = token.start() if token else len(page)
-        _, path, apart, inside = stack[-1]
+        _, path, apart, named, inside = stack[-1]
         if end > read and not apart:
-            yield path, inside, page[read:end]
+            yield path, inside, named, page[read:end]
         if not token:
             return
         read = token.end()
@@ -74,7 +102,7 @@ def pieces(page: str) -> Iterator[Piece]:
             continue
         name = token[2].lower()
         if name not in _INLINE and not apart:
-            yield path, inside, " "
+            yield path, inside, named, " "
         if token[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth and not (name in _INLINE and any(s[0] not in _INLINE for s in stack[depth + 1 :])):
@@ -91,20 +119,25 @@ def pieces(page: str) -> Iterator[Piece]:
                     break
                 if stack[i][0] not in _INLINE:
                     break
-            _, path, apart, inside = stack[-1]
+            _, path, apart, named, inside = stack[-1]
         given = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTE.finditer(token[3])} if len(token[3]) > 1 else {}
-        names = " ".join(given.get(key, "") for key in ("class", "id", "role"))
-        if name not in ("html", "body") and name not in _MAIN or "comment" in names:
+        # The id of a heading is made from its words.
+        names = " ".join(given.get(key, "") for key in ("class", "id", "role") if key != "id" or name not in _HEADINGS)
+        names = _LAYOUT.sub("", names) if names.strip() else ""
+        replies = _REPLY_NAMES.search(names) if names else None
+        if name in _MAIN:
+            apart = apart or bool(replies and "comment" in replies[0].lower())
+        elif name not in ("html", "body"):
             apart = apart or name in _APART or "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-            apart = apart or bool(names.strip() and _APART_NAMES.search(names))
-            apart = apart or not inside and (name == "header" or bool(names.strip() and _HEADER_NAMES.search(names)))
+            apart = apart or bool(replies) or not inside and name == "header"
+            named += bool(names and (_APART_NAMES.search(names) or not inside and _HEADER_NAMES.search(names)))
         first = given.get("class", "").split(" ")[0]
         element = crc32(f"{name}.{first}".encode(), path[-1] if path else 0)
         if name in _RAW:
             closing = re.compile(rf"</{re.escape(name)}", re.IGNORECASE).search(page, read)
             read = closing.start() if closing else len(page)
         if not token[3].endswith("/>") or name not in _RAW:
-            stack.append((name, path if name in _INLINE else (*path, element), apart, inside or name in _MAIN))
+            stack.append((name, path if name in _INLINE else (*path, element), apart, named, inside or name in _MAIN))
 
 
 def _text(found: Iterable[Piece]) -> str:
@@ -113,7 +146,7 @@ def _text(found: Iterable[Piece]) -> str:
 
 def main_text(page: str, low: frozenset[int] = frozenset()) -> str:
     """The page's article, or all its text if it marks none, without branches of ``low`` importance."""
-    found = [piece for piece in pieces(page)]
+    found = pieces(page)
     if any(inside and text != " " for _, inside, text in found):
         found = [piece for piece in found if piece[1]]
     kept = _text(piece for piece in found if low.isdisjoint(piece[0])) if low else ""

@@ -98,6 +98,19 @@ def test_main_text_of_pages(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_articles_inside_elements_named_for_the_layout_are_kept():
+    article = "<article><h2 id='related-work'>Work</h2><p>Some text.</p><div class='share'>Share</div></article>"
+    related = "<div class='related'><article>Another</article></div>"
+    wrappers = ("<div class='site right-sidebar'>%s</div>", "<div class='container nav-open'>%s</div>",
+                "<body class='single comments-open'>%s</body>", "<a>Skip</a><div id='search'><div class='social'>%s</div></div>")
+    for wrapper in wrappers:
+        assert main_text.main_text(wrapper % (article + related)) == "Work Some text."
+    for wrapper in wrappers[:3]:
+        assert main_text.main_text(wrapper % "<div>Unmarked text.</div><div class='menu'>Menu</div>") == "Unmarked text."
+    assert main_text.main_text(f"<div>Text without a mark.</div>{related}<div class='comments'><article>{'bad ' * 9}</article></div>") == "Text without a mark."
+    assert main_text.main_text("<main>Text<article class='comment'>bad</article></main>") == "Text"
+
+
 def test_archives_give_back_every_page(spark, scratch):
     long = "é" * 200
     rows = [(3, "u", long), (1, None, long), (2, "a b", "short"), (4, "u", "short"), (5, "u", None), (1, None, long), (None, "u", long)]
