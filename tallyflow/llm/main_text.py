@@ -1,9 +1,9 @@
 """The main text of web pages, found by comparing the pages of each site.
 
-The element trees of a site's pages are merged into one style tree. An element's importance
-is the entropy of what it holds: near 0 if its text and the elements inside it are the same
-on every page, near 1 if each page has its own. Branches of low importance are left out of
-each page, and so are branches whose element or class says that they are no main text.
+The element trees of a site's pages are merged into one style tree. An element is repeated if
+it holds the same text on most pages, however many pages the site has. Repeated branches are
+left out of each page, and so are branches whose element or class says that they are no main
+text. Within a marked article, only what is the same on nearly every page is left out.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tallyflow.session import ship_library
 from tallyflow.sources.tables import read_table
 
-#: An element must be on so many pages of a site before its importance counts.
+#: An element must be on so many pages of a site before it can count as repeated.
 LEAST_PAGES = 8
-LOW_IMPORTANCE = 0.1
+#: The share of an element's pages with its commonest text from which it is repeated, outside and inside of articles.
+REPEATED = 0.85
+REPEATED_IN_ARTICLE = 0.99
 SALTS = 32
 
 _TOKEN = re.compile(
@@ -144,52 +146,52 @@ def _text(found: Iterable[Piece]) -> str:
     return " ".join("".join(html.unescape(text) if "&" in text else text for _, _, text in found).split())
 
 
-def main_text(page: str, low: frozenset[int] = frozenset()) -> str:
-    """The page's article, or all its text if it marks none, without branches of ``low`` importance."""
+def main_text(page: str, repeated: frozenset[int] = frozenset()) -> str:
+    """The page's article, or all its text if it marks none, without ``repeated`` branches."""
     found = pieces(page)
     if any(inside and text != " " for _, inside, text in found):
         found = [piece for piece in found if piece[1]]
-    kept = _text(piece for piece in found if low.isdisjoint(piece[0])) if low else ""
+    kept = _text(piece for piece in found if repeated.isdisjoint(piece[0])) if repeated else ""
     # Where nothing is left, all pages of the site are alike, and comparing them tells nothing.
     return kept or _text(found)
 
 
 def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's elements with a hash of the text in them and one of the elements in them."""
+    """Each page's elements with a hash of the text in them, and whether any of it is in an article."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             sites, rows = part.column("site").to_pylist(), []
             for site, page in zip(sites, part.column("html").to_pylist()):
                 texts: dict[int, int] = {}
-                styles: dict[int, int] = {}
-                for path, _, text in pieces(page or ""):
+                articles: set[int] = set()
+                for path, inside, text in pieces(page or ""):
                     if text != " ":
                         raw = text.encode()
-                        for depth, element in enumerate(path):
+                        for element in path:
                             texts[element] = crc32(raw, texts.get(element, 0))
-                            styles[element] = crc32(repr(path[depth + 1 :]).encode(), styles.get(element, 0))
-                rows += [(site, element, texts[element], styles[element]) for element in texts]
+                        if inside:
+                            articles.update(path)
+                rows += [(site, element, text, element in articles) for element, text in texts.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2, 3))],
-                names=["site", "element", "text", "style"],
+                [pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2)),
+                 pa.array([r[3] for r in rows], pa.bool_())],
+                names=["site", "element", "text", "article"],
             )
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """``(site, element, pages, importance)`` of every element of the sites' merged trees.
+    """``(site, element, pages, repeated, article)`` of every element of the sites' merged trees.
 
-    The importance is the mean of two entropies, each relative to the number of pages: of
-    the element's text, and of the elements inside it. Both count pages by value before
-    anything is gathered, so that one site with a large share of all pages is no burden.
+    ``repeated`` is the share of the element's pages with its commonest text, ``article``
+    whether it holds text of an article. Pages are counted by text before anything is
+    gathered, so that one site with a large share of all pages is no burden.
     """
-    found = pages.mapInArrow(_elements, "site string, element long, text long, style long")
-    found = found.select("site", "element", F.explode(F.array(F.struct(F.lit(0).alias("of"), F.col("text").alias("value")),
-                                                              F.struct(F.lit(1).alias("of"), F.col("style").alias("value")))).alias("v"))
-    counts = found.groupBy("site", "element", "v").agg(F.count("*").cast("double").alias("n"))
-    counts = counts.groupBy("site", "element", "v.of").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("s"))
-    entropy = F.when(F.col("pages") < 2, 1.0).otherwise(1 - F.col("s") / F.col("pages") / F.ln(F.greatest("pages", F.lit(2.0))))
-    return counts.groupBy("site", "element").agg(F.max("pages").alias("pages"), F.avg(entropy).alias("importance"))
+    found = pages.mapInArrow(_elements, "site string, element long, text long, article boolean")
+    counts = found.groupBy("site", "element", "text").agg(F.count("*").alias("n"), F.max("article").alias("article"))
+    return counts.groupBy("site", "element").agg(
+        F.sum("n").alias("pages"), (F.max("n") / F.sum("n")).alias("repeated"), F.max("article").alias("article")
+    )
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -204,27 +206,28 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
         "_site", F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://([^/:?#]+)", 1)), F.lit(""))
     )
     tree = style_tree(pages.select(F.col("_site").alias("site"), F.col(html_col).alias("html")))
-    low = tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE))
+    least = F.when(F.col("article"), REPEATED_IN_ARTICLE).otherwise(REPEATED)
+    repeated = tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("repeated") >= least))
     # Only elements that many pages share are listed, so a site's list stays small however large the site is.
-    low = low.groupBy("site").agg(F.collect_list("element").alias("_low"))
+    repeated = repeated.groupBy("site").agg(F.collect_list("element").alias("_repeated"))
     # The pages of one site are dealt over many tasks, each with a copy of the site's list.
-    low = low.select(F.col("site").alias("_site"), "_low", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    repeated = repeated.select(F.col("site").alias("_site"), "_repeated", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
     salted = pages.withColumn("_salt", F.pmod(F.xxhash64(url_col, F.length(html_col)), F.lit(SALTS)).cast("int"))
-    joined = salted.join(low, ["_site", "_salt"], "left").drop("_site", "_salt")
+    joined = salted.join(repeated, ["_site", "_salt"], "left").drop("_site", "_salt")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists = part.column("_low")
+                lists = part.column("_repeated")
                 texts = [
                     main_text(page or "", frozenset(lists[i].as_py() or ()))
                     for i, page in enumerate(part.column(html_col).to_pylist())
                 ]
-                kept = part.drop_columns(["_low"])
+                kept = part.drop_columns(["_repeated"])
                 yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, text_col])
 
-    schema = joined.drop("_low").withColumn(text_col, F.lit("")).schema
+    schema = joined.drop("_repeated").withColumn(text_col, F.lit("")).schema
     return joined.mapInArrow(run, schema)
 
 

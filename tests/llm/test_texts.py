@@ -111,6 +111,14 @@ def test_articles_inside_elements_named_for_the_layout_are_kept():
     assert main_text.main_text("<main>Text<article class='comment'>bad</article></main>") == "Text"
 
 
+def test_article_elements_with_few_texts_stay_on_sites_of_any_size(spark):
+    page = "<article><p>Text %d</p><div class='rating'>%d stars</div><div class='note'>Note</div></article>"
+    rows = [(i, f"http://one.example/{i}", page % (i, 5 if i % 20 else 4)) for i in range(2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Text {i} {5 if i % 20 else 4} stars" for i in range(2000)}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     long = "é" * 200
     rows = [(3, "u", long), (1, None, long), (2, "a b", "short"), (4, "u", "short"), (5, "u", None), (1, None, long), (None, "u", long)]
