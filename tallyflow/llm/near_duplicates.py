@@ -356,27 +356,10 @@ def _counted(similarity: float):
     return run
 
 
-def similar_documents(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = SIMILARITY,
-    recall: float = RECALL,
-    words: int = WORDS,
-    task_bucket: int = TASK_BUCKET,
+def _matched(
+    docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float, words: int, task_bucket: int
 ) -> DataFrame:
-    """One row per document: ``id_col``, ``class_id`` and ``n_links``.
-
-    Two documents are linked if the Jaccard similarity of their sets of ``words``-word
-    shingles (lower case, cut at white space) is at least ``similarity``. ``n_links`` counts
-    the documents linked to this one, exact copies included; ``class_id`` is the least id
-    among all that links connect with it, so unlinked documents have their own id. A pair at
-    the threshold is found with probability ``recall``; no false link is reported.
-
-    Null and empty texts are linked to nothing. Repeated rows are copies of each other. Rows
-    with a null id take part; their class has the least id that is not null, else null.
-    Other columns are ignored. An empty table gives an empty result.
-    """
+    """The rows of ``similar_documents`` with the hash of their lower-case text, and whether they stand for their class."""
     spark = docs.sparkSession
     ship_library(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).withColumn(
@@ -417,22 +400,47 @@ def similar_documents(
     roots = components(counted.select("a", "b"))
     links = counted.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     found = (
-        classes.select("key", "copies", F.col("one.id").alias("least"))
+        classes.select("key", "copies", "one")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")
         .join(links, "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
     )
-    least = found.groupBy("root").agg(F.min("least").alias("class_id"))
+    least = found.groupBy("root").agg(F.min("one").alias("least"))
     found = found.join(least, "root").select(
-        "key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "key", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     empty = F.col("size") == 0
     return sets.join(found, "key", "left").select(
-        F.col("id").alias(id_col),
-        F.when(empty, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        "id", "text_hash",
+        F.when(empty, F.col("id")).otherwise(F.col("least.id")).alias("class_id"),
         F.when(empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
+        (empty | F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_hash") == F.col("least.text_hash"))).alias("first"),
     )
 
+def similar_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+    words: int = WORDS,
+    task_bucket: int = TASK_BUCKET,
+) -> DataFrame:
+    """One row per document: ``id_col``, ``class_id`` and ``n_links``.
+
+    Two documents are linked if the Jaccard similarity of their sets of ``words``-word
+    shingles (lower case, cut at white space) is at least ``similarity``. ``n_links`` counts
+    the documents linked to this one, exact copies included; ``class_id`` is the least id
+    among all that links connect with it, so unlinked documents have their own id. A pair at
+    the threshold is found with probability ``recall``; no false link is reported.
+
+    Null and empty texts are linked to nothing. Repeated rows are copies of each other. Rows
+    with a null id take part; their class has the least id that is not null, else null.
+    Other columns are ignored. An empty table gives an empty result.
+    """
+    found = _matched(docs, id_col, text_col, similarity, recall, words, task_bucket)
+    return found.select(F.col("id").alias(id_col), "class_id", "n_links")
+
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
@@ -442,9 +450,11 @@ def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class, the one with the least id stays.
 
-    Rows that repeat that id and text stay once. Rows with a null id stay if their text has
-    no near duplicate. All columns are kept.
+    Rows that repeat that id and text stay once. A row with a null id stays if its text has no
+    near duplicate, or only ones with null ids, of which one stays. All columns are kept.
     """
-    classes = similar_documents(docs, id_col, text_col)
-    drop = classes.where(F.col("class_id") != F.col(id_col)).select(id_col).distinct()
-    return docs.join(drop, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    classes = _matched(docs, id_col, text_col, SIMILARITY, RECALL, WORDS, TASK_BUCKET)
+    drop = classes.where(~F.col("first")).select(F.col("id").alias("_id"), F.col("text_hash").alias("_other")).distinct()
+    docs = docs.withColumn("_hash", F.xxhash64(F.lower(text_col)))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_other"))
+    return docs.join(drop, same, "left_anti").dropDuplicates([id_col, "_hash"]).drop("_hash")

@@ -83,6 +83,14 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert {r["doc_id"] for r in kept.collect()} - {None} == classes
 
 
+def test_duplicates_are_told_by_id_and_text(spark):
+    first, other, third = (" ".join(_prose(random.Random(i), 60)) for i in range(3))
+    rows = [(1, first, "x"), (2, first, "x"), (2, other, "x"), (None, first + " end", "x"), (None, third, "x"), (None, third + " end", "x")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept if r["doc_id"]} == {(1, first), (2, other)}
+    assert [r["text"].removesuffix(" end") for r in kept if r["doc_id"] is None] == [third]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.similar_documents(docs).count() == 0
