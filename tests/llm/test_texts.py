@@ -74,7 +74,9 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     for run, label, least in ((toxicity.document_toxicity, "toxic", 0.93), (quality.document_quality, "quality", 0.98)):
         labels = spark.read.parquet(f"{folder}/labels.parquet")
         scored = run(spark, folder).where("held_out").join(labels, "doc_id")
-        assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+        right = F.avg((F.col("predicted") == F.col(label)).cast("int"))
+        accuracy, recall = scored.agg(right, F.avg(F.when(F.col(label) == 1, F.col("predicted")))).first()
+        assert accuracy >= least and recall >= 0.8
 
 
 def test_classifiers_without_labels_and_texts(spark):
