@@ -146,8 +146,9 @@ def spelling_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     occurs at least ``ratio`` times as often, else null; ``root`` is where the forms lead, the
     word itself if it has none; ``n_near`` counts the words one edit away. ``ratio`` is at least two.
     """
+    words = durable(words.select("word", "n"))
     near = near_words(words).select("word", F.lit(None).cast("long").alias("n"), F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("word")).alias("near"))
-    own = words.select("word", "n", F.lit(None).cast(near.schema["near"].dataType).alias("near"))
+    own = words.select("*", F.lit(None).cast(near.schema["near"].dataType).alias("near"))
     best = own.unionByName(near).groupBy("word").agg(F.max("n").alias("n"), F.count("near").alias("n_near"), F.min("near").alias("best"))
     common = -F.col("best.n") >= ratio * F.col("n")
     found = durable(best.select(
