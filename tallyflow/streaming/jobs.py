@@ -20,7 +20,15 @@ from tallyflow.sources.logs import parse_click_lines, parse_search_lines, search
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.streaming import operators as ops
 from tallyflow.streaming.sources import decode_topic
-from tallyflow.streaming.sinks import changelog, console, jdbc_snapshots, latest_rows, read_changelog, write_batch
+from tallyflow.streaming.sinks import (
+    LatestRows,
+    changelog,
+    console,
+    jdbc_snapshots,
+    read_changelog,
+    stored_batches,
+    write_batch,
+)
 
 
 def start(
@@ -71,15 +79,15 @@ def start_file_word_counts(
     counts = ops.interval_counts(
         ops.document_words(files, "modified_at"), "modified_at", interval, watermark=watermark
     )
-    return start(counts, changelog(output), checkpoint, "append" if watermark else "update", trigger)
+    return start(counts, INTERVAL_COUNTS.writer(output), checkpoint, "append" if watermark else "update", trigger)
 
 
 INTERVAL_COUNTS_SCHEMA = "interval_start timestamp, word string, count bigint"
+INTERVAL_COUNTS = LatestRows(INTERVAL_COUNTS_SCHEMA, ("interval_start", "word"))
 
 
 def interval_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changelog(spark, output, INTERVAL_COUNTS_SCHEMA)
-    return latest_rows(changes, ["interval_start", "word"], ["count"])
+    return INTERVAL_COUNTS.read(spark, output)
 
 
 # ---------------------------------------------------------------- topics
@@ -103,7 +111,7 @@ def start_topic_interval_counts(
     """Word counts per interval of message time; late messages still count in their own interval."""
     values = decode_topic(records)
     counts = ops.interval_counts(ops.words(values, "value", "ts"), "ts", interval)
-    return start(counts, changelog(output), checkpoint, "update", trigger)
+    return start(counts, INTERVAL_COUNTS.writer(output), checkpoint, "update", trigger)
 
 
 def start_running_counts(
@@ -115,14 +123,15 @@ def start_running_counts(
     batch changed (much less output for large vocabularies); the result is the same.
     """
     counts = ops.running_counts(ops.words(values, "value"))
-    return start(counts, changelog(output), checkpoint, output_mode, trigger)
+    writer = RUNNING_COUNTS.whole_writer(output) if output_mode == "complete" else RUNNING_COUNTS.writer(output)
+    return start(counts, writer, checkpoint, output_mode, trigger)
 
 
-RUNNING_COUNTS_SCHEMA = "word string, count bigint"
+RUNNING_COUNTS = LatestRows("word string, count bigint", ("word",))
 
 
 def running_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    return latest_rows(read_changelog(spark, output, RUNNING_COUNTS_SCHEMA), ["word"], ["count"])
+    return RUNNING_COUNTS.read(spark, output)
 
 
 def start_counts_to_database(
@@ -143,41 +152,73 @@ def search_words(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.where(F.size(parts) >= 3).select(*keep, search_word("line").alias("word"))
 
 
+def _search_panes(lines: DataFrame, slide: str, watermark: str | None = None) -> DataFrame:
+    return ops.interval_counts(search_words(lines, "arrived_at"), "arrived_at", slide, watermark=watermark)
+
+
 def start_sliding_counts(
-    lines: DataFrame, output: str, checkpoint: str, size: str = "60 seconds", slide: str = "10 seconds",
-    watermark: str | None = None, trigger: str | None = "available_now",
+    lines: DataFrame, output: str, checkpoint: str, slide: str = "10 seconds", watermark: str | None = None,
+    trigger: str | None = "available_now",
 ) -> StreamingQuery:
-    """Searches per word in sliding windows of arrival time; every delivery counts."""
-    counts = ops.sliding_counts(search_words(lines, "arrived_at"), "arrived_at", size, slide, watermark=watermark)
-    return start(counts, changelog(output), checkpoint, "update", trigger)
+    """Searches per word behind sliding windows of arrival time; every delivery counts.
+
+    The state holds one count for each word and pane, an interval as long as the slide.
+    ``sliding_counts_result`` adds up the panes of each window.
+    """
+    return start(_search_panes(lines, slide, watermark), INTERVAL_COUNTS.writer(output), checkpoint, "update", trigger)
 
 
-SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
+def sliding_counts_result(spark: SparkSession, output: str, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+    """``(window_start, window_end, word, count)`` of windows of ``size``, a multiple of the job's ``slide``."""
+    return ops.window_counts(INTERVAL_COUNTS.read(spark, output), size, slide)
 
 
-def sliding_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changelog(spark, output, SLIDING_SCHEMA)
-    return latest_rows(changes, ["window_start", "window_end", "word"], ["count"])
+WINDOW_TOP = LatestRows(
+    "window_start timestamp, window_end timestamp, rank int, word string, count bigint", ("window_start", "window_end", "rank")
+)
 
 
 def start_window_top(
-    lines: DataFrame, output: str, checkpoint: str, size: str = "60 seconds", slide: str = "10 seconds",
+    lines: DataFrame, output: str, checkpoint: str, size: str = "60 seconds", slide: str = "10 seconds", n: int = 3,
     trigger: str | None = "available_now",
 ) -> StreamingQuery:
-    """Counts behind the most searched words of each sliding window; ``window_top_result`` ranks them.
+    """The ``n`` most searched words of each sliding window, written to ``output/rankings`` once the window is closed.
 
-    A search counts however late it arrives: it changes its windows' counts, and their
-    ranking with them.
+    A window is closed when a search has arrived in a pane at or after its end. A search that
+    comes later still counts: the rankings of its windows are written again, under the batch
+    that brought it. ``size`` is a multiple of ``slide``.
     """
-    return start_sliding_counts(lines, output, checkpoint, size, slide, trigger=trigger)
 
-
-def window_top_result(spark: SparkSession, output: str, n: int | None = 3) -> DataFrame:
-    """The ``n`` most searched words (None: all, ranked) of each window that a later search has closed."""
-    counts = sliding_counts_result(spark, output)
-    latest = F.broadcast(counts.agg(F.max("window_start").alias("_latest")))
-    closed = counts.join(latest).where(F.col("window_end") <= F.col("_latest")).drop("_latest")
-    return ops.rank_windows(closed, n)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        INTERVAL_COUNTS.writer(f"{output}/panes")(batch, batch_id)
+        if batch_id not in stored_batches(spark, f"{output}/panes"):
+            return
+        changed = spark.read.parquet(f"{output}/panes/batch_id={batch_id}").select("interval_start")
+        micros = F.unix_micros("interval_start")
+        first, latest = changed.agg(F.min(micros), F.max(micros)).first()
+        before = [b for b in stored_batches(spark, f"{output}/closed") if b < batch_id]
+        closed = spark.read.parquet(f"{output}/closed/batch_id={before[-1]}").first()["until"] if before else None
+        until = latest if closed is None else max(latest, closed)
+        write_batch(spark.createDataFrame([(until,)], "until long"), batch_id, f"{output}/closed")
+
+        # Windows to rank: those that this batch closes, and closed ones that it changes.
+        since = F.timestamp_micros(F.lit(first if closed is None else min(first, closed))) - F.expr(f"interval {size}")
+        panes = INTERVAL_COUNTS.read(spark, f"{output}/panes", batch_id).where(F.col("interval_start") >= since)
+        touched = ops.pane_windows(changed.distinct(), size, slide).select("window_start", F.lit(True).alias("touched")).distinct()
+        windows = ops.pane_windows(panes, size, slide).where(F.unix_micros("window_end") <= until).join(touched, "window_start", "left")
+        if closed is not None:
+            windows = windows.where((F.unix_micros("window_end") > closed) | F.col("touched"))
+        counts = windows.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+        WINDOW_TOP.writer(f"{output}/rankings")(ops.rank_windows(counts, n), batch_id)
+
+    return start(_search_panes(lines, slide), write, checkpoint, "update", trigger)
+
+
+def window_top_result(spark: SparkSession, output: str, n: int | None = None) -> DataFrame:
+    """The latest ranking of each closed window, or its first ``n`` words."""
+    ranked = WINDOW_TOP.read(spark, f"{output}/rankings")
+    return ranked if n is None else ranked.where(F.col("rank") <= n)
 
 
 def start_hourly_counts(
@@ -191,14 +232,14 @@ def start_hourly_counts(
     once = search_words(lines, "line_id", "arrived_at").dropDuplicates(["line_id"])
     counts = ops.interval_counts(once, "arrived_at", "1 hour")
     counts = counts.withColumnRenamed("interval_start", "window_start")
-    return start(counts, changelog(output), checkpoint, "update", trigger)
+    return start(counts, HOURLY_COUNTS.writer(output), checkpoint, "update", trigger)
 
 
-HOURLY_SCHEMA = "window_start timestamp, word string, count bigint"
+HOURLY_COUNTS = LatestRows("window_start timestamp, word string, count bigint", ("window_start", "word"))
 
 
 def hourly_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    return latest_rows(read_changelog(spark, output, HOURLY_SCHEMA), ["window_start", "word"], ["count"])
+    return HOURLY_COUNTS.read(spark, output)
 
 
 INGEST_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "city", "platform", "version"]
@@ -275,15 +316,14 @@ def start_user_click_state(clicks: DataFrame, output: str, checkpoint: str, trig
     """Per-user clicks, first and last arrival, folded in the state store; emits touched users."""
     parts = split_fields(F.col("line"), " ")
     keyed = clicks.where(F.size(parts) >= 2).select(F.get(parts, 1).alias("user_name"), "arrived_at")
-    return start(ops.user_click_fold(keyed), changelog(output), checkpoint, "update", trigger)
+    return start(ops.user_click_fold(keyed), CLICK_STATE.writer(output), checkpoint, "update", trigger)
 
 
-CLICK_STATE_SCHEMA = "user_name string, clicks bigint, first_at timestamp, last_at timestamp"
+CLICK_STATE = LatestRows("user_name string, clicks bigint, first_at timestamp, last_at timestamp", ("user_name",))
 
 
 def user_click_state_result(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_changelog(spark, output, CLICK_STATE_SCHEMA)
-    return latest_rows(changes, ["user_name"], ["clicks", "first_at", "last_at"])
+    return CLICK_STATE.read(spark, output)
 
 
 def start_ad_hourly_reach(
@@ -307,14 +347,14 @@ def start_ad_hourly_reach(
         F.col("window.start").alias("hour_start"), "ad_id",
         F.hll_sketch_estimate("_sketch").cast("double").alias("reach_estimate"),
     )
-    return start(reach, changelog(output), checkpoint, "update", trigger)
+    return start(reach, AD_REACH.writer(output), checkpoint, "update", trigger)
 
 
-AD_REACH_SCHEMA = "hour_start timestamp, ad_id string, reach_estimate double"
+AD_REACH = LatestRows("hour_start timestamp, ad_id string, reach_estimate double", ("hour_start", "ad_id"))
 
 
 def ad_hourly_reach_result(spark: SparkSession, output: str) -> DataFrame:
-    return latest_rows(read_changelog(spark, output, AD_REACH_SCHEMA), ["hour_start", "ad_id"], ["reach_estimate"])
+    return AD_REACH.read(spark, output)
 
 
 # ---------------------------------------------------------------- generic per-batch steps

@@ -280,3 +280,124 @@ def test_ad_hourly_reach_counts_distinct_users(spark, scratch):
     got = {(int((r.hour_start - T0).total_seconds() // 3600), r.ad_id): r.reach_estimate
            for r in jobs.ad_hourly_reach_result(spark, out).collect()}
     assert got == {(0, "ad1"): 3.0, (1, "ad1"): 1.0}
+
+
+def test_a_late_search_leads_to_a_second_ranking_of_its_windows(spark, scratch):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    out = os.path.join(scratch, "rankings-" + uuid.uuid4().hex[:6])
+
+    def rankings():
+        rows = spark.read.parquet(f"{out}/rankings").where(F.col("window_start") == T0).collect()
+        return sorted((r["batch_id"], r["rank"], r["word"], r["count"]) for r in rows)
+
+    # Made-up searches: the second batch closes the first windows, the third comes late, the fourth changes others.
+    batches = [[_search(1, 5, "a"), _search(2, 6, "b"), _search(3, 7, "b")], [_search(4, 500, "z")], [_search(5, 8, "a"), _search(6, 8, "a")], [_search(7, 900, "z")]]
+    first = [(1, 1, "b", 2), (1, 2, "a", 1)]
+    wanted = [first, first + [(2, 1, "a", 3), (2, 2, "b", 2)], first + [(2, 1, "a", 3), (2, 2, "b", 2)]]
+    for at, rows in enumerate(batches):
+        land.land(rows)
+        jobs.start_window_top(land.stream(), out, land.checkpoint).awaitTermination()
+        if at:
+            assert rankings() == wanted[at - 1]
+    latest = jobs.window_top_result(spark, out).where(F.col("window_start") == T0)
+    assert sorted((r["rank"], r["word"], r["count"]) for r in latest.collect()) == [(1, "a", 3), (2, "b", 2)]
+
+
+def test_latest_rows_are_read_from_the_last_snapshot_and_the_batches_after_it(spark, scratch):
+    from tallyflow.streaming.sinks import LatestRows
+
+    path = os.path.join(scratch, "latest-" + uuid.uuid4().hex[:6])
+    table = LatestRows("word string, count bigint", ("word",), every=5)
+    write = table.writer(path)
+    for batch in range(13):
+        write(spark.createDataFrame([("all", batch), (f"w{batch % 4}", batch)], "word string, count bigint"), batch)
+    want = {"all": 12, "w0": 12, "w1": 9, "w2": 10, "w3": 11}
+    assert {r["word"]: r["count"] for r in table.read(spark, path).collect()} == want
+    read = {f.split("/")[-3 if "_snapshots" in f else -2] + "/" + f.split("/")[-2] for f in table.read(spark, path).inputFiles()}
+    assert read == {"_snapshots/9", "batch_id=10/batch_id=10", "batch_id=11/batch_id=11", "batch_id=12/batch_id=12"}
+    # A snapshot that was not finished does not count, and a batch that runs again replaces its rows.
+    os.remove(f"{path}/_snapshots/9/_SUCCESS")
+    assert {r["word"]: r["count"] for r in table.read(spark, path).collect()} == want
+    write(spark.createDataFrame([("all", 13)], "word string, count bigint"), 12)
+    assert {r["word"]: r["count"] for r in table.read(spark, path).collect()} == {**want, "all": 13, "w0": 8}
+
+
+def test_a_hot_key_sends_one_state_for_each_task(spark, scratch):
+    from tallyflow.streaming import operators
+
+    seen = []
+
+    class Spy:
+        """Stands in for the grouped rows: keeps what each task sends."""
+
+        def __init__(self, df):
+            self.df, self.sparkSession, self.schema = df, df.sparkSession, df.schema
+
+        def mapInPandas(self, function, schema):
+            seen.append(self.df.mapInPandas(function, schema))
+            return seen[0]
+
+    rows = [("hot" if i % 3 else f"u{i}", T0 + datetime.timedelta(seconds=i)) for i in range(900)]
+    clicks = spark.createDataFrame(rows, "user_name string, arrived_at timestamp").repartition(4)
+    operators.user_click_fold(Spy(clicks))
+    sent = seen[0].where("user_name = 'hot'").collect()
+    assert len(sent) == 4 and sum(r["clicks"] for r in sent) == 600
+
+
+def test_archived_files_are_neither_lost_nor_read_again(spark, scratch):
+    from tallyflow.streaming.sources import file_stream
+
+    folder = os.path.join(scratch, "inbox-" + uuid.uuid4().hex[:6])
+    os.makedirs(folder)
+    out, archive = folder + "-out", folder + "-archive"
+    for number in range(6):
+        with open(os.path.join(folder, f"{number}.txt"), "w") as f:
+            f.write(f"line {number}")
+        stream = file_stream(spark, folder, max_files_per_trigger=1, archive=archive)
+        jobs.start_file_lines(stream, out, folder + "-checkpoint").awaitTermination()
+    archived = [name for _, _, names in os.walk(archive) for name in names if name.endswith(".txt")]
+    assert len(archived) >= 3 and len(archived) + len([n for n in os.listdir(folder) if n.endswith(".txt")]) == 6
+    assert sorted(r["line"] for r in jobs.file_lines_result(spark, out).collect()) == [f"line {i}" for i in range(6)]
+
+
+def test_readers_of_the_database_see_a_batch_whole_or_not_at_all(spark, scratch):
+    url = derby_url(os.path.join(scratch, "derby-" + uuid.uuid4().hex[:6]))
+    write = jdbc_snapshots(url, "TOTALS")
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "word string, count bigint"), 0)
+    # A made-up rule of the database that the second row of the next batch breaks, after the old rows were deleted.
+    connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().executeUpdate('ALTER TABLE TOTALS ADD CHECK ("count" < 9)')
+    connection.close()
+    try:
+        write(spark.createDataFrame([("a", 2), ("b", 9)], "word string, count bigint"), 0)
+    except Exception as error:
+        assert "check" in str(error).lower()
+    else:
+        raise AssertionError("the batch should have failed")
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, "TOTALS").collect()) == [(0, "a", 1), (0, "b", 1)]
+
+
+def test_batch_transform_stores_the_result_of_every_batch(spark, scratch):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    land.land([_search(1, 1, "a"), _search(2, 2, "b"), _search(3, 3, "b")])
+    land.land([_search(4, 4, "c")])
+    out = os.path.join(scratch, "transform-" + uuid.uuid4().hex[:6])
+
+    def most_searched(batch):
+        return jobs.search_words(batch).groupBy("word").count().orderBy(F.desc("count")).limit(1)
+
+    jobs.start_batch_transform(land.stream(), most_searched, out, land.checkpoint).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r["batch_id"], r["word"], r["count"]) for r in rows) == [(0, "b", 2), (1, "c", 1)]
+
+
+def test_console_preview_prints_and_keeps_the_first_rows_of_every_batch(spark, scratch, capfd):
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    land.land([_search(i, i, "a") for i in range(5)])
+    land.land([_search(9, 9, "last")])
+    out = os.path.join(scratch, "preview-" + uuid.uuid4().hex[:6])
+    jobs.start_console_preview(land.stream(), land.checkpoint, 3, record_to=out).awaitTermination()
+    printed = capfd.readouterr().out
+    assert printed.count("beijing") == 4 and "batch 0" in printed and "last" in printed.split("batch 1")[1]
+    kept = spark.read.parquet(out).groupBy("batch_id").count()
+    assert {r["batch_id"]: r["count"] for r in kept.collect()} == {0: 3, 1: 1}
