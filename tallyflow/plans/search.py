@@ -14,7 +14,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyflow.functions.keys import composite_key, key_part
 from tallyflow.functions.strings import register_str_len
@@ -23,7 +22,8 @@ from tallyflow.functions.udfs import normalize_term, register_udf
 from tallyflow.operators.filters import allow_list_filter
 from tallyflow.operators.ranking import top_k, top_n_per_group
 from tallyflow.session import path_exists, work_dir
-from tallyflow.sources.logs import invalid, parse_search_lines, search_word, valid
+from tallyflow.sources.dated import NO_DATE, DatedTable
+from tallyflow.sources.logs import SEARCH_FIELDS, invalid, parse_search_lines, search_word, valid
 from tallyflow.sources.tables import read_table
 
 # Default allow-lists of the daily unique-searcher report: which cities, platforms and
@@ -341,54 +341,62 @@ def approx_top_searches(spark: SparkSession, tables_dir: str, share: float = 0.0
 
 # ---------------------------------------------------------------- clean load
 
-LOADED_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("user_name", T.StringType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("platform", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("event_date", T.DateType()),
-    ]
+LOADED_SCHEMA = (
+    "line_id bigint, arrived_at timestamp, event_date date, user_name string, word string, city string, "
+    "platform string, version string"
 )
-LOADED_COLUMNS = ["line_id", "arrived_at", "event_date", "user_name", "word", "city", "platform", "version"]
+QUARANTINE_SCHEMA = "line_id bigint, arrived_at timestamp, line string, reason string"
+#: After so many loads a day's rows are put together again.
+LOADS_PER_DAY = 10
+
+
+def search_table(folder: str) -> DatedTable:
+    """The clean search log in a folder."""
+    return DatedTable(folder, LOADED_SCHEMA, "event_date")
 
 
 def load_search_log(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Merge raw lines into a Parquet table partitioned by ``event_date``, one row per ``line_id``.
 
-    The dates that the lines touch are written anew: their stored rows and the new
-    deliveries together, each ``line_id`` once. Other dates are neither read nor changed.
-    Lines that do not parse go to ``quarantine`` with their reason, also once each. So a
-    rerun with the same or a larger input, or after a failed run, never repeats a line.
-    Spark sizes the writers by the amount of data of each date. Returns the table.
+    The lines are parsed once, into a folder that no reader sees. Those not stored yet are
+    added to the table in one step at the end, so a load that fails leaves the table as it
+    was, and a rerun with the same or a larger input never repeats a line. Of the stored rows,
+    only the ids of the dates that the lines touch are read. Lines that do not parse go to
+    ``quarantine`` with their reason, also once each. Returns the table.
     """
     spark = lines.sparkSession
+    table = search_table(target)
     parsed = parse_search_lines(lines)
-    bad = invalid(parsed).select("line_id", "arrived_at", "line", "reason").dropDuplicates(["line_id", "line"])
-    if path_exists(spark, quarantine):
-        known = spark.read.schema(bad.schema).parquet(quarantine)
-        same = bad["line_id"].eqNullSafe(known["line_id"]) & bad["line"].eqNullSafe(known["line"])
-        bad = bad.join(known, same, "left_anti")
-    bad.write.mode("append").parquet(quarantine)
-
-    good = valid(parsed).select(*LOADED_COLUMNS)
-    if path_exists(spark, target):
-        # One row per calendar day touched: a bounded broadcast that prunes the stored dates.
-        touched = F.broadcast(valid(parsed).select("event_date").distinct())
-        stored = spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
-        good = good.unionByName(stored.join(touched, "event_date", "left_semi"))
-    (
-        good.dropDuplicates(["event_date", "line_id"])
-        .hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(target)
+    good = F.col("reason").isNull()
+    fields = ("line_id", "arrived_at", *SEARCH_FIELDS[1:])
+    load = table.next_load(spark)
+    days = table.write(
+        parsed.select(*fields, "reason", F.when(~good, F.col("line")).alias("line"), F.when(good, F.col("event_date")).alias("event_date"))
+        .dropDuplicates(["event_date", "line_id", "line"]),
+        load,
     )
-    return spark.read.schema(LOADED_SCHEMA).parquet(target).select(*LOADED_COLUMNS)
+    if NO_DATE in days:
+        days.remove(NO_DATE)
+        bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{table.load_path(load)}/event_date={NO_DATE}")
+        if path_exists(spark, quarantine):
+            known = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
+            same = bad["line_id"].eqNullSafe(known["line_id"]) & bad["line"].eqNullSafe(known["line"])
+            bad = bad.join(known, same, "left_anti")
+        bad.write.mode("append").parquet(quarantine)
+
+    stored = table.loads(spark)
+    touched = {day: stored[day] for day in days if day in stored}
+    if touched:
+        parsed = table.read(spark, {day: [load] for day in days})
+        known = table.read(spark, touched).select("event_date", "line_id")
+        new = parsed.join(known, ["event_date", "line_id"], "left_anti").select(*parsed.columns)
+        full = {day: held for day, held in touched.items() if len(held) >= LOADS_PER_DAY}
+        load += 1
+        days = table.write(new.unionByName(table.read(spark, full)), load)
+        stored = {day: held for day, held in stored.items() if day not in full}
+    if days:
+        table.publish(spark, stored | {day: [*stored.get(day, []), load] for day in days}, load)
+    return table.read(spark)
 
 
 def search_log_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ chosen by the caller, not in the session's working directory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,10 +30,12 @@ def create_delimited_table(spark: SparkSession, name: str, columns_ddl: str, loc
 
 
 def load_overwrite(spark: SparkSession, name: str, source: str, sep: str = "\t") -> None:
-    """Replace the contents of table ``name`` with the delimited files at ``source``.
+    """Replace the contents of table ``name`` with the delimited files at ``source``, all at once.
 
-    The source files are read with the table's schema and left in place; missing or
-    unparsable fields become NULL.
+    The rows are written to a new folder, ``_versions/<id>`` in the table's first one, and then
+    the catalog points the table there. A load that fails leaves the old contents, and queries
+    that still read them can finish; old folders stay in place. The source files are read with
+    the table's schema and left in place; missing or unparsable fields become NULL.
     """
     schema = spark.table(name).schema
     rows = (
@@ -43,7 +47,18 @@ def load_overwrite(spark: SparkSession, name: str, source: str, sep: str = "\t")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(source)
     )
-    rows.write.insertInto(name, overwrite=True)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    version = uuid.uuid4().hex
+    location = _sql_text(f"{described.split('/_versions/')[0]}/_versions/{version}")
+    # A second table over the new folder, so that the files are written as the table's own settings say.
+    staged = f"{name}_{version}"
+    spark.sql(f"CREATE TABLE {staged} LIKE {name} LOCATION {location}")
+    try:
+        rows.write.insertInto(staged, overwrite=True)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    finally:
+        spark.sql(f"DROP TABLE {staged}")
+    spark.catalog.refreshTable(name)
 
 
 def save_as_table(df: DataFrame, name: str, location: str) -> DataFrame:

@@ -7,10 +7,11 @@ refusing to overwrite unless told to).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,24 +118,39 @@ def pair_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.format_string("(%s,%s)", F.col(key), F.col(value)).alias("value"))
 
 
-def foreach_rows(df: DataFrame, callback, open_partition=None, close_partition=None) -> None:
+def foreach_rows(
+    df: DataFrame,
+    callback: Callable[[Row, object], str | None],
+    outcomes: str | None = None,
+    open_partition: Callable[[int], object] | None = None,
+    close_partition: Callable[[object], None] | None = None,
+) -> None:
     """Hand every row of ``df`` to ``callback(row, context)`` on the executors, for side effects.
 
+    What the callback returns is written to the new Parquet folder ``outcomes`` (column
+    ``outcome``; None adds no row). Spark commits a task's outcomes when the task is done, so a
+    task that failed and ran again leaves each of them once, on any file system. The callback
+    itself may see the rows of such a task again.
+
     ``open_partition(partition_id)`` (optional) returns a per-task context, for example an
-    open connection or file, and ``close_partition(context)`` releases it; rows stream
-    through one task at a time, never through the driver.
+    open connection, and ``close_partition(context)`` releases it; rows stream through one
+    task at a time, never through the driver.
     """
+    make = Row(*df.columns)
 
-    def per_partition(rows):
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        context = open_partition(pid) if open_partition else None
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = open_partition(TaskContext.get().partitionId()) if open_partition else None
         try:
-            for row in rows:
-                callback(row, context)
+            for batch in batches:
+                found = [callback(make(*values), context) for values in zip(*[column.to_pylist() for column in batch.columns])]
+                yield pa.RecordBatch.from_arrays([pa.array([x for x in found if x is not None], pa.string())], names=["outcome"])
         finally:
             if close_partition:
                 close_partition(context)
 
     ship_library(df.sparkSession)
-    df.foreachPartition(per_partition)
+    done = df.mapInArrow(per_partition, "outcome string").write
+    if outcomes is None:
+        done.format("noop").mode("overwrite").save()
+    else:
+        done.parquet(outcomes)

@@ -133,3 +133,59 @@ def test_stream_command_processes_landed_files(spark, scratch):
          "--checkpoint", out + "_checkpoint", "--once")
     got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in jobs.file_lines_result(spark, out).collect())
     assert got == [("n1.txt", 1, "a b"), ("n1.txt", 2, "c"), ("n2.txt", 1, "d")]
+
+
+def test_a_load_that_fails_leaves_the_table_as_it_was(spark, scratch):
+    import gzip
+
+    import pytest
+
+    from tallyflow.sources.catalog import create_delimited_table, load_overwrite
+
+    src = os.path.join(scratch, "versions_src")
+    os.makedirs(src)
+    create_delimited_table(spark, "versioned", "name STRING, n INT", os.path.join(scratch, "versioned"), sep="|")
+    assert spark.table("versioned").count() == 0
+    with open(os.path.join(src, "a.tsv"), "w") as f:
+        f.write("one\t1\ntwo\t2\n")
+    load_overwrite(spark, "versioned", src)
+    before = spark.table("versioned")
+    # A made-up broken source: a compressed file that ends too early.
+    with open(os.path.join(src, "b.tsv.gz"), "wb") as f:
+        f.write(gzip.compress(b"three\t3\n" * 100_000)[:-400])
+    with pytest.raises(Exception):
+        load_overwrite(spark, "versioned", src)
+    assert sorted(tuple(r) for r in spark.table("versioned").collect()) == [("one", 1), ("two", 2)]
+    load_overwrite(spark, "versioned", os.path.join(src, "a.tsv"))
+    assert before.count() == spark.table("versioned").count() == 2
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("versioned_")] == []
+
+
+RETRIED = """
+import sys
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+from tallyflow.sources.files import foreach_rows
+
+spark = SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false").getOrCreate()
+spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+
+def deliver(row, context):
+    if row.id % 100 == 60 and TaskContext.get().attemptNumber() == 0:
+        raise OSError("the first attempt fails")
+    return f"row {row.id}"
+
+foreach_rows(spark.range(200).repartition(3), deliver, sys.argv[1])
+"""
+
+
+def test_a_task_that_runs_again_leaves_each_outcome_once(spark, scratch):
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch, "retried")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", RETRIED, out], cwd=repo, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "the first attempt fails" in done.stderr
+    assert sorted(r["outcome"] for r in spark.read.parquet(out).collect()) == sorted(f"row {i}" for i in range(200))

@@ -144,3 +144,36 @@ def test_str_len_rule(spark):
     df = spark.createDataFrame([(None,), ("",), (" \t",), (" a ",), ("\U0001F600",), (" ",), (" ",)], "s string")
     got = [r.n for r in df.select(str_len("s").alias("n")).collect()]
     assert got == [0, 0, 0, 3, 2, 1, 0]
+
+
+def test_a_load_that_fails_halfway_changes_nothing(spark, small_dir, scratch, monkeypatch):
+    from tallyflow.sources.dated import DatedTable
+    from tallyflow.sources.tables import read_table
+
+    lines = read_table(spark, small_dir, "search_log_lines")
+    early = lines.where(F.col("arrived_at") < F.lit("2026-03-10").cast("timestamp"))
+    target = scratch + "/broken_search_table"
+    stored = search.load_search_log(early, target, target + "_bad").count()
+
+    def broken(*_):
+        raise OSError("the disk is full")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DatedTable, "publish", broken)
+        with pytest.raises(OSError):
+            search.load_search_log(lines, target, target + "_bad")
+    assert search.search_table(target).read(spark).count() == stored
+    expected = duck(small_dir, search.SEARCH_LOG_LOAD_SQL)
+    assert_same_rows(search.load_search_log(lines, target, target + "_bad"), expected)
+
+
+def test_days_loaded_often_are_put_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "LOADS_PER_DAY", 3)
+    target = scratch + "/often_search_table"
+    # Made-up lines, two of them new in each load.
+    for last in range(2, 12, 2):
+        rows = [(i, None, f"2026-03-0{i % 2 + 1}\tu\tw\tc\tp\t1") for i in range(last)]
+        lines = spark.createDataFrame(rows, "line_id bigint, arrived_at timestamp, line string")
+        table = search.load_search_log(lines, target, target + "_bad")
+        assert sorted(r["line_id"] for r in table.collect()) == list(range(last))
+    assert {len(held) for held in search.search_table(target).loads(spark).values()} == {2}
