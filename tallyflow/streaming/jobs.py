@@ -105,6 +105,33 @@ def topic_values_result(spark: SparkSession, output: str) -> DataFrame:
     return read_changelog(spark, output, TOPIC_VALUES_SCHEMA).drop("batch_id")
 
 
+LATEST_VALUES = LatestRows(
+    "topic string, msg_key string, value string, ts timestamp, kafka_partition int, msg_offset bigint", ("topic", "msg_key")
+)
+
+
+def start_latest_values(records: DataFrame, output: str, checkpoint: str, trigger: str | None = "available_now") -> StreamingQuery:
+    """A table of the latest message of each key of a topic, in whatever order messages arrive.
+
+    The latest is the one with the greatest time, then partition, then offset. Deleted keys
+    (whose latest value is NULL) stay in the state, so that no older message brings them back.
+    Messages without a key are skipped.
+    """
+    message = F.struct(F.col("timestamp").alias("ts"), F.col("partition").cast("int").alias("kafka_partition"), F.col("offset").alias("msg_offset"))
+    latest = (
+        records.where("key IS NOT NULL")
+        .groupBy("topic", F.col("key").cast("string").alias("msg_key"))
+        .agg(F.max(F.struct(message.alias("at"), F.col("value").cast("string").alias("value"))).alias("latest"))
+        .select("topic", "msg_key", "latest.value", "latest.at.*")
+    )
+    return start(latest, LATEST_VALUES.writer(output), checkpoint, "update", trigger)
+
+
+def latest_values_result(spark: SparkSession, output: str) -> DataFrame:
+    """The keys that are not deleted, with their latest value and where it stands in the topic."""
+    return LATEST_VALUES.read(spark, output).where("value IS NOT NULL")
+
+
 def start_topic_interval_counts(
     records: DataFrame, output: str, checkpoint: str, interval: str = "5 seconds", trigger: str | None = "available_now"
 ) -> StreamingQuery:
@@ -326,6 +353,35 @@ def user_click_state_result(spark: SparkSession, output: str) -> DataFrame:
     return CLICK_STATE.read(spark, output)
 
 
+REPEATED_CLICKS = LatestRows("clicked string, user_name string, updated_at timestamp", ("clicked",))
+
+
+def start_repeat_click_watch(
+    clicks: DataFrame, output: str, checkpoint: str, limit: int = 5, trigger: str | None = "available_now"
+) -> StreamingQuery:
+    """Watch for users who click the same ad ``limit`` times on one day; ``repeat_clickers`` lists them.
+
+    Each ``click_id`` counts once. The state of a user, ad and day is the times of its first
+    ``limit`` clicks, so clicks may come in any order and none is too late.
+    """
+    counted = parse_click_lines(clicks).where(F.col("reason").isNull()).dropDuplicates(["click_id"])
+    # Neither dates nor names nor ads hold spaces: they were cut at them.
+    keyed = counted.select(F.concat_ws(" ", "date", "user_name", "ad_id").alias("clicked"), "arrived_at")
+    caught = ops.first_times(keyed, "clicked", "arrived_at", limit).where(F.size("times") >= limit).select(
+        "clicked", F.split("clicked", " ")[1].alias("user_name"), F.element_at("times", limit).alias("updated_at")
+    )
+    return start(caught, REPEATED_CLICKS.writer(output), checkpoint, "update", trigger)
+
+
+def repeat_clickers(spark: SparkSession, output: str, blocklist: DataFrame) -> DataFrame:
+    """New blocklist rows ``(user_name, blocked, updated_at)`` for users caught who are not blocked yet.
+
+    ``updated_at`` is when the click arrived that caught the user first.
+    """
+    caught = REPEATED_CLICKS.read(spark, output).groupBy("user_name").agg(F.min("updated_at").alias("updated_at"))
+    return drop_flagged(caught, blocklist, "user_name", "user_name", "blocked").select("user_name", F.lit(True).alias("blocked"), "updated_at")
+
+
 def start_ad_hourly_reach(
     clicks: DataFrame, output: str, checkpoint: str, lg_k: int = 12, watermark: str | None = None,
     trigger: str | None = "available_now",

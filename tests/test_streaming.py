@@ -401,3 +401,39 @@ def test_console_preview_prints_and_keeps_the_first_rows_of_every_batch(spark, s
     assert printed.count("beijing") == 4 and "batch 0" in printed and "last" in printed.split("batch 1")[1]
     kept = spark.read.parquet(out).groupBy("batch_id").count()
     assert {r["batch_id"]: r["count"] for r in kept.collect()} == {0: 3, 1: 1}
+
+
+def test_a_deleted_key_stays_deleted_until_a_later_message(spark, scratch):
+    land = Landing(spark, scratch, TOPIC_SCHEMA)
+    out = os.path.join(scratch, "latest-values-" + uuid.uuid4().hex[:6])
+
+    def message(key, value, seconds, offset):
+        return (key, value, "t", 0, offset, T0 + datetime.timedelta(seconds=seconds))
+
+    # Made-up messages: a deletion, then an older message of the same key, then a later one.
+    steps = [
+        ([message(b"k", b"one", 1, 0), message(b"", b" two ", 1, 1), message(None, b"x", 9, 2)], {"k": "one", "": " two "}),
+        ([message(b"k", None, 5, 3), message(b"", b"", 1, 4)], {"": ""}),
+        ([message(b"k", b"late", 4, 5)], {"": ""}),
+        ([message(b"k", b"new", 6, 6)], {"k": "new", "": ""}),
+    ]
+    for rows, want in steps:
+        land.land(rows)
+        jobs.start_latest_values(land.stream(), out, land.checkpoint).awaitTermination()
+        assert {r["msg_key"]: r["value"] for r in jobs.latest_values_result(spark, out).collect()} == want
+
+
+def test_users_who_click_an_ad_again_and_again_are_caught(spark, scratch):
+    land = Landing(spark, scratch, CLICK_SCHEMA)
+    out = os.path.join(scratch, "repeats-" + uuid.uuid4().hex[:6])
+
+    def click(i, minute, rest):
+        return (i, T0 + datetime.timedelta(minutes=minute), f"2026-03-01 {rest}")
+
+    # Made-up clicks, the earliest landing last, one of them delivered three times.
+    land.land([click(i, 10 + i, "tom ad1") for i in range(4)] + [click(0, 10, "tom ad1")] * 2 + [click(20 + i, i, "ann ad1") for i in range(5)])
+    land.land([click(9, 1, "tom ad1"), click(10, 90, "tom ad1"), click(11, 2, "bo ad1")] + [click(30 + i, i, "bo ad2") for i in range(4)])
+    jobs.start_repeat_click_watch(land.stream(), out, land.checkpoint).awaitTermination()
+    blocklist = spark.createDataFrame([("ann", True), ("tom", False)], "user_name string, blocked boolean")
+    found = [tuple(r) for r in jobs.repeat_clickers(spark, out, blocklist).collect()]
+    assert found == [("tom", True, T0 + datetime.timedelta(minutes=13))]
