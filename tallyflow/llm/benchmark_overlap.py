@@ -94,9 +94,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that overlap no benchmark item, with all their columns; rows with a null id too."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(found.distinct(), same, "left_anti")
+    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    return docs.join(found, same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

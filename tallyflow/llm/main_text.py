@@ -1,9 +1,10 @@
 """The main text of web pages, found by comparing the pages of each site.
 
-The element trees of a site's pages are merged into one style tree. An element is repeated if
-it holds the same text on most pages, however many pages the site has. Repeated branches are
-left out of each page, and so are branches whose element or class says that they are no main
-text. Within a marked article, only what is the same on nearly every page is left out.
+The element trees of a site's pages are merged into one style tree. An element's importance is
+the entropy of its texts plus that of its layouts over the site's pages, in bits: what looks
+and reads the same everywhere has almost none. Unimportant branches are left out of each
+page, and so are branches whose element or class says that they are no main text. Within a
+marked article, only what is the same on nearly every page is left out.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyflow.session import ship_library
 from tallyflow.sources.tables import read_table
 
-#: An element must be on so many pages of a site before it can count as repeated.
-LEAST_PAGES = 8
-#: The share of an element's pages with its commonest text from which it is repeated, outside and inside of articles.
-REPEATED = 0.85
-REPEATED_IN_ARTICLE = 0.99
-SALTS = 32
+#: Branches of less importance are left out: in bits, so that the size of a site does not matter.
+IMPORTANT = 0.7
+IMPORTANT_IN_ARTICLE = 0.2
+#: A site with more pages is dealt over several tasks, each with about so many.
+PART_PAGES = 20_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -157,40 +158,52 @@ def main_text(page: str, repeated: frozenset[int] = frozenset()) -> str:
 
 
 def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's elements with a hash of the text in them, and whether any of it is in an article."""
+    """Each page's elements with a hash of their text and one of their layout, and whether an article's text is in them."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             sites, rows = part.column("site").to_pylist(), []
             for site, page in zip(sites, part.column("html").to_pylist()):
                 texts: dict[int, int] = {}
+                layouts: dict[int, int] = {}
+                before: tuple[int, ...] = ()
                 articles: set[int] = set()
                 for path, inside, text in pieces(page or ""):
                     if text != " ":
                         raw = text.encode()
                         for element in path:
                             texts[element] = crc32(raw, texts.get(element, 0))
+                        if path != before:
+                            for element, child in zip(path, path[1:]):
+                                layouts[element] = crc32(child.to_bytes(4, "little"), layouts.get(element, 0))
+                            before = path
                         if inside:
                             articles.update(path)
-                rows += [(site, element, text, element in articles) for element, text in texts.items()]
+                for element, text in texts.items():
+                    rows.append((site, element, text, True, element in articles))
+                    rows.append((site, element, layouts.get(element, 0), False, element in articles))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2)),
-                 pa.array([r[3] for r in rows], pa.bool_())],
-                names=["site", "element", "text", "article"],
+                 *(pa.array([r[i] for r in rows], pa.bool_()) for i in (3, 4))],
+                names=["site", "element", "form", "is_text", "article"],
             )
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """``(site, element, pages, repeated, article)`` of every element of the sites' merged trees.
+    """``(site, element, pages, importance, article)`` of every element of the sites' merged trees.
 
-    ``repeated`` is the share of the element's pages with its commonest text, ``article``
-    whether it holds text of an article. Pages are counted by text before anything is
-    gathered, so that one site with a large share of all pages is no burden.
+    ``article`` tells whether the element holds text of an article. The entropy of texts is
+    taken with one more page, of another text: so a few pages alone prove little. Pages are
+    counted by text and layout before anything is gathered, so that one site with a large
+    share of all pages is no burden.
     """
-    found = pages.mapInArrow(_elements, "site string, element long, text long, article boolean")
-    counts = found.groupBy("site", "element", "text").agg(F.count("*").alias("n"), F.max("article").alias("article"))
-    return counts.groupBy("site", "element").agg(
-        F.sum("n").alias("pages"), (F.max("n") / F.sum("n")).alias("repeated"), F.max("article").alias("article")
+    found = pages.mapInArrow(_elements, "site string, element long, form long, is_text boolean, article boolean")
+    counts = found.groupBy("site", "element", "is_text", "form").agg(F.count("*").alias("n"), F.max("article").alias("article"))
+    size = F.sum("n") + F.max("is_text").cast("int")
+    bits = F.log2(size) - F.sum(F.col("n") * F.log2("n")) / size
+    kinds = counts.groupBy("site", "element", "is_text").agg(F.sum("n").alias("pages"), bits.alias("bits"), F.max("article").alias("article"))
+    return kinds.groupBy("site", "element").agg(
+        F.max("pages").alias("pages"), F.sum("bits").alias("importance"), F.max("article").alias("article")
     )
 
 
@@ -202,32 +215,35 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     existing column named ``text_col`` is replaced; all others are kept.
     """
     ship_library(pages.sparkSession)
-    pages = pages.drop(text_col).withColumn(
-        "_site", F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://([^/:?#]+)", 1)), F.lit(""))
-    )
-    tree = style_tree(pages.select(F.col("_site").alias("site"), F.col(html_col).alias("html")))
-    least = F.when(F.col("article"), REPEATED_IN_ARTICLE).otherwise(REPEATED)
-    repeated = tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("repeated") >= least))
+    pages = pages.drop(text_col)
+    site = F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://([^/:?#]+)", 1)), F.lit(""))
+    tree = style_tree(pages.select(site.alias("site"), F.col(html_col).alias("html")))
+    least = F.when(F.col("article"), IMPORTANT_IN_ARTICLE).otherwise(IMPORTANT)
     # Only elements that many pages share are listed, so a site's list stays small however large the site is.
-    repeated = repeated.groupBy("site").agg(F.collect_list("element").alias("_repeated"))
-    # The pages of one site are dealt over many tasks, each with a copy of the site's list.
-    repeated = repeated.select(F.col("site").alias("_site"), "_repeated", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    salted = pages.withColumn("_salt", F.pmod(F.xxhash64(url_col, F.length(html_col)), F.lit(SALTS)).cast("int"))
-    joined = salted.join(repeated, ["_site", "_salt"], "left").drop("_site", "_salt")
+    repeated = tree.where(F.col("importance") < least).groupBy("site").agg(F.collect_list("element").alias("repeated"))
+    # The pages of a large site are dealt over many tasks, each with a copy of the site's list. There are fewer
+    # such sites than one for each PART_PAGES pages, so their table can be sent everywhere.
+    large = pages.groupBy(site.alias("site")).count().where(F.col("count") > PART_PAGES)
+    large = F.broadcast(large.select("site", F.ceil(F.col("count") / PART_PAGES).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    repeated = repeated.join(large, "site", "left").select("site", "repeated", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    dealt = pages.select(F.struct("*").alias("page"), site.alias("site"), F.xxhash64(url_col, F.length(html_col)).alias("dealt"))
+    dealt = dealt.join(large, "site", "left").select("page", "site", F.pmod("dealt", parts).cast("int").alias("part"))
+    joined = dealt.join(repeated, ["site", "part"], "left").select("page", "repeated")
+    schema = StructType([*pages.schema, StructField(text_col, StringType())])
+    names = pages.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists = part.column("_repeated")
+                kept = dict(zip(names, part.column("page").flatten()))
+                lists = part.column("repeated")
                 texts = [
-                    main_text(page or "", frozenset(lists[i].as_py() or ()))
-                    for i, page in enumerate(part.column(html_col).to_pylist())
+                    main_text(page or "", frozenset(lists[i].as_py() or ())) for i, page in enumerate(kept[html_col].to_pylist())
                 ]
-                kept = part.drop_columns(["_repeated"])
-                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, text_col])
+                yield pa.RecordBatch.from_arrays([*kept.values(), pa.array(texts, pa.string())], names=schema.names)
 
-    schema = joined.drop("_repeated").withColumn(text_col, F.lit("")).schema
     return joined.mapInArrow(run, schema)
 
 

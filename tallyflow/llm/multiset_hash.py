@@ -3,8 +3,8 @@
 A fingerprint is the sum of one wide vector per paragraph, each number modulo a power of
 two. The order of paragraphs does not matter, and adding or subtracting a paragraph's
 vector inserts or deletes it without reading the rest. The first numbers tell multisets
-apart. The others are many small counters, to which each sentence of a paragraph adds random
-bits, so that the angle between two fingerprints tells how many sentences they share.
+apart. The others are many small counters, to which each short run of words adds random
+bits, so that the angle between two fingerprints tells how many runs they share.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 EXACT = 4
 COUNTERS = 16
+#: Where a run of words ends: at line ends and punctuation of any script, and before words that begin with some letters.
+#: So texts are cut alike wherever they are alike, and a run has three or four words.
+RUN_ENDS = r"[\r\n.!?,;:\u0964\u061F\u3001\u3002\uFF01\uFF0C\uFF1A\uFF1B\uFF1F]+\s*|\s+(?=[aeiouAEIOU])|(?<=[\u7684\u4E86\u662F\u306E\u306F\u3092\u306B])"
 _EXACT_MASK = (1 << 62) - 1
 _SHIFTS = (0, 11, 22, 33, 44)
 _COUNTER = (1 << 10) - 1
@@ -37,17 +40,17 @@ def _sums(hashes: Column, numbers: int, bits: int, mask: int) -> list[Column]:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as an array of longs: exact sums, counters, and the number of sentences.
+    """The fingerprint of a text as an array of longs: exact sums, counters, and the number of runs.
 
-    Paragraphs end at line breaks, sentences also at ``.``, ``!`` and ``?``; empty ones are
-    left out. Null and empty texts have a fingerprint of zeros.
+    Paragraphs end at line breaks, runs as ``RUN_ENDS`` says; empty ones are left out. Null and
+    empty texts have a fingerprint of zeros.
     """
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.array_remove(F.split(text, r"[\r\n]+"), "")
-    sentences = F.transform(F.array_remove(F.split(text, r"[.!?\r\n]+\s*"), ""), lambda s: F.xxhash64(s))
+    runs = F.transform(F.array_remove(F.split(text, RUN_ENDS), ""), lambda run: F.xxhash64(run))
     return F.concat(
         _once(paragraphs, lambda p: F.array(*_sums(p, EXACT, _EXACT_MASK, _EXACT_MASK))),
-        _once(sentences, lambda s: F.array(*_sums(s, COUNTERS, _ONES, _COUNTERS_MASK), F.size(s).cast("long"))),
+        _once(runs, lambda s: F.array(*_sums(s, COUNTERS, _ONES, _COUNTERS_MASK), F.size(s).cast("long"))),
     )
 
 
@@ -75,7 +78,7 @@ def deleted(a: Column, b: Column) -> Column:
 
 
 def _centred(fingerprint: Column) -> Column:
-    """How far each counter is from half the number of sentences, which unrelated sentences give on average."""
+    """How far each counter is from half the number of runs, which unrelated runs give on average."""
     half = F.floor(F.element_at(fingerprint, -1) / 2) - _COUNTER // 2
     packed = F.slice(fingerprint, EXACT + 1, COUNTERS)
     fields = F.transform(packed, lambda x: F.array(*[F.shiftright(x, s) for s in _SHIFTS]))
@@ -89,7 +92,7 @@ def _dot(x: Column, y: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Cosine of the angle between two fingerprints' counters, from 0 to 1; 1 if they are equal.
 
-    About the share of common sentences, with a standard error of 0.11 for unrelated texts.
+    About the share of common runs of words, with a standard error of 0.11 for unrelated texts.
     """
     def cosine(xy: Column) -> Column:
         size = F.sqrt(_dot(xy[0], xy[0]) * _dot(xy[1], xy[1]))

@@ -454,7 +454,8 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     near duplicate, or only ones with null ids, of which one stays. All columns are kept.
     """
     classes = _matched(docs, id_col, text_col, SIMILARITY, RECALL, WORDS, TASK_BUCKET)
-    drop = classes.where(~F.col("first")).select(F.col("id").alias("_id"), F.col("text_hash").alias("_other")).distinct()
-    docs = docs.withColumn("_hash", F.xxhash64(F.lower(text_col)))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_other"))
-    return docs.join(drop, same, "left_anti").dropDuplicates([id_col, "_hash"]).drop("_hash")
+    drop = classes.where(~F.col("first")).select("id", "text_hash").distinct()
+    text_hash = F.xxhash64(F.lower(docs[text_col]))
+    kept = docs.join(drop, docs[id_col].eqNullSafe(drop["id"]) & (text_hash == drop["text_hash"]), "left_anti")
+    rows = kept.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.lower(text_col)).alias("text_hash"))
+    return rows.dropDuplicates(["id", "text_hash"]).select("row.*")

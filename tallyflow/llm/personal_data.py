@@ -104,7 +104,7 @@ def _rewritten(m: re.Match) -> str:
 
 
 def disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only show in the rewritten text, as spans of the original, apart from the plain ones."""
+    """Identifiers that only show in the rewritten text, as spans of the original, unless a plain one covers them."""
     if not _HINT.search(text):
         return []
     pieces: list[str] = []
@@ -142,8 +142,9 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
         if not i or changed[i - 1] < start:
             continue
         span = source(start, False), source(end - 1, True)
-        at = bisect_right(taken[kind], (span[1], -1))
-        if not at or taken[kind][at - 1][1] <= span[0]:
+        # The last plain one that begins no later is the only one that can cover it.
+        at = bisect_right(taken[kind], (span[0], len(text)))
+        if not at or taken[kind][at - 1][1] < span[1]:
             found.append((kind, *span))
     return found
 
@@ -179,25 +180,34 @@ def find_personal_data(df: DataFrame, text_col: str = "text", spans_col: str = "
     return df.mapInArrow(run, StructType([*df.schema, StructField(spans_col, ArrayType(_SPAN))]))
 
 
+def mask(text: str) -> str:
+    """The text with each piece of personal data replaced by its kind, as ``<email>``."""
+    plain = identifiers(text)
+    spans = sorted((start, end, kind) for kind, start, end in plain + disguised(text, plain))
+    parts, read = [], 0
+    for start, end, kind in spans:
+        if start >= read:
+            parts += [text[read:start], f"<{KINDS[kind]}>"]
+        read = max(read, end)
+    return "".join([*parts, text[read:]])
+
+
 def masked(df: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows with each piece of personal data in the text replaced by its kind, as ``<email>``.
 
-    Spans that overlap are replaced as one, by the kind of the first. Null texts stay null.
+    Spans that overlap are replaced as one, by the kind of the first. Null texts stay null, and
+    all other columns stay as they are.
     """
-    found = find_personal_data(df, text_col, "_spans")
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("read"))
-
-    def replace(done, span):
-        kept = F.substring(F.col(text_col), done["read"] + 1, span["start"] - done["read"])
-        added = F.struct(
-            F.concat(done["text"], kept, F.lit("<"), span["kind"], F.lit(">")).alias("text"), span["end"].alias("read")
-        )
-        longer = F.struct(done["text"].alias("text"), F.greatest(done["read"], span["end"]).alias("read"))
-        return F.when(span["start"] >= done["read"], added).otherwise(longer)
-
-    text = F.aggregate(ordered, start, replace, lambda done: F.concat(done["text"], F.substring(F.col(text_col), done["read"] + 1, F.length(text_col))))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, text).otherwise(F.col(text_col))).drop("_spans")
+    ship_library(df.sparkSession)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = pa.array([None if x is None else mask(x) for x in part.column(text_col).to_pylist()], pa.string())
+                yield part.set_column(part.schema.get_field_index(text_col), text_col, texts)
+
+    return df.mapInArrow(run, df.schema)
 
 
 def _written(spans) -> F.Column:

@@ -170,4 +170,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
     """The documents whose score reaches the threshold, with all their columns."""
-    return score(docs, model, text_col, "_score").where(F.col("_score") >= ACCEPTED).drop("_score")
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                yield part.filter(pa.array(shared.value.scores(features(part.column(text_col))) >= ACCEPTED))
+
+    return docs.mapInArrow(run, docs.schema)

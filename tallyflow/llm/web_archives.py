@@ -23,12 +23,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.session import ship_library
+from tallyflow.session import durable, ship_library
 
 PACKAGE_BYTES = 8 << 20
 RANGE_BYTES = 1 << 20
+TASK_BYTES = 32 << 20
 LEAST_REVISIT = 100
 
+_WARC = re.compile(r"\.warc(\.gz)?$")
 _END, _END64, _LOCATOR64, _ENTRY, _LOCAL = b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2", b"PK\3\4"
 
 
@@ -36,7 +38,8 @@ def stored_members(file) -> dict[str, tuple[int, int]]:
     """Where the data of each stored member of a ZIP file begins, and its length.
 
     ``file`` can seek and read. Sizes and places beyond 4 GB come from the ZIP64 records.
-    Compressed members are left out, as parts of them cannot be read on their own.
+    Compressed members are left out, as parts of them cannot be read on their own; a compressed
+    WARC file is an error.
     """
     size = file.seek(0, 2)
     tail_at = max(0, size - 65_557)
@@ -71,6 +74,8 @@ def stored_members(file) -> dict[str, tuple[int, int]]:
                 place = next(wide) if place == 0xFFFFFFFF else place
             extra = extra[4 + n :]
         at += 46 + n_name + n_extra + n_comment
+        if method and _WARC.search(name):
+            raise ValueError(f"{name} is compressed in its package; it must be stored to be read in place")
         if method == 0:
             file.seek(place)
             head = file.read(30)
@@ -123,7 +128,7 @@ def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             with _open(path) as file:
                 members = stored_members(file)
-                cuts = {name: {0, size} for name, (_, size) in members.items() if re.search(r"\.warc(\.gz)?$", name)}
+                cuts = {name: {0, size} for name, (_, size) in members.items() if _WARC.search(name)}
                 for name, (start, size) in members.items():
                     if name.endswith(".cdxj"):
                         file.seek(start)
@@ -165,12 +170,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     (``sha256:`` and hexadecimal digits), ``payload_bytes`` and ``payload``. A revisit has no
     payload of its own; its digest and size are those of the record it refers to. The folder
     can be in any store that pyarrow opens (shared folders, HDFS, S3 and others). A payload
-    that does not match its digest, or a broken package, fails the job.
+    that does not match its digest, a broken package, or a WARC file that is compressed in its
+    package fails the job.
     """
     ship_library(spark)
     packages = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
-    ranges = packages.mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(
+    ranges = durable(packages.mapInArrow(_ranges, "path string, start long, length long"))
+    # The ranges are small, whatever they stand for: only a number of partitions by their bytes spreads the reading.
+    total = ranges.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(total // TASK_BYTES + 1, min(ranges.count(), spark.sparkContext.defaultParallelism), 1)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         _read, "record_id string, record_type string, uri string, refers_to string, payload_digest string, "
         "payload_bytes long, payload binary",
     )

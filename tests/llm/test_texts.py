@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import os
 import random
 import re
+import time
 import zipfile
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.llm import main_text, multiset_hash, personal_data, quality, toxicity, web_archives
+from tallyflow.llm import benchmark_overlap, main_text, multiset_hash, near_duplicates, personal_data, quality, toxicity, web_archives
 from tallyflow.llm.labelled import held_out
 
 
@@ -151,3 +155,105 @@ def test_zip64_directories_are_read():
     for whole in (data, wide):
         members = web_archives.stored_members(io.BytesIO(whole))
         assert {name: whole[a : a + n] for name, (a, n) in members.items()} == {"archive/a.warc": b"first", "other": b"second"}
+
+
+def _brute_likeness(a: str, b: str) -> float:
+    """Cosine of two texts' counts of runs of words."""
+    first, second = (Counter(x for x in re.split(multiset_hash.RUN_ENDS, text) if x) for text in (a, b))
+    size = (sum(n * n for n in first.values()) * sum(n * n for n in second.values())) ** 0.5
+    return sum(n * second[x] for x, n in first.items()) / size
+
+
+def test_likeness_of_texts_without_sentence_marks(spark):
+    rng = random.Random(12)
+
+    def words(n: int, letters: str = "aeioubcdlmnrst") -> list[str]:
+        return ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n)]
+
+    chinese = "".join(rng.choices([*map(chr, range(0x4E00, 0x4F00)), *"的了是，。" * 9], k=1200))
+    texts = [" ".join(words(600)), ", ".join(words(300)), "\n".join(words(300)), chinese]
+    others = [" ".join(words(600)), ", ".join(words(300)), "\n".join(words(300)), chinese[::-1]]
+    rows = [(a, a[: len(a) // 2] + b[: len(b) // 2], b) for a, b in zip(texts, others)]
+    found = spark.createDataFrame(rows, "own string, edited string, other string")
+    for row in found.select("*", *[
+        multiset_hash.likeness(multiset_hash.fingerprint(F.col("own")), multiset_hash.fingerprint(F.col(x))).alias(f"near_{x}") for x in ("edited", "other")
+    ]).collect():
+        assert 0.25 < row["near_edited"] < 0.8
+        for other in ("edited", "other"):
+            assert abs(row[f"near_{other}"] - _brute_likeness(row["own"], row[other])) < 0.3
+
+
+def test_addresses_disguised_in_part_are_masked_whole(spark):
+    # The first "o" is a Cyrillic letter.
+    assert personal_data.mask("to jоhn@example.com now") == "to <email> now"
+    plain = "mail a.b@example.com or +1 (555) 010-9999, 10.0.0.1"
+    assert personal_data.mask(plain) == "mail <email> or <phone>, <ip>"
+    docs = spark.createDataFrame([("a@b.com", "x", "y"), (None, "x", None)], "text string, _spans string, _id string")
+    assert {tuple(r) for r in personal_data.masked(docs).collect()} == {("<email>", "x", "y"), (None, "x", None)}
+
+
+def test_masking_takes_time_in_proportion_to_the_text():
+    def seconds(addresses: int) -> float:
+        text = "write to someone@example.com today " * addresses
+        start = time.perf_counter()
+        assert personal_data.mask(text).count("<email>") == addresses
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert min(seconds(64_000) for _ in range(3)) < 6 * min(seconds(16_000) for _ in range(3)) + 0.1
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    row = ("the same words again and again for a text that is long enough", 1, "a", "b", "c", "d")
+    docs = spark.createDataFrame([row], "text string, doc_id long, _id string, _hash string, _score string, id string")
+    benchmark = spark.createDataFrame([(1, "nothing of that stands in this other item at all")], "item_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    stages = (near_duplicates.one_of_each(docs), benchmark_overlap.without_benchmark(docs, benchmark), quality.accepted(docs, quality.quality_model(docs, labels)))
+    for kept in stages:
+        assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [row]
+
+
+def test_packages_are_read_by_several_tasks_and_compressed_ones_reported(spark, scratch):
+    folder = os.path.join(scratch, "many-packages")
+    rng = random.Random(3)
+    pages = spark.createDataFrame([(i, "u", "".join(rng.choices("abcdefgh", k=3000))) for i in range(400)], "page_id long, url string, html string")
+    web_archives.write_archives(pages, folder, package_bytes=20_000)
+    read = web_archives.read_archives(spark, folder)
+    assert read.count() == 400 and read.select(F.spark_partition_id()).distinct().count() > 1
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as package:
+        package.writestr("archive/data.warc", "x" * 1000)
+    with pytest.raises(ValueError, match="data.warc is compressed"):
+        web_archives.stored_members(out)
+
+
+@pytest.mark.parametrize("size", [6, 60, 600])
+def test_menus_and_footers_without_telling_names_go_on_sites_of_any_size(spark, size):
+    page = ("<body><div class='a1'><div>Home</div><div>Products</div></div><div class='b2'><h1>Title %d</h1><p>Body text %d</p></div>"
+            "<div class='c3'><p>Made by somebody</p></div></body>")
+    rows = [(i, f"http://plain.example/{i}", page % (i, i), "x") for i in range(size)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, site string")
+    got = main_text.extract_main_text(pages)
+    assert got.columns == ["page_id", "url", "html", "site", "text"]
+    assert {r["page_id"]: r["text"] for r in got.collect()} == {i: f"Title {i} Body text {i}" for i in range(size)}
+
+
+def test_importance_is_the_entropy_of_texts_and_layouts(spark):
+    rng = random.Random(2)
+    texts = [rng.choice("aaab") for _ in range(50)]
+    layouts = [rng.choice(["<p>%s</p>", "<ul><li>%s</ul>"]) for _ in range(50)]
+    pages = spark.createDataFrame([("s", "<div>" + layout % text + "</div>") for text, layout in zip(texts, layouts)], "site string, html string")
+
+    def bits(values: list) -> float:
+        return -sum(n / len(values) * math.log2(n / len(values)) for n in Counter(values).values())
+
+    tree = {round(r["importance"], 9) for r in main_text.style_tree(pages).where("pages = 50").collect()}
+    assert tree == {round(bits([*texts, "another"]) + bits(layouts), 9)}
+
+
+def test_large_sites_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "PART_PAGES", 10)
+    rows = [(i, f"http://one.example/{i}", PAGE % (i, i)) for i in range(95)] + [(200, "http://two.example", "<p>x</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert got == {i: f"A & B {i} Onetwo three four {i} five six" for i in range(95)} | {200: "x"}
