@@ -110,7 +110,35 @@ def test_benchmark_passages_are_found_with_two_words_of_thirteen_replaced(spark)
     docs = spark.createDataFrame([(i, " ".join(x), "x") for i, x in enumerate(texts)] + [(None, None, "x"), (None, " ".join(items[1]), "x")], SCHEMA)
     found = benchmark_overlap.benchmark_overlaps(docs, benchmark)
     got = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["first_word"]) for r in found.collect()}
-    assert got == {(0, 0): (30, 40), (1, 0): (26, 3), (3, 1): (13, 0), (4, 2): (9, 0), (7, 0): (15, 0), (None, 1): (13, 0)}
+    assert got == {(0, 0): (30, 40), (1, 0): (26, 3), (3, 1): (13, 0), (4, 2): (9, 0), (5, 3): (5, 0), (7, 0): (15, 0), (None, 1): (13, 0)}
     kept = benchmark_overlap.without_benchmark(docs, benchmark)
-    assert {r["doc_id"] for r in kept.collect()} == {2, 5, 6, None}
+    assert {r["doc_id"] for r in kept.collect()} == {2, 6, None}
     assert kept.where(F.col("doc_id").isNull()).count() == 1
+
+
+def test_overlaps_equal_comparisons_at_every_place(spark):
+    rng = random.Random(21)
+    items = [_prose(rng, n) for n in (5, 7, 8, 8, 9, 9, 10, 13, 20, 4)]
+    texts = []
+    for item in items:
+        for _ in range(12):
+            copy = list(item)
+            for at in rng.sample(range(len(item)), rng.randint(0, 2)):
+                copy[at] = f"other{rng.random()}"[:9]
+            texts.append([*_prose(rng, rng.randint(0, 9)), *copy, *_prose(rng, rng.randint(0, 9))])
+
+    def overlaps(text: list[str], item: list[str]) -> bool:
+        window = min(13, len(item))
+        least = window - (window * 2 // 13 if len(item) >= 8 else 0)
+        for start in range(-len(item), len(text)):
+            agree = [0 <= start + k < len(text) and text[start + k] == word for k, word in enumerate(item)]
+            inside = [0 <= start + k < len(text) for k in range(len(item))]
+            if any(sum(agree[k : k + window]) >= least and all(inside[k : k + window]) for k in range(len(item) - window + 1)):
+                return len(item) >= 5
+        return False
+
+    clean = [[word.replace(".", "") for word in text] for text in texts]
+    docs = spark.createDataFrame([(i, " ".join(text), "x") for i, text in enumerate(clean)], SCHEMA)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_overlap.benchmark_overlaps(docs, benchmark).collect()}
+    assert got == {(i, k) for i, text in enumerate(clean) for k, item in enumerate(items) if overlaps(text, item)}
