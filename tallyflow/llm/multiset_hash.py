@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 EXACT = 4
 COUNTERS = 16
-#: Where a run of words ends: at line ends and punctuation of any script, and before words that begin with some letters.
-#: So texts are cut alike wherever they are alike, and a run has three or four words.
-RUN_ENDS = r"[\r\n.!?,;:\u0964\u061F\u3001\u3002\uFF01\uFF0C\uFF1A\uFF1B\uFF1F]+\s*|\s+(?=[aeiouAEIOU])|(?<=[\u7684\u4E86\u662F\u306E\u306F\u3092\u306B])"
+#: Where a run of words ends: before words that begin with some letters, and at line ends and punctuation, full-width
+#: marks too. So texts are cut alike wherever they are alike, and a run has three or four words.
+RUN_ENDS = r" (?=[aeiouAEIOU])|[\r\n.!?,;:\u3001-\u3002\uFF01-\uFF1F]+"
 _EXACT_MASK = (1 << 62) - 1
 _SHIFTS = (0, 11, 22, 33, 44)
 _COUNTER = (1 << 10) - 1
@@ -31,12 +31,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sums(hashes: Column, numbers: int, bits: int, mask: int) -> list[Column]:
-    """Sums over all hashes, without carries between the fields of ``mask``, of other random ``bits`` for each number."""
+def _paragraph_sums(paragraphs: Column) -> list[Column]:
+    """Sums over all paragraphs of other random bits for each number."""
     def add(i: int) -> Callable[[Column, Column], Column]:
-        return lambda total, h: (total + F.xxhash64(F.lit(i), h).bitwiseAND(F.lit(bits))).bitwiseAND(F.lit(mask))
+        return lambda total, text: (total + F.xxhash64(F.lit(i), text).bitwiseAND(F.lit(_EXACT_MASK))).bitwiseAND(F.lit(_EXACT_MASK))
 
-    return [F.aggregate(hashes, F.lit(0).cast("long"), add(i)) for i in range(numbers)]
+    return [F.aggregate(paragraphs, F.lit(0).cast("long"), add(i)) for i in range(EXACT)]
+
+
+def _run_sums(hashes: Column) -> Column:
+    """Sums over all runs of one random bit for each counter, without carries between counters.
+
+    A hash has bits for eleven numbers: those at the counters' places after so many shifts.
+    """
+    def add(shift: int) -> Callable[[Column, Column], Column]:
+        return lambda total, h: (total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(_ONES))).bitwiseAND(F.lit(_COUNTERS_MASK))
+
+    def sums(both: Column) -> Column:
+        return F.array(*[F.aggregate(both[i // 11], F.lit(0).cast("long"), add(i % 11)) for i in range(COUNTERS)])
+
+    return _once(F.array(hashes, F.transform(hashes, lambda h: F.xxhash64(h))), sums)
 
 
 def fingerprint(text: Column) -> Column:
@@ -49,8 +63,8 @@ def fingerprint(text: Column) -> Column:
     paragraphs = F.array_remove(F.split(text, r"[\r\n]+"), "")
     runs = F.transform(F.array_remove(F.split(text, RUN_ENDS), ""), lambda run: F.xxhash64(run))
     return F.concat(
-        _once(paragraphs, lambda p: F.array(*_sums(p, EXACT, _EXACT_MASK, _EXACT_MASK))),
-        _once(runs, lambda s: F.array(*_sums(s, COUNTERS, _ONES, _COUNTERS_MASK), F.size(s).cast("long"))),
+        _once(paragraphs, lambda found: F.array(*_paragraph_sums(found))),
+        _once(runs, lambda found: F.concat(_run_sums(found), F.array(F.size(found).cast("long")))),
     )
 
 
