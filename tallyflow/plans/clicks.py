@@ -54,8 +54,8 @@ GROUP BY date, ad_id
 def blocklist_split(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     """``(date, ad_id, kept, blocked)``: countable clicks per day and ad, split by the blocklist.
 
-    Each click id counts once. The blocklist is reduced to its flagged names, checked for
-    size and broadcast; one aggregate then counts both sides.
+    Each click id counts once. Clicks are marked by the blocklist's flagged names, and one
+    aggregate then counts both sides.
     """
     counted = valid(parse_click_lines(clicks))
     marked = mark_flagged(counted, blocklist, "user_name", "user_name", "blocked", "_is_blocked").select(

@@ -64,16 +64,16 @@ FROM ({COUNTED_CLICKS_SQL}) c ASOF LEFT JOIN i
 
 
 def hourly_click_through(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
-    """``(ad_id, hour_start, clicks, impressions, click_through)`` per ad and hour with either.
+    """``(ad_id, hour_start, clicks, impressions, click_through)`` per ad and UTC hour with either.
 
     A click belongs to the hour of its arrival, so the rate can exceed 1; it is NULL in an
     hour without impressions.
     """
     clicked = valid(parse_click_lines(clicks)).select(
-        "ad_id", F.date_trunc("hour", "arrived_at").alias("hour_start"), F.col("click_id").alias("id"), F.lit(1).alias("click")
+        "ad_id", F.window("arrived_at", "1 hour")["start"].alias("hour_start"), F.col("click_id").alias("id"), F.lit(1).alias("click")
     )
     shown = impressions.where("ad_id IS NOT NULL").select(
-        "ad_id", F.date_trunc("hour", "served_at").alias("hour_start"), F.col("impression_id").alias("id"), F.lit(0).alias("click")
+        "ad_id", F.window("served_at", "1 hour")["start"].alias("hour_start"), F.col("impression_id").alias("id"), F.lit(0).alias("click")
     )
     counts = clicked.unionByName(shown).distinct().groupBy("ad_id", "hour_start").agg(
         F.sum("click").alias("clicks"), F.sum(1 - F.col("click")).alias("impressions")

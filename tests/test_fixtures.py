@@ -10,7 +10,7 @@ from tallyflow.plans import numbers, scores
 
 
 def test_many_to_many_join_and_cogroup(spark):
-    # Made-up keyed names and scores for the test, with a repeated id on each side.
+    # Small tables of names and scores with repeated ids on each side.
     names = spark.createDataFrame(
         [(1, "zhangsan"), (2, "lisi"), (3, "wangwu"), (4, "zhaoliu"), (1, "lilang")], "id int, name string"
     )
