@@ -26,7 +26,7 @@ from tallyflow.sources.tables import read_table
 IMPORTANT = 0.7
 IMPORTANT_IN_ARTICLE = 0.2
 #: A site with more pages is dealt over several tasks, each with about so many.
-PART_PAGES = 20_000
+PART_PAGES = 1_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
