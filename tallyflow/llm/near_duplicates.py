@@ -6,8 +6,9 @@ once. The classes are then split into buckets on sampled shared tokens of their
 known chance, and the split is repeated in as many independent runs as the wanted recall
 takes. A bucket that is still large is linked through a few members that all its parts hold,
 and split again on further tokens; small ones are compared pair by pair. What meets and looks
-alike forms a candidate cluster, and within clusters all pairs are counted exactly from the
-full sets, in blocks that any number of tasks can share.
+alike forms a candidate cluster, which is then checked exactly with the full sets, in blocks
+that any number of tasks can share. To count every link takes all pairs of a cluster. To know
+only which texts belong together takes far fewer: about as many as the cluster has texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ TOKENS = 64
 SMALL_BUCKET = 128
 TASK_BUCKET = 20_000
 BLOCK = 512
+SHARED = 128
 
 _RNG = np.random.default_rng(20_240_131)
 _MULTIPLY = _RNG.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -356,10 +358,63 @@ def _counted(similarity: float):
     return run
 
 
+def _compared(members: DataFrame, similarity: float) -> DataFrame:
+    """Links and link counts of the sets that share ``(cluster, low, high)``, each group compared in one piece."""
+    return durable(
+        members.select("cluster", "low", "high", "key", "copies", "block", "shingles")
+        .repartition("cluster", "low", "high")
+        .sortWithinPartitions("cluster", "low", "high")
+        .mapInArrow(_counted(similarity), "a long, b long, links long")
+    )
+
+
+def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of a cluster compared once, so that all links count; a set is copied once for each block."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = members.withColumn("other", other)
+    return _compared(
+        pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}), similarity
+    )
+
+
+def _connecting_pairs(members: DataFrame, similarity: float, block: int, shared: int) -> DataFrame:
+    """Links that connect the same sets as all links of a cluster would, from far fewer comparisons.
+
+    First each block is compared within itself and with about ``shared`` sets that all blocks
+    of its cluster hold, which connects nearly all of a group of near copies. Then whatever is
+    still apart from the largest part of its cluster is compared with the whole cluster.
+    """
+    members = durable(members)
+    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    everywhere = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks") * block) < shared
+    held = F.explode(F.when(everywhere, blocks).otherwise(F.array("block")))
+    first = _compared(members.withColumn("low", held).withColumn("high", F.col("low")), similarity)
+
+    parts = components(first).select(F.col("node").alias("key"), "root")
+    parts = (
+        members.where("blocks > 1").select("cluster", "key").distinct().join(parts, "key", "left")
+        .select("cluster", "key", F.coalesce("root", "key").alias("part"))
+    )
+    sizes = parts.groupBy("cluster", "part").count().groupBy("cluster")
+    sizes = sizes.agg(F.max(F.struct("count", "part")).alias("largest"), F.sum("count").alias("all"))
+    apart = F.col("all") - F.col("largest.count")
+    sizes = sizes.where(apart > 0).select("cluster", "largest.part", F.ceil(apart / block).alias("groups"))
+    outside = parts.join(sizes.withColumnRenamed("part", "main"), "cluster").where("part <> main")
+    outside = outside.select("key", F.pmod(F.xxhash64("key", F.lit(2)), "groups").alias("group"))
+
+    # Group g of those apart meets block b at place b * groups + g.
+    inside = F.transform(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1), lambda g: F.col("block") * F.col("groups") + g)
+    across = F.transform(blocks, lambda b: b * F.col("groups") + F.col("group"))
+    places = F.when(F.col("group").isNull(), inside).otherwise(F.array_union(inside, across))
+    second = members.join(sizes.drop("part"), "cluster").join(outside, "key", "left").withColumn("low", F.explode(places))
+    return first.unionByName(_compared(second.withColumn("high", F.col("low")), similarity))
+
+
 def _matched(
-    docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float, words: int, task_bucket: int
+    docs: DataFrame, id_col: str, text_col: str, similarity: float, recall: float, words: int, task_bucket: int,
+    count: bool = True, block: int = BLOCK, shared: int = SHARED,
 ) -> DataFrame:
-    """The rows of ``similar_documents`` with the hash of their lower-case text, and whether they stand for their class."""
+    """Class of each row, the hash of its lower-case text, whether it stands for its class, and its links if they count."""
     spark = docs.sparkSession
     ship_library(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).withColumn(
@@ -375,7 +430,7 @@ def _matched(
         F.any_value("sketch").alias("sketch"),
     )
     clusters = durable(components(_candidate_links(classes, similarity, recall, task_bucket)))
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     chosen = (
         classes.select("key", "copies", "one.id", "one.text_hash")
         .join(clusters.select(F.col("node").alias("key"), "root"), "key")
@@ -387,36 +442,28 @@ def _matched(
     members = members.mapInArrow(
         _exact_sets(words), "cluster long, key long, copies long, blocks int, shingles binary"
     ).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = members.withColumn("other", other).select(
-        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "key", "copies", "block", "shingles",
-    )
-    counted = durable(
-        pairs.repartition("cluster", "low", "high")
-        .sortWithinPartitions("cluster", "low", "high")
-        .mapInArrow(_counted(similarity), "a long, b long, links long")
-    )
+    counted = _all_pairs(members, similarity) if count else _connecting_pairs(members, similarity, block, shared)
     roots = components(counted.select("a", "b"))
-    links = counted.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     found = (
         classes.select("key", "copies", "one")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")
-        .join(links, "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
     )
     least = found.groupBy("root").agg(F.min("one").alias("least"))
-    found = found.join(least, "root").select(
-        "key", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
+    found = found.join(least, "root").select("key", "least", "copies")
+    if count:
+        links = counted.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        found = found.join(links, "key", "left").select("key", "least", n_links.alias("n_links"))
     empty = F.col("size") == 0
     return sets.join(found, "key", "left").select(
         "id", "text_hash",
         F.when(empty, F.col("id")).otherwise(F.col("least.id")).alias("class_id"),
-        F.when(empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
         (empty | F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_hash") == F.col("least.text_hash"))).alias("first"),
+        *([F.when(empty, 0).otherwise(F.col("n_links")).cast("long").alias("n_links")] if count else []),
     )
 
+
 def similar_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -453,7 +500,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Rows that repeat that id and text stay once. A row with a null id stays if its text has no
     near duplicate, or only ones with null ids, of which one stays. All columns are kept.
     """
-    classes = _matched(docs, id_col, text_col, SIMILARITY, RECALL, WORDS, TASK_BUCKET)
+    classes = _matched(docs, id_col, text_col, SIMILARITY, RECALL, WORDS, TASK_BUCKET, count=False)
     drop = classes.where(~F.col("first")).select("id", "text_hash").distinct()
     text_hash = F.xxhash64(F.lower(docs[text_col]))
     kept = docs.join(drop, docs[id_col].eqNullSafe(drop["id"]) & (text_hash == drop["text_hash"]), "left_anti")

@@ -75,6 +75,27 @@ def test_no_member_of_a_large_group_of_near_copies_is_left_without_a_link(spark)
     assert [len({roots.get(group * 600 + i, -i) for i in range(600)}) for group in range(20)] == [1] * 20
 
 
+def test_groups_of_many_blocks_are_connected_as_by_all_pairs(spark):
+    """Chains, where each text is linked to its neighbours only, and near copies of one text, in tiny blocks."""
+    rng, rows = random.Random(12), []
+    for _ in range(6):
+        text = _prose(rng, 130)
+        for step in range(25):
+            rows.append((len(rows), " ".join(text), "x"))
+            for at in rng.sample(range(130), rng.randint(2, 4)):
+                text[at] = f"step{step}n{rng.random()}"
+    base = _prose(rng, 130)
+    for _ in range(80):
+        copy = [w if rng.random() > 0.015 else f"other{rng.random()}" for w in base]
+        rows.append((len(rows), " ".join(copy), "x"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    expected = {i: c for i, (c, _) in _brute(rows).items()}
+    assert 7 <= len(set(expected.values())) < len(rows)
+    for shared in (0, 2):
+        got = near_duplicates._matched(docs, "doc_id", "text", 0.8, 0.9999, 5, 20_000, count=False, block=4, shared=shared)
+        assert {r["id"]: r["class_id"] for r in got.collect()} == expected
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = _corpus()
     kept = near_duplicates.one_of_each(spark.createDataFrame(rows, SCHEMA))
