@@ -100,11 +100,18 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("stream", help="run a streaming job until stopped, or once over what has landed")
     p.add_argument("stream_job", choices=sorted(STREAM_JOBS))
     p.add_argument(
-        "--landing", required=True,
-        help="folder the input lands in: text files for file_* and running_word_counts, "
-        "Parquet with (line_id, arrived_at, line) for search jobs and (click_id, arrived_at, line) for click jobs",
+        "--landing",
+        help="folder the input lands in: text files for file_* and *word_counts*, Parquet with (line_id, arrived_at, line) "
+        "for search jobs, (click_id, arrived_at, line) for click jobs and a topic's columns for topic jobs",
     )
-    p.add_argument("--output", required=True, help="output folder (changelog by batch_id) or target table folder")
+    p.add_argument("--brokers", help="read topics from these brokers instead of a folder (topic jobs and *word_counts*)")
+    p.add_argument("--topics", nargs="+", help="topics to read from the brokers")
+    p.add_argument("--socket", metavar="HOST:PORT", help="read lines from a text server instead of a folder (*word_counts*)")
+    p.add_argument("--output", help="output folder (changelog by batch_id) or target table folder")
+    p.add_argument("--url", help="database to write to (word_counts_to_database)")
+    p.add_argument("--table", help="database table to write to")
+    p.add_argument("--user")
+    p.add_argument("--password")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--quarantine", help="folder for invalid lines (search_ingest, click_filter)")
     p.add_argument("--blocklist", help="Parquet blocklist (user_name, blocked) for click_filter")
@@ -115,22 +122,48 @@ def build_parser() -> argparse.ArgumentParser:
 
 SEARCH_LANDING = "line_id bigint, arrived_at timestamp, line string"
 CLICK_LANDING = "click_id bigint, arrived_at timestamp, line string"
+TOPIC_LANDING = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 STREAM_JOBS = {
-    "file_lines", "file_word_counts", "running_word_counts", "sliding_search_counts",
+    "file_lines", "file_word_counts", "running_word_counts", "word_counts_to_database", "sliding_search_counts",
     "window_top_searches", "hourly_search_counts", "search_ingest", "click_filter", "user_click_state",
-    "ad_hourly_reach",
+    "ad_hourly_reach", "topic_values", "latest_topic_values", "topic_word_counts",
 }
 
 
+def _need(args, *names: str) -> None:
+    missing = [f"--{name}" for name in names if not getattr(args, name)]
+    if missing:
+        raise SystemExit(f"{args.stream_job} needs {' and '.join(missing)}")
+
+
 def run_stream(args, spark: SparkSession):
     from tallyflow.streaming import jobs, sources
 
     trigger = "available_now" if args.once else args.trigger
     name = args.stream_job
+    _need(args, *(["url", "table"] if name == "word_counts_to_database" else ["output"]))
 
     def landed(schema: str):
+        _need(args, "landing")
         return spark.readStream.schema(schema).parquet(args.landing)
 
+    def records():
+        if args.brokers:
+            _need(args, "topics")
+            return sources.kafka_stream(spark, args.brokers, ",".join(args.topics))
+        return landed(TOPIC_LANDING)
+
+    def values():
+        if args.brokers:
+            return sources.decode_topic(records())
+        if args.socket:
+            host, _, port = args.socket.rpartition(":")
+            return sources.socket_lines(spark, host, int(port))
+        _need(args, "landing")
+        return sources.line_stream(spark, args.landing)
+
+    if name.startswith("file_"):
+        _need(args, "landing")
     if name == "file_lines":
         query = jobs.start_file_lines(sources.file_stream(spark, args.landing), args.output, args.checkpoint, trigger)
     elif name == "file_word_counts":
@@ -138,7 +171,16 @@ def run_stream(args, spark: SparkSession):
             sources.file_stream(spark, args.landing), args.output, args.checkpoint, trigger=trigger
         )
     elif name == "running_word_counts":
-        query = jobs.start_running_counts(sources.line_stream(spark, args.landing), args.output, args.checkpoint, trigger=trigger)
+        query = jobs.start_running_counts(values(), args.output, args.checkpoint, trigger=trigger)
+    elif name == "word_counts_to_database":
+        login = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
+        query = jobs.start_counts_to_database(values(), args.url, args.table, args.checkpoint, login, trigger)
+    elif name == "topic_values":
+        query = jobs.start_topic_values(records(), args.output, args.checkpoint, trigger)
+    elif name == "latest_topic_values":
+        query = jobs.start_latest_values(records(), args.output, args.checkpoint, trigger)
+    elif name == "topic_word_counts":
+        query = jobs.start_topic_interval_counts(records(), args.output, args.checkpoint, trigger=trigger)
     elif name == "sliding_search_counts":
         query = jobs.start_sliding_counts(landed(SEARCH_LANDING), args.output, args.checkpoint, trigger=trigger)
     elif name == "window_top_searches":
@@ -151,8 +193,7 @@ def run_stream(args, spark: SparkSession):
             trigger=trigger,
         )
     elif name == "click_filter":
-        if not args.blocklist:
-            raise SystemExit("click_filter needs --blocklist")
+        _need(args, "blocklist")
         query = jobs.start_click_filter(
             landed(CLICK_LANDING), lambda: spark.read.parquet(args.blocklist), args.output,
             args.quarantine or args.output + "_quarantine", args.checkpoint, trigger,

@@ -135,6 +135,61 @@ def test_stream_command_processes_landed_files(spark, scratch):
     assert got == [("n1.txt", 1, "a b"), ("n1.txt", 2, "c"), ("n2.txt", 1, "d")]
 
 
+def test_stream_command_reads_topics_and_writes_to_a_database(spark, scratch):
+    import datetime
+
+    from tallyflow.sources.jdbc import read_jdbc
+    from tallyflow.streaming import jobs
+
+    # Made-up messages for the test.
+    at = datetime.datetime(2026, 3, 1, 12)
+    messages = [(b"k", b"a b", "notes", 0, 0, at), (b"k", b"b", "notes", 0, 1, at), (b"gone", None, "notes", 0, 2, at)]
+    landing, out = os.path.join(scratch, "cli_topic"), os.path.join(scratch, "cli_topic_out")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    spark.createDataFrame(messages, schema).write.parquet(landing)
+    for name in ("topic_values", "latest_topic_values", "topic_word_counts"):
+        _run(spark, "stream", name, "--landing", landing, "--output", f"{out}/{name}", "--checkpoint", f"{out}/{name}_checkpoint", "--once")
+    assert sorted(r.value for r in jobs.topic_values_result(spark, f"{out}/topic_values").collect()) == ["a b", "b"]
+    assert [(r.msg_key, r.value) for r in jobs.latest_values_result(spark, f"{out}/latest_topic_values").collect()] == [("k", "b")]
+    counts = jobs.interval_counts_result(spark, f"{out}/topic_word_counts").collect()
+    assert sorted((r["word"], r["count"]) for r in counts) == [("a", 1), ("b", 2)]
+
+    lines = os.path.join(scratch, "cli_lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "n.txt"), "w") as f:
+        f.write("x y\nx")
+    url = derby_url(os.path.join(scratch, "derby-stream"))
+    _run(spark, "stream", "word_counts_to_database", "--landing", lines, "--url", url, "--table", "TOTALS",
+         "--checkpoint", f"{out}/database_checkpoint", "--once")
+    assert sorted((r["word"], r["count"]) for r in read_jdbc(spark, url, "TOTALS").collect()) == [("x", 2), ("y", 1)]
+
+
+def test_stream_command_picks_its_source(spark, scratch, monkeypatch):
+    import pytest
+
+    from tallyflow.streaming import sources
+
+    class Opened(Exception):
+        pass
+
+    def opened(_, *where):
+        raise Opened(*where)
+
+    monkeypatch.setattr(sources, "kafka_stream", opened)
+    monkeypatch.setattr(sources, "socket_lines", opened)
+    end = ["--output", scratch, "--checkpoint", scratch]
+    with pytest.raises(Opened) as found:
+        _run(spark, "stream", "running_word_counts", "--brokers", "one:9092,two:9092", "--topics", "a", "b", *end)
+    assert found.value.args == ("one:9092,two:9092", "a,b")
+    with pytest.raises(Opened) as found:
+        _run(spark, "stream", "running_word_counts", "--socket", "words.example:9999", *end)
+    assert found.value.args == ("words.example", 9999)
+    for options, missing in ((["topic_values", "--brokers", "one:9092", *end], "--topics"), (["file_lines", *end], "--landing"),
+                             (["word_counts_to_database", "--landing", scratch, *end], "--url and --table")):
+        with pytest.raises(SystemExit, match=missing):
+            _run(spark, "stream", *options)
+
+
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, scratch):
     import gzip
 
