@@ -437,3 +437,15 @@ def test_users_who_click_an_ad_again_and_again_are_caught(spark, scratch):
     blocklist = spark.createDataFrame([("ann", True), ("tom", False)], "user_name string, blocked boolean")
     found = [tuple(r) for r in jobs.repeat_clickers(spark, out, blocklist).collect()]
     assert found == [("tom", True, T0 + datetime.timedelta(minutes=13))]
+
+
+def test_first_times_of_many_keys_need_no_python_call_for_each(spark):
+    from tallyflow.streaming import operators
+
+    rows = [("hot", T0 + datetime.timedelta(seconds=-i)) for i in range(900)] + [(f"k{i}", T0) for i in range(900)]
+    events = spark.createDataFrame(rows, "clicked string, arrived_at timestamp").repartition(4)
+    found = operators.first_times(events, "clicked", "arrived_at", 3)
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()
+    times = {r["clicked"]: r["times"] for r in found.collect()}
+    assert len(times) == 901 and times["k7"] == [T0]
+    assert times["hot"] == [T0 - datetime.timedelta(seconds=899 - i) for i in range(3)]
