@@ -15,10 +15,13 @@ from tallyflow.functions.text import split_lines
 from tallyflow.operators.ranking import top_n_per_group
 from tallyflow.plans.impressions import COUNTED_CLICKS_SQL
 from tallyflow.plans.search import VALID_SEARCHES_SQL, valid_searches
+from tallyflow.session import durable
 from tallyflow.sources.logs import parse_click_lines, valid
 from tallyflow.sources.tables import read_table
 
 BLOCK_TERMS = 500
+PART_CHARACTERS = 4_000_000
+PART_MATCHES = 500_000
 
 
 def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,23 +196,34 @@ WHERE c.arrived_at - s.arrived_at <= INTERVAL 24 HOUR GROUP BY 1, 2
 # ---------------------------------------------------------------- files that match a term
 
 
+def _parts(size: int | None, most: int) -> int:
+    return -(-(size or 1) // most)
+
+
 def matching_files(terms: DataFrame, files: DataFrame, n: int = 10) -> DataFrame:
     """``(term, rank, file_path, score)``: the ``n`` files that match each term best, by the BM25 formula.
 
     A file scores for every word of the term that it holds, more for rare words and for words
     that make up more of it. Words are cut at single spaces, and texts also at line ends.
+    Texts, and later the matches of words and files, are dealt into parts of bounded size, so
+    that what a task holds does not grow with them.
     """
-    words = files.select("file_path", F.explode(split_lines("content")).alias("line")).select("file_path", F.explode(F.split("line", " ")).alias("word"))
+    # One row: the number of files, and the characters in them.
+    size = files.agg(F.count("*").alias("files"), F.sum(F.length("content")).alias("characters")).first()
+    dealt = files.select("file_path", "content").repartition(_parts(size["characters"], PART_CHARACTERS), "file_path")
+    words = dealt.select("file_path", F.explode(split_lines("content")).alias("line")).select("file_path", F.explode(F.split("line", " ")).alias("word"))
     counts = words.where("word <> ''").groupBy("file_path", "word").agg(F.count("*").alias("f"))
-    lengths = counts.groupBy("file_path").agg(F.sum("f").alias("length"))
-    # One row: the number of files, and the mean number of words over all of them, empty ones included.
-    mean = files.agg(F.count("*").alias("files")).crossJoin(lengths.agg(F.sum("length").alias("words")))
-    held = counts.groupBy("word").agg(F.count("*").alias("n"))
-    asked = terms.select("term", F.explode(F.array_distinct(F.split("term", " "))).alias("word")).where("word <> ''").join(held, "word")
-    asked = asked.crossJoin(F.broadcast(mean)).withColumn("weight", F.log(1 + (F.col("files") - F.col("n") + 0.5) / (F.col("n") + 0.5)))
-    share = F.col("f") + 0.3 + 0.9 * F.col("length") / (F.col("words") / F.col("files"))
-    found = counts.join(lengths, "file_path").join(asked, "word")
-    scored = found.groupBy("term", "file_path").agg(F.round(F.sum(F.col("weight") * 2.2 * F.col("f") / share), 9).alias("score"))
+    held = counts.groupBy("word").agg(F.count("*").alias("n"), F.sum("f").alias("total"))
+    asked = terms.select("term", F.explode(F.array_distinct(F.split("term", " "))).alias("word")).where("word <> ''")
+    # The mean number of words is over all files, empty ones included.
+    asked = durable(asked.join(held, "word").crossJoin(F.broadcast(held.agg(F.sum("total").alias("words")))).drop("total"))
+    matches = asked.agg(F.sum("n")).first()[0]
+    weight = F.log(1 + (size["files"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    share = F.col("f") + 0.3 + 0.9 * F.col("length") / (F.col("words") / size["files"])
+    measured = counts.withColumn("length", F.sum("f").over(Window.partitionBy("file_path")))
+    found = measured.join(asked, "word").select("term", "file_path", (weight * 2.2 * F.col("f") / share).alias("part"))
+    found = found.repartition(_parts(matches, PART_MATCHES), "term", "file_path")
+    scored = found.groupBy("term", "file_path").agg(F.round(F.sum("part"), 9).alias("score"))
     ranked = top_n_per_group(scored, ["term"], [F.desc("score"), F.asc("file_path")], n)
     return ranked.select("term", F.col("rank").cast("int"), "file_path", "score")
 

@@ -53,3 +53,17 @@ def test_each_kind_of_edit_leads_to_the_popular_spelling(spark):
     table = spark.createDataFrame(list(terms.items()), "word string, searchers long")
     got = {r["word"]: r["suggestion"] for r in suggestions.spelling_suggestions(table).collect()}
     assert got == {"vlmora": "velmora", "velmoora": "velmora", "evlmora": "velmora", "vemlora": "velmora", "ba": "ab", "b": "ab", "a": "ab"}
+
+
+def test_a_large_text_collection_is_searched_in_more_parts(spark):
+    # Made-up texts: 12 files of a million characters, of which one holds the sought word twice.
+    files = spark.range(12).selectExpr(
+        "concat('/f', lpad(id, 2, '0')) AS file_path",
+        "concat(repeat('padding ', 125000), if(id = 7, 'velmora velmora', 'velmora')) AS content",
+    )
+    terms = spark.createDataFrame([("velmora",), ("absent",)], "term string")
+    found = suggestions.matching_files(terms, files, n=3)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_path" in (plan := found._jdf.queryExecution().toString()) and ", 4), REPARTITION_BY_NUM" in plan
+    assert [(r["term"], r["rank"], r["file_path"]) for r in found.orderBy("rank").collect()] == [
+        ("velmora", 1, "/f07"), ("velmora", 2, "/f00"), ("velmora", 3, "/f01")]
