@@ -12,6 +12,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,18 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def shuffled_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let jobs that run inside the ``with`` block shuffle into ``partitions`` or the session's own number, if larger."""
+    name = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(previous), partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

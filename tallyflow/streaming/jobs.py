@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.joins import drop_flagged
+from tallyflow.session import shuffled_into
 from tallyflow.sources.logs import parse_click_lines, parse_search_lines, search_word
 from tallyflow.functions.text import drop_trailing_cr, split_fields
 from tallyflow.streaming import operators as ops
@@ -204,6 +205,9 @@ WINDOW_TOP = LatestRows(
     "window_start timestamp, window_end timestamp, rank int, word string, count bigint", ("window_start", "window_end", "rank")
 )
 
+# Counts of words in windows that one task adds up and ranks, about.
+WINDOW_ROWS = 500_000
+
 
 def start_window_top(
     lines: DataFrame, output: str, checkpoint: str, size: str = "60 seconds", slide: str = "10 seconds", n: int = 3,
@@ -231,13 +235,25 @@ def start_window_top(
 
         # Windows to rank: those that this batch closes, and closed ones that it changes.
         since = F.timestamp_micros(F.lit(first if closed is None else min(first, closed))) - F.expr(f"interval {size}")
-        panes = INTERVAL_COUNTS.read(spark, f"{output}/panes", batch_id).where(F.col("interval_start") >= since)
         touched = ops.pane_windows(changed.distinct(), size, slide).select("window_start", F.lit(True).alias("touched")).distinct()
-        windows = ops.pane_windows(panes, size, slide).where(F.unix_micros("window_end") <= until).join(touched, "window_start", "left")
-        if closed is not None:
-            windows = windows.where((F.unix_micros("window_end") > closed) | F.col("touched"))
-        counts = windows.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
-        WINDOW_TOP.writer(f"{output}/rankings")(ops.rank_windows(counts, n), batch_id)
+        hour = F.date_trunc("hour", "window_start").alias("hour")
+        hours = touched.select(hour, F.lit(True).alias("near")).distinct()
+
+        def asked(windows: DataFrame, flag: str) -> DataFrame:
+            return windows if closed is None else windows.where((F.unix_micros("window_end") > closed) | F.col(flag))
+
+        def near(panes: DataFrame) -> DataFrame:
+            """The closed windows of each pane, less those in hours that hold none to rank."""
+            windows = ops.pane_windows(panes.where(F.col("interval_start") >= since), size, slide).where(F.unix_micros("window_end") <= until)
+            return windows if closed is None else asked(windows.withColumn("hour", hour).join(F.broadcast(hours), "hour", "left"), "near")
+
+        # The words of a window are spread over the tasks, and only the first of each task are brought
+        # together. So the windows are picked exactly after that: by then few rows are left.
+        parts = -(-near(INTERVAL_COUNTS.stored(spark, f"{output}/panes", batch_id)).count() // WINDOW_ROWS)
+        with shuffled_into(spark, parts):
+            counts = near(INTERVAL_COUNTS.read(spark, f"{output}/panes", batch_id)).groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+            ranked = asked(ops.rank_windows(counts, n).join(touched, "window_start", "left"), "touched").drop("touched")
+            WINDOW_TOP.writer(f"{output}/rankings")(ranked, batch_id)
 
     return start(_search_panes(lines, slide), write, checkpoint, "update", trigger)
 

@@ -102,20 +102,32 @@ class LatestRows:
     def _snapshot(self, rows: DataFrame, batch_id: int, path: str) -> None:
         rows.write.mode("overwrite").parquet(f"{path}/_snapshots/{batch_id}")
 
-    def read(self, spark: SparkSession, path: str, until: int | None = None) -> DataFrame:
-        """The latest row of each key, up to batch ``until`` (then without that batch's own snapshot)."""
+    def _held(self, spark: SparkSession, path: str, until: int | None) -> tuple[int, list[int]]:
+        """The last complete snapshot (-1: none) and the batches after it."""
         held = sorted((int(name) for name in folder_names(spark, f"{path}/_snapshots") if until is None or int(name) < until), reverse=True)
         last = next((n for n in held if path_exists(spark, f"{path}/_snapshots/{n}/_SUCCESS")), -1)
-        later = [b for b in stored_batches(spark, path) if b > last and (until is None or b <= until)]
+        return last, [b for b in stored_batches(spark, path) if b > last and (until is None or b <= until)]
+
+    def _changes(self, spark: SparkSession, path: str, last: int, later: list[int]) -> DataFrame:
         schema = self.schema + ", batch_id bigint"
         changes = spark.createDataFrame([], schema)
         if later:
             changes = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/batch_id={b}" for b in later])
         if last >= 0:
             snapshot = spark.read.schema(self.schema).parquet(f"{path}/_snapshots/{last}")
-            if not later:
-                return snapshot
             changes = changes.unionByName(snapshot.withColumn("batch_id", F.lit(last).cast("bigint")))
+        return changes
+
+    def stored(self, spark: SparkSession, path: str, until: int | None = None) -> DataFrame:
+        """All rows that ``read`` goes through, older ones of a key included, with their ``batch_id``."""
+        return self._changes(spark, path, *self._held(spark, path, until))
+
+    def read(self, spark: SparkSession, path: str, until: int | None = None) -> DataFrame:
+        """The latest row of each key, up to batch ``until`` (then without that batch's own snapshot)."""
+        last, later = self._held(spark, path, until)
+        if last >= 0 and not later:
+            return spark.read.schema(self.schema).parquet(f"{path}/_snapshots/{last}")
+        changes = self._changes(spark, path, last, later)
         values = [name for name in changes.columns if name not in (*self.keys, "batch_id")]
         return latest_rows(changes, self.keys, values).select(*[name for name in changes.columns if name != "batch_id"])
 

@@ -303,6 +303,27 @@ def test_a_late_search_leads_to_a_second_ranking_of_its_windows(spark, scratch):
     assert sorted((r["rank"], r["word"], r["count"]) for r in latest.collect()) == [(1, "a", 3), (2, "b", 2)]
 
 
+def test_windows_are_ranked_in_more_tasks_the_more_words_they_hold(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "WINDOW_ROWS", 100, raising=False)
+    rank, seen = jobs.ops.rank_windows, []
+
+    def watched(counts, n):
+        held = counts.where(F.col("window_start") == T0).groupBy(F.spark_partition_id()).count().collect()
+        seen.append((counts.rdd.getNumPartitions(), max([r["count"] for r in held], default=0)))
+        return rank(counts, n)
+
+    monkeypatch.setattr(jobs.ops, "rank_windows", watched)
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    # Made-up searches: 600 words in one pane, which is in six windows, and one later search that closes these.
+    land.land([_search(k, 5, f"w{k:03d}") for k in range(600)] + [_search(600, 500, "z")])
+    land.land([_search(601, 5, "w007")])
+    out = os.path.join(scratch, "wide-top-" + uuid.uuid4().hex[:6])
+    jobs.start_window_top(land.stream(), out, land.checkpoint).awaitTermination()
+    assert all(parts >= 36 and held < 60 for parts, held in seen) and len(seen) == 2
+    rows = jobs.window_top_result(spark, out).where(F.col("window_start") == T0).orderBy("rank").collect()
+    assert [(r["word"], r["count"]) for r in rows] == [("w007", 2), ("w000", 1), ("w001", 1)]
+
+
 def test_latest_rows_are_read_from_the_last_snapshot_and_the_batches_after_it(spark, scratch):
     from tallyflow.streaming.sinks import LatestRows
 
