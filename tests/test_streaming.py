@@ -365,6 +365,49 @@ def test_a_hot_key_sends_one_state_for_each_task(spark, scratch):
     assert len(sent) == 4 and sum(r["clicks"] for r in sent) == 600
 
 
+def test_click_state_is_joined_without_a_python_call_for_each_user(spark, scratch):
+    from tallyflow.streaming import operators
+
+    hour = datetime.timedelta(hours=1)
+    clicks = spark.createDataFrame([("ann", T0)], "user_name string, arrived_at timestamp")
+    plan = operators.user_click_fold(clicks)._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandasWithState" not in plan
+    # Null times, an empty name, repeated clicks and a line without a name; the second batch is older than the first.
+    land = Landing(spark, scratch, CLICK_SCHEMA)
+    land.land([(1, T0 + hour, "d ann x"), (1, T0 + hour, "d ann x"), (2, None, "d bo x"), (3, T0, "d  x"), (4, T0, "d"), (5, T0, None)])
+    land.land([(6, T0, "d ann x"), (7, None, "d ann x")])
+    out = land.root + "-out"
+    jobs.start_user_click_state(land.stream(), out, land.checkpoint).awaitTermination()
+    first = {tuple(r) for r in jobs.user_click_state_result(spark, out).collect()}
+    assert first == {("ann", 4, T0, T0 + hour), ("bo", 1, None, None), ("", 1, T0, T0)}
+    land.land([(8, T0 + 2 * hour, "d bo x")])
+    jobs.start_user_click_state(land.stream(), out, land.checkpoint).awaitTermination()
+    second = {tuple(r) for r in jobs.user_click_state_result(spark, out).collect()}
+    assert second == {("ann", 4, T0, T0 + hour), ("bo", 2, T0 + 2 * hour, T0 + 2 * hour), ("", 1, T0, T0)}
+    assert {r.user_name for r in spark.read.parquet(f"{out}/batch_id=2").collect()} == {"bo"}
+
+
+def test_states_joined_by_a_function(spark, scratch):
+    from tallyflow.streaming import operators
+    from tallyflow.streaming.sinks import LatestRows
+
+    def longest(rows):
+        names = rows["name"].groupby(rows["team"], dropna=False).agg(lambda own: max(own, key=lambda x: (len(x), x)))
+        return names.rename("longest").reset_index()
+
+    def longer(a, b):
+        return max(a, b, key=lambda state: (len(state[0]), state[0]))
+
+    land = Landing(spark, scratch, "team string, name string")
+    land.land([("a", "bo"), ("a", "alexandra"), ("b", "tom"), (None, "kim")])
+    land.land([("a", "zoe"), ("b", "maria"), (None, "jo")])
+    out = land.root + "-out"
+    table = LatestRows("team string, longest string", ("team",))
+    states = operators.fold_by_key(land.stream(), "team", longest, longer, "longest string")
+    jobs.start(states, table.writer(out), land.checkpoint, "update").awaitTermination()
+    assert {tuple(r) for r in table.read(spark, out).collect()} == {("a", "alexandra"), ("b", "maria"), (None, "kim")}
+
+
 def test_archived_files_are_neither_lost_nor_read_again(spark, scratch):
     from tallyflow.streaming.sources import file_stream
 
