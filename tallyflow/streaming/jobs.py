window_top_searches: deal out panes before repeating them for each window

Symptom: Ranking the windows shuffled about 20 times as much as the job reads.
Evidence: On 1.6 million searches (36 MB), 550 of 747 MB written were counts of words in windows: every pane was repeated for its six windows, then shuffled by window and word, and again by window, with hardly a word left out in between.
Fix: Panes are shuffled once, by the ten-minute span of their windows (ten windows long) and by word; only then are they repeated. A span goes to one task unless it holds many words, so just the first words of each window are passed on. The first batch no longer looks up which windows changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1884 -> 1111 s, shuffle 6.08 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.60 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 120 -> 235 MB; at 6 GB of input CPU 7730 -> 4656 s, shuffle 30.31 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 8.93 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1972 -> 1026 s, shuffle 6.08 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.60 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 120 -> 235 MB.

@@ -9,9 +9,10 @@ read the current result back from the output folder as a batch DataFrame.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -206,7 +207,10 @@ WINDOW_TOP = LatestRows(
 )
 
 # Counts of words in windows that one task adds up and ranks, about.
-WINDOW_ROWS = 500_000
+WINDOW_ROWS = 200_000
+
+# Parts of the stored panes that a task gets, at least about, so that tasks come out even.
+PARTS_OF_TASK = 16
 
 
 def start_window_top(
@@ -219,6 +223,11 @@ def start_window_top(
     comes later still counts: the rankings of its windows are written again, under the batch
     that brought it. ``size`` is a multiple of ``slide``.
     """
+    length, step = lines.sparkSession.sql(f"SELECT interval {size}, interval {slide}").first()
+
+    def span(time: Column) -> Column:
+        """The number of the span, ten windows long, in which a window starts."""
+        return F.floor(F.unix_micros(time) / (10 * length // datetime.timedelta(microseconds=1)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -233,27 +242,35 @@ def start_window_top(
         until = latest if closed is None else max(latest, closed)
         write_batch(spark.createDataFrame([(until,)], "until long"), batch_id, f"{output}/closed")
 
-        # Windows to rank: those that this batch closes, and closed ones that it changes.
         since = F.timestamp_micros(F.lit(first if closed is None else min(first, closed))) - F.expr(f"interval {size}")
-        touched = ops.pane_windows(changed.distinct(), size, slide).select("window_start", F.lit(True).alias("touched")).distinct()
-        hour = F.date_trunc("hour", "window_start").alias("hour")
-        hours = touched.select(hour, F.lit(True).alias("near")).distinct()
-
-        def asked(windows: DataFrame, flag: str) -> DataFrame:
-            return windows if closed is None else windows.where((F.unix_micros("window_end") > closed) | F.col(flag))
-
-        def near(panes: DataFrame) -> DataFrame:
-            """The closed windows of each pane, less those in hours that hold none to rank."""
-            windows = ops.pane_windows(panes.where(F.col("interval_start") >= since), size, slide).where(F.unix_micros("window_end") <= until)
-            return windows if closed is None else asked(windows.withColumn("hour", hour).join(F.broadcast(hours), "hour", "left"), "near")
-
-        # The words of a window are spread over the tasks, and only the first of each task are brought
-        # together. So the windows are picked exactly after that: by then few rows are left.
-        parts = -(-near(INTERVAL_COUNTS.stored(spark, f"{output}/panes", batch_id)).count() // WINDOW_ROWS)
-        with shuffled_into(spark, parts):
-            counts = near(INTERVAL_COUNTS.read(spark, f"{output}/panes", batch_id)).groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
-            ranked = asked(ops.rank_windows(counts, n).join(touched, "window_start", "left"), "touched").drop("touched")
-            WINDOW_TOP.writer(f"{output}/rankings")(ranked, batch_id)
+
+        def spread(panes: DataFrame) -> DataFrame:
+            """Each pane under every span in which one of its windows starts: one span, or two near an edge."""
+            spans = F.sequence(span(F.expr(f"interval_start - interval {size} + interval {slide}")), span(F.col("interval_start")))
+            return panes.where(F.col("interval_start") >= since).withColumn("span", F.explode(spans))
+
+        # Spans with windows to rank: those that this batch closes, and closed ones that it changes.
+        spans = spread(INTERVAL_COUNTS.stored(spark, f"{output}/panes", batch_id)).groupBy("span").agg(
+            (F.count("*") * (length // step)).alias("rows"), F.max("batch_id").alias("changed"), F.max("interval_start").alias("last")
+        )
+        if closed is not None:
+            spans = spans.where((F.col("changed") == batch_id) | (F.unix_micros(F.expr(f"last + interval {size}")) > closed))
+        spans = spans.select("span", "rows", F.ceil(F.col("rows") * PARTS_OF_TASK / WINDOW_ROWS).alias("parts")).persist()
+        try:
+            with shuffled_into(spark, -(-(spans.agg(F.sum("rows")).first()[0] or 0) // WINDOW_ROWS)):
+                # Panes are dealt out before they are repeated for each window. A part has all panes of
+                # its words in a span, so it adds up their windows and passes on the first words only.
+                part = F.xxhash64("span", F.pmod(F.xxhash64("word"), "parts")).alias("part")
+                panes = spread(INTERVAL_COUNTS.read(spark, f"{output}/panes", batch_id)).join(spans, "span").select("interval_start", "word", "count", "span", part)
+                windows = ops.pane_windows(panes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part"), size, slide)
+                windows = windows.where((span(F.col("window_start")) == F.col("span")) & (F.unix_micros("window_end") <= until))
+                ranked = ops.rank_windows(windows.groupBy("part", "window_start", "window_end", "word").agg(F.sum("count").alias("count")), n)
+                if closed is not None:
+                    touched = ops.pane_windows(changed.distinct(), size, slide).select("window_start", "window_end").distinct().withColumn("touched", F.lit(True))
+                    ranked = ranked.join(touched, ["window_start", "window_end"], "left").where((F.unix_micros("window_end") > closed) | F.col("touched")).drop("touched")
+                WINDOW_TOP.writer(f"{output}/rankings")(ranked, batch_id)
+        finally:
+            spans.unpersist()
 
     return start(_search_panes(lines, slide), write, checkpoint, "update", trigger)
 

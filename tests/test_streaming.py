@@ -365,6 +365,39 @@ def test_a_hot_key_sends_one_state_for_each_task(spark, scratch):
     assert len(sent) == 4 and sum(r["clicks"] for r in sent) == 600
 
 
+def test_panes_are_brought_together_before_they_are_repeated_for_each_window(spark, scratch, monkeypatch):
+    rank, plans = jobs.ops.rank_windows, []
+
+    def watched(counts, n):
+        plans.append(counts._jdf.queryExecution().executedPlan().toString())
+        return rank(counts, n)
+
+    monkeypatch.setattr(jobs.ops, "rank_windows", watched)
+    land = Landing(spark, scratch, SEARCH_SCHEMA)
+    # Made-up searches around every tenth minute, in any order, and a much later one that closes their windows.
+    times = [at + k for at in (-600, 0, 600, 1200) for k in (-61, -59, -15, -5, 0, 5, 25, 59)]
+    rows = [_search(i, at, f"w{i * 7 % 5}") for i, at in enumerate(times * 3)]
+    land.land(rows[::2] + [_search(999, 90_000, "z")])
+    land.land(rows[1::2])
+    out = os.path.join(scratch, "edges-top-" + uuid.uuid4().hex[:6])
+    jobs.start_window_top(land.stream(), out, land.checkpoint).awaitTermination()
+    assert len(plans) == 2 and all(plan.index("Generate explode") < plan.index("Exchange") for plan in plans)
+    counts: dict = {}
+    for _, at, line in rows:
+        seconds = int((at - T0).total_seconds()) // 10 * 10
+        for start in range(seconds - 50, seconds + 1, 10):
+            own = counts.setdefault(start, {})
+            own[line.split("\t")[2]] = own.get(line.split("\t")[2], 0) + 1
+    wanted = {
+        (start, k, word, count)
+        for start, own in counts.items()
+        for k, (word, count) in enumerate(sorted(own.items(), key=lambda x: (-x[1], x[0]))[:3], 1)
+    }
+    got = jobs.window_top_result(spark, out).where("word <> 'z'").collect()
+    assert {(int((r["window_start"] - T0).total_seconds()), r["rank"], r["word"], r["count"]) for r in got} == wanted
+    assert len(got) == len(wanted)
+
+
 def test_click_state_is_joined_without_a_python_call_for_each_user(spark, scratch):
     from tallyflow.streaming import operators
 
