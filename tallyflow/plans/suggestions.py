related_searches: pair numbered terms together with their totals

Symptom: Finding related terms shuffled about 17 times as much as the job reads.
Evidence: On 1.6 million searches (36 MB), 601 MB were written: 218 MB of pairs of terms as text, then the 4 million counted pairs twice more (159 MB) to look up how many visits each of the two terms has, and 67 MB for two copies of the same visits.
Fix: Terms are numbered in their order, and each search brings its term's number and total along, so a counted pair is ranked where it is. Both sides of the pairing now share one shuffle. Only the ranked terms get their text back. The numbered terms are written to the checkpoint folder.
Effect: at 1 GB of input CPU 1265 -> 1081 s, shuffle 3.62 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 7196 -> 5501 s, shuffle 23.83 -> 17.86 GB, spill 1.11 -> 1.02 GB, read 2.85 -> 2.85 GB, longest task 57 -> 51 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1418 -> 1234 s, shuffle 3.62 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import split_lines
-from tallyflow.operators.ranking import top_n_per_group
+from tallyflow.operators.ranking import global_rank, top_n_per_group
 from tallyflow.plans.impressions import COUNTED_CLICKS_SQL
 from tallyflow.plans.search import VALID_SEARCHES_SQL, valid_searches
 from tallyflow.session import durable
@@ -35,24 +35,30 @@ def related(searches: DataFrame, n: int = 5, block: int = BLOCK_TERMS) -> DataFr
     """``(word, rank, related_word, visits, similarity)``: the terms searched most in the same visits as a term.
 
     A visit is what one user searched on one day. Similarity is the share of the visits with
-    either term that had both. A visit with very many terms is dealt into blocks of about
-    ``block``; each two blocks are paired in a task of their own.
+    either term that had both. Terms are numbered in their order, and pairs are made of the
+    numbers and of how many visits each term has, so that all it takes to rank a pair comes with
+    it. A visit with very many terms is dealt into blocks of about ``block``; each two blocks are
+    paired in a task of their own.
     """
     visits = searches.select("date", "user_name", "word").distinct()
+    terms = global_rank(visits.groupBy("word").agg(F.count("*").alias("total")), [F.asc("word")], "term")
     blocks = visits.groupBy("date", "user_name").agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") > 0)
-    dealt = visits.join(blocks, ["date", "user_name"]).withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    first = dealt.select("date", "user_name", "word", F.col("own").alias("a"), others.alias("b"))
-    second = dealt.select("date", "user_name", F.col("word").alias("other"), F.col("own").alias("b"), others.alias("a"))
-    pairs = first.join(second, ["date", "user_name", "a", "b"]).where("word < other").groupBy("word", "other").agg(F.count("*").alias("visits"))
-
-    totals = visits.groupBy("word").agg(F.count("*").alias("total"))
-    both = pairs.join(totals, "word").join(totals.select(F.col("word").alias("other"), F.col("total").alias("other_total")), "other")
+    numbered = visits.join(terms, "word").select("date", "user_name", "term", "total")
+    dealt = numbered.join(blocks, ["date", "user_name"]).withColumn("own", F.pmod("term", "blocks"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sides = [F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")]
+    # Both sides of the join are the same rows and columns, so they are shuffled once.
+    dealt = dealt.select("date", "user_name", *sides, "own", "term", "total")
+    pairs = dealt.alias("one").join(dealt.alias("two"), ["date", "user_name", "a", "b"]).where("one.term < two.term AND (a = b OR one.own <> two.own)")
+    pairs = pairs.select("one.term", "one.total", F.col("two.term").alias("other"), F.col("two.total").alias("other_total"))
+    both = pairs.groupBy("term", "other", "total", "other_total").agg(F.count("*").alias("visits"))
+
     both = both.withColumn("similarity", F.col("visits") / (F.col("total") + F.col("other_total") - F.col("visits")))
-    sides = F.explode(F.array(F.struct("word", F.col("other").alias("related_word")), F.struct(F.col("other").alias("word"), F.col("word").alias("related_word"))))
-    order = [F.desc("similarity"), F.desc("visits"), F.asc("related_word")]
-    ranked = top_n_per_group(both.select(sides.alias("pair"), "visits", "similarity").select("pair.*", "visits", "similarity"), ["word"], order, n)
-    return ranked.select("word", F.col("rank").cast("int"), "related_word", "visits", "similarity")
+    ways = F.explode(F.array(F.struct("term", F.col("other").alias("related")), F.struct(F.col("other").alias("term"), F.col("term").alias("related"))))
+    order = [F.desc("similarity"), F.desc("visits"), F.asc("related")]
+    ranked = top_n_per_group(both.select(ways.alias("pair"), "visits", "similarity").select("pair.*", "visits", "similarity"), ["term"], order, n)
+    named = ranked.join(terms.select("term", "word"), "term").join(terms.select(F.col("term").alias("related"), F.col("word").alias("related_word")), "related")
+    return named.select("word", F.col("rank").cast("int"), "related_word", "visits", "similarity")
 
 
 def related_searches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,24 @@ def test_a_visit_with_thousands_of_terms_is_paired_in_blocks(spark):
     assert got == want
 
 
+def test_pairs_of_terms_are_shuffled_with_all_that_ranks_them(spark):
+    # Made-up searches: repeats, missing terms, and missing days and people, which count for a term but form no visit.
+    rows = [("d", "ann", "a"), ("d", "ann", "b"), ("d", "ann", "b"), ("d", "ann", None), ("d", "bo", "a"), ("d", "kim", "alone")]
+    rows += [(None, "ann", "a"), (None, "ann", "b"), ("d", None, "a"), ("d", None, "c")]
+    searches = spark.createDataFrame(rows, "date string, user_name string, word string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = suggestions.related(searches)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(other#" not in plan
+    assert got == {("a", 1, "b", 1, 0.2), ("b", 1, "a", 1, 0.2)}
+    assert suggestions.related(searches.limit(0)).collect() == []
+
+
 def test_each_kind_of_edit_leads_to_the_popular_spelling(spark):
     # Made-up terms and numbers of people.
     terms = {"velmora": 100, "vlmora": 3, "velmoora": 10, "velnora": 11, "evlmora": 1, "vemlora": 2, "velrmoa": 1, "ab": 40, "ba": 2, "b": 1, "é": 30, "a": 3}
